@@ -261,7 +261,7 @@ class Replay:
         k, h = s.key_column, s.hash_column
         arrivals = (
             self.versions.join(self.succeeded, "file_id")
-            .select(*s.core_columns, s.load_date_column, "file_id", "run_at", h, "_valid")
+            .select(*s.core_columns, s.load_date_column, "file_id", "run_at", h, "HoldReason", "_valid")
             .withColumn("_retried", F.lit(False))
         )
         if self._has_valid_holds and self.first_success is not None:
@@ -275,6 +275,7 @@ class Replay:
                     F.lit(first_id).cast("long").alias("file_id"),
                     F.lit(first_at).cast("timestamp_ntz").alias("run_at"),
                     h,
+                    "HoldReason",
                     F.lit(True).alias("_valid"),
                 )
                 .withColumn("_retried", F.lit(True))
