@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import null_safe_hash, row_hash
+from tidemark.plans import duckdb_typing as _d
 from tidemark.operators.load import classify, load_conflicts, max_surrogate, merge_scd1
 from tidemark.operators.stage import quarantine, stage
 from tidemark.plans.replay import Replay, runs_from_feed_files
@@ -282,3 +283,49 @@ def claims_typed_landing(spark: SparkSession, base: str) -> DataFrame:
 
     t = typed_records(tables.read_feed(spark, base, SPEC), SPEC, keep=["file_id"])
     return t.select("file_id", SPEC.load_date_column, *SPEC.core_columns)
+
+
+
+# ----- reference SQL (DuckDB, tables as views by name) ------------------------
+_EXTRACTED = f"""
+WITH x AS (
+  SELECT DISTINCT file_id, AlternateKey, SourceSystem, {", ".join(_d.BUSINESS)} FROM ({_d.TYPED_FEED})
+  WHERE file_id IN ({_d.EXTRACTABLE_FILES})),
+ld AS (SELECT file_id, max(LoadDate) AS LoadDate FROM claim_feed GROUP BY file_id)
+"""
+
+EXTRACTED_ROWS_SQL = (
+    _EXTRACTED
+    + f"SELECT x.file_id, AlternateKey, SourceSystem, {', '.join(_d.BUSINESS)}, ld.LoadDate "
+    "FROM x JOIN ld ON ld.file_id = x.file_id"
+)
+
+STAGED_ROW_FLAGS_SQL = (
+    _EXTRACTED
+    + "SELECT file_id, AlternateKey, ClaimID, (MemberID IS NULL OR ProviderID IS NULL) AS IsError, "
+    "CASE WHEN MemberID IS NULL OR ProviderID IS NULL THEN concat(CASE WHEN MemberID IS NULL THEN 'MemberID; ' ELSE '' END, "
+    "CASE WHEN ProviderID IS NULL THEN 'ProviderID; ' ELSE '' END) END AS HoldReason, "
+    + _d.fingerprint()
+    + " AS RowHash FROM x"
+)
+
+CHANGE_PREVIEW_SQL = (
+    _EXTRACTED
+    + ", v AS (SELECT x.file_id, x.AlternateKey, "
+    + _d.fingerprint("x.", "x.SourceSystem")
+    + """ AS h, w.AlternateKey IS NOT NULL AS in_dw, w.RowHash AS stored
+  FROM x LEFT JOIN claim_warehouse w ON w.AlternateKey = x.AlternateKey
+  WHERE x.MemberID IS NOT NULL AND x.ProviderID IS NOT NULL)
+SELECT file_id, count(*) FILTER (WHERE NOT in_dw) AS new,
+  count(*) FILTER (WHERE in_dw AND (stored IS NULL OR stored <> h)) AS changed,
+  count(*) FILTER (WHERE in_dw AND stored = h) AS unchanged
+FROM v GROUP BY file_id"""
+)
+
+HOLD_SUPERSEDE_SQL = (
+    _EXTRACTED
+    + """, s AS (SELECT x.file_id, h.AlternateKey, h.ClaimID, h.HoldReason FROM x JOIN claim_hold h ON h.AlternateKey = x.AlternateKey)
+SELECT file_id, AlternateKey, ClaimID, HoldReason,
+  (SELECT count(*) FROM claim_hold) - count(*) OVER (PARTITION BY file_id) AS retried
+FROM s"""
+)

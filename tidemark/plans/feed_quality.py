@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.validation import hold_reason
+from tidemark.plans import duckdb_typing as _d
 from tidemark.operators.checks import count_width_violations, width_violations
 from tidemark.operators.extract import collapse_versions, typed_records, typed_value
 from tidemark.sources import tables
@@ -278,3 +279,133 @@ def claims_safe_decimals(spark: SparkSession, base: str) -> DataFrame:
     return uses.select(
         "text", safe_decimal("text", SPEC.amount_precision, SPEC.amount_scale).alias("typed"), "uses"
     )
+
+
+
+# ----- reference SQL (DuckDB, tables as views by name) ------------------------
+
+_TEXT = _d.BUSINESS + ["SourceSystem"]
+
+CLAIM_ALTERNATE_KEYS_SQL = (
+    "SELECT ClaimID, " + _d.business_key("'CSV-IMPORT~' || ClaimID") + " AS AlternateKey "
+    "FROM (SELECT DISTINCT ClaimID FROM claim_feed WHERE ClaimID IS NOT NULL)"
+)
+
+CLAIM_ROW_HASHES_SQL = (
+    "SELECT " + ", ".join(_d.BUSINESS) + ", " + _d.fingerprint() + " AS RowHash FROM (SELECT DISTINCT "
+    + ", ".join(_d.BUSINESS) + ", SourceSystem FROM (" + _d.TYPED_FEED + "))"
+)
+
+SAFE_DATES_SQL = (
+    "SELECT text, " + _d.typed_date("text") + " AS typed, count(*) AS uses FROM ("
+    + " UNION ALL ".join(f"SELECT {c} AS text FROM claim_feed" for c in _d.DATES)
+    + ") WHERE text IS NOT NULL GROUP BY text"
+)
+
+SAFE_DECIMALS_SQL = (
+    "SELECT text, " + _d.typed_amount("text") + " AS typed, count(*) AS uses FROM ("
+    + " UNION ALL ".join(f"SELECT {c} AS text FROM claim_feed" for c in _d.AMOUNTS)
+    + ") WHERE text IS NOT NULL GROUP BY text"
+)
+
+TYPED_LANDING_SQL = (
+    "SELECT file_id, LoadDate, AlternateKey, SourceSystem, " + ", ".join(_d.BUSINESS) + " FROM (" + _d.TYPED_FEED + ")"
+)
+
+AMOUNT_CONTROL_TOTALS_SQL = f"""
+WITH present AS (SELECT file_id FROM feed_files WHERE byte_size IS NOT NULL),
+landed AS (
+  SELECT file_id, sum({_d.typed_amount('BilledAmount')}) AS lb, sum({_d.typed_amount('PaidAmount')}) AS lp
+  FROM claim_feed WHERE file_id IN (SELECT file_id FROM present) GROUP BY file_id),
+x AS (SELECT DISTINCT file_id, {", ".join(_d.BUSINESS)} FROM ({_d.TYPED_FEED})),
+ext AS (
+  SELECT file_id, sum(BilledAmount) AS eb, sum(PaidAmount) AS ep,
+         sum(BilledAmount) FILTER (WHERE MemberID IS NOT NULL AND ProviderID IS NOT NULL) AS vb,
+         sum(PaidAmount) FILTER (WHERE MemberID IS NOT NULL AND ProviderID IS NOT NULL) AS vp
+  FROM x GROUP BY file_id)
+SELECT l.file_id,
+  CAST(coalesce(lb, 0) AS DECIMAL(38,2)) AS landed_billed, CAST(coalesce(lp, 0) AS DECIMAL(38,2)) AS landed_paid,
+  CAST(coalesce(eb, 0) AS DECIMAL(38,2)) AS extracted_billed, CAST(coalesce(ep, 0) AS DECIMAL(38,2)) AS extracted_paid,
+  CAST(coalesce(vb, 0) AS DECIMAL(38,2)) AS valid_billed, CAST(coalesce(vp, 0) AS DECIMAL(38,2)) AS valid_paid
+FROM landed l LEFT JOIN ext e ON e.file_id = l.file_id
+"""
+
+WIDTH_VIOLATIONS_SQL = (
+    "SELECT file_id, col AS \"column\", count(*) AS violations, CAST(max(length(v)) AS INTEGER) AS max_length, "
+    "min(v) AS example FROM ("
+    + " UNION ALL ".join(
+        f"SELECT file_id, '{c}' AS col, {c} AS v FROM claim_feed WHERE length({c}) > {50 if c == 'SourceSystem' else 20}"
+        for c in _TEXT
+    )
+    + ") GROUP BY file_id, col"
+)
+
+UNPARSEABLE_VALUES_SQL = (
+    "SELECT file_id, col AS \"column\", count(*) AS bad_values, count(DISTINCT v) AS distinct_bad, min(v) AS example FROM ("
+    + " UNION ALL ".join(
+        f"SELECT file_id, '{c}' AS col, {c} AS v FROM claim_feed WHERE {c} IS NOT NULL AND ({_d.typed(c)}) IS NULL"
+        for c in _d.DATES + _d.AMOUNTS
+    )
+    + ") GROUP BY file_id, col"
+)
+
+DUPLICATE_ROWS_SQL = (
+    "SELECT file_id, count(*) AS rows, "
+    "count(DISTINCT (" + ", ".join(_d.BUSINESS) + ")) AS text_distinct, "
+    "count(DISTINCT (" + ", ".join(_d.typed(c) for c in _d.BUSINESS) + ")) AS typed_distinct, "
+    "count(DISTINCT ClaimID) AS key_distinct FROM claim_feed WHERE ClaimID IS NOT NULL GROUP BY file_id"
+)
+
+KEY_VARIANTS_SQL = """
+WITH ids AS (
+  SELECT ClaimID, bool_or(wh) AS wh FROM (
+    SELECT ClaimID, false AS wh FROM claim_feed UNION ALL SELECT ClaimID, true AS wh FROM claim_warehouse)
+  WHERE ClaimID IS NOT NULL GROUP BY ClaimID)
+SELECT upper(trim(ClaimID)) AS normal_id, count(*) AS variants, list_sort(list(ClaimID)) AS spellings,
+       count(*) FILTER (WHERE wh) AS in_warehouse
+FROM ids GROUP BY 1 HAVING count(*) >= 2
+"""
+
+EXTRACT_CONFLICTS_SQL = (
+    "SELECT file_id, ClaimID, count(DISTINCT (" + ", ".join(_d.typed(c) for c in _d.BUSINESS) + ")) AS versions, "
+    "count(*) AS rows FROM claim_feed WHERE ClaimID IS NOT NULL "
+    "AND file_id IN (SELECT file_id FROM feed_files WHERE byte_size IS NOT NULL) "
+    "GROUP BY file_id, ClaimID HAVING versions >= 2"
+)
+
+LANDING_REPORT_SQL = f"""
+WITH s AS (SELECT file_id, count(*) AS n, sum({_d.WIDTH_OVER}) AS w, count(*) FILTER (WHERE ClaimID IS NULL) AS nulls
+           FROM claim_feed GROUP BY file_id)
+SELECT f.file_id,
+  CASE WHEN f.byte_size IS NULL THEN 'absent' WHEN coalesce(w, 0) > 0 THEN 'rejected'
+       WHEN coalesce(n, 0) = 0 THEN 'empty' ELSE 'landed' END AS status,
+  CAST(coalesce(n, 0) AS BIGINT) AS landed_rows, CAST(coalesce(w, 0) AS BIGINT) AS over_width,
+  CAST(coalesce(nulls, 0) AS BIGINT) AS null_claim_ids
+FROM feed_files f LEFT JOIN s ON s.file_id = f.file_id
+"""
+
+HOLD_REASONS_BY_FILE_SQL = f"""
+WITH x AS (SELECT DISTINCT file_id, {", ".join(_d.BUSINESS)} FROM ({_d.TYPED_FEED})
+           WHERE file_id IN ({_d.EXTRACTABLE_FILES}))
+SELECT file_id,
+  concat(CASE WHEN MemberID IS NULL THEN 'MemberID; ' ELSE '' END, CASE WHEN ProviderID IS NULL THEN 'ProviderID; ' ELSE '' END) AS HoldReason,
+  count(*) AS rows
+FROM x WHERE MemberID IS NULL OR ProviderID IS NULL GROUP BY 1, 2
+"""
+
+LATE_AND_RESENT_FILES_SQL = """
+WITH f AS (
+  SELECT *, CAST(date_diff('day', try_strptime(nullif(regexp_extract(SourceFileName, 'claims_([0-9]{8})', 1), ''), '%Y%m%d')::DATE,
+                CAST(run_at AS DATE)) AS INTEGER) AS days_late,
+         first_value(file_id) OVER (PARTITION BY SourceFolderPath, SourceFileName ORDER BY run_at, file_id) AS first_id
+  FROM feed_files)
+SELECT file_id, days_late, CASE WHEN first_id <> file_id THEN first_id END AS resend_of
+FROM f WHERE days_late > 0 OR first_id <> file_id
+"""
+
+TOP_PROVIDERS_SQL = """
+WITH c AS (SELECT ProviderID, count(*) AS rows FROM claim_feed WHERE ProviderID IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, ProviderID) AS INTEGER) AS rank, ProviderID, rows,
+       rows / (SELECT sum(rows) FROM c) AS share
+FROM c ORDER BY rows DESC, ProviderID LIMIT 10
+"""

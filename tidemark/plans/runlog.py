@@ -205,3 +205,80 @@ def run_log_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def warehouse_run_lineage(spark: SparkSession, base: str) -> DataFrame:
     """Warehouse rows grouped by the run that last wrote them, with its logged status."""
     return lineage(tables.read_warehouse(spark, base), fold(tables.read_run_events(spark, base)))
+
+
+# ----- reference SQL (DuckDB, tables as views by name) ------------------------
+_FOLD_CTE = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+starts AS (
+  SELECT *, row_number() OVER (PARTITION BY PipelineID ORDER BY event_id) AS rn
+  FROM e WHERE event_type = 'start'),
+ends AS (
+  SELECT *, row_number() OVER (PARTITION BY PipelineID ORDER BY event_time DESC, event_id DESC) AS rn
+  FROM e WHERE event_type = 'end'),
+folded AS (
+  SELECT s.PipelineID, s.PipelineName, s.GroupName, s.event_time AS StartTime,
+         x.event_time AS EndTime, CASE WHEN x.PipelineID IS NULL THEN 'Running' ELSE x.Status END AS Status,
+         x.RowsProcessed, x.ErrorActivity, x.ErrorMessage
+  FROM starts s LEFT JOIN ends x ON x.PipelineID = s.PipelineID AND x.rn = 1
+  WHERE s.rn = 1)
+"""
+
+FOLDED_RUN_LOG_SQL = _FOLD_CTE + "SELECT * FROM folded"
+
+RECENT_RUNS_SQL = (
+    _FOLD_CTE
+    + """SELECT PipelineID, Status, ErrorActivity, StartTime, EndTime,
+       CAST(date_diff('second', StartTime, EndTime) AS BIGINT) AS DurationSec
+FROM folded ORDER BY PipelineID DESC LIMIT 5"""
+)
+
+DAILY_RUN_HISTORY_SQL = (
+    _FOLD_CTE
+    + """SELECT CAST(StartTime AS DATE) AS run_date, count(*) AS runs,
+       count(*) FILTER (WHERE Status = 'Succeeded') AS succeeded,
+       count(*) FILTER (WHERE Status = 'Failed') AS failed,
+       count(*) FILTER (WHERE Status = 'Running') AS running,
+       avg(date_diff('second', StartTime, EndTime)) AS avg_duration_sec,
+       CAST(max(date_diff('second', StartTime, EndTime)) AS BIGINT) AS max_duration_sec
+FROM folded GROUP BY 1"""
+)
+
+FAILED_RUNS_SQL = (
+    _FOLD_CTE
+    + """SELECT PipelineID, StartTime, EndTime, ErrorActivity, ErrorMessage,
+       CAST(length(ErrorMessage) AS INTEGER) AS message_chars
+FROM folded WHERE Status = 'Failed'"""
+)
+
+STUCK_RUNS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+s AS (SELECT *, row_number() OVER (PARTITION BY PipelineID ORDER BY event_id) AS rn FROM e WHERE event_type = 'start')
+SELECT PipelineID, PipelineName, GroupName, event_time AS StartTime,
+       CAST(floor(date_diff('second', event_time, TIMESTAMP '2024-01-01 00:00:00') / 3600) AS BIGINT) AS open_hours
+FROM s WHERE rn = 1 AND PipelineID NOT IN (SELECT PipelineID FROM e WHERE event_type = 'end')
+"""
+
+RUN_LOG_ANOMALIES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+ends AS (SELECT *, row_number() OVER (PARTITION BY PipelineID ORDER BY event_time, event_id) AS a,
+                row_number() OVER (PARTITION BY PipelineID ORDER BY event_time DESC, event_id DESC) AS z
+         FROM e WHERE event_type = 'end'),
+per AS (SELECT PipelineID, count(*) AS ends,
+               max(CASE WHEN a = 1 THEN Status END) AS first_status,
+               max(CASE WHEN z = 1 THEN Status END) AS last_status
+        FROM ends GROUP BY PipelineID)
+SELECT PipelineID,
+       CASE WHEN PipelineID NOT IN (SELECT PipelineID FROM e WHERE event_type = 'start') THEN 'orphan_end'
+            ELSE 'ended_again' END AS anomaly,
+       ends, first_status, last_status
+FROM per
+WHERE PipelineID NOT IN (SELECT PipelineID FROM e WHERE event_type = 'start') OR ends >= 2
+"""
+
+WAREHOUSE_RUN_LINEAGE_SQL = (
+    _FOLD_CTE
+    + """SELECT w.PipelineID, count(*) AS rows, any_value(f.Status) AS run_status, max(w.LastUpdatedDate) AS last_updated
+FROM claim_warehouse w LEFT JOIN folded f ON f.PipelineID = w.PipelineID
+GROUP BY w.PipelineID"""
+)
