@@ -145,7 +145,7 @@ def run_files(feed_rows, files, warehouse, hold):
             if prev is not None and any(prev[c] != t[c] for c in BUSINESS):
                 conflict = True
             extracted.setdefault(t["AlternateKey"], t)
-        entry["extracted"] = len(extracted)
+        entry["extracted"] = len({tuple(typed(r[c], c) for c in BUSINESS) for r in rows if r["ClaimID"] is not None})
         if any(r[c] is not None and len(r[c]) > w for r in rows for c, w in WIDTHS.items()):
             entry["failed_phase"] = "land"
             continue

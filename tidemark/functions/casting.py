@@ -28,16 +28,33 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Shape of each date layout, so a layout is only parsed when the text can match it.
+_LAYOUT_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyyMMdd": r"^[0-9]{8}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+}
+
+
 def safe_date(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
-    """Typed date of a landed text field, or NULL."""
+    """Typed date of a landed text field, or NULL.
+
+    Each layout is guarded by a pattern of its shape, so a value is parsed at
+    most once instead of failing through every layout.
+    """
     text = F.trim(_col(c))
-    candidates = []
+    expr = None
     for fmt in formats:
         if "H" in fmt:
-            candidates.append(F.to_date(F.try_to_timestamp(text, F.lit(fmt))))
+            parsed = F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
         else:
-            candidates.append(F.try_to_date(text, fmt))
-    return F.coalesce(*candidates)
+            parsed = F.try_to_date(text, fmt)
+        shape = _LAYOUT_SHAPES.get(fmt)
+        cond = text.rlike(shape) if shape else parsed.isNotNull()
+        expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
+    return expr
 
 
 def safe_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:

@@ -6,10 +6,9 @@ and amounts. Repeats are judged on *typed* values, so ``150.0`` and
 `` 150.000`` collapse. If one key still has two different typed rows, the
 input is conflicting; the loader never picks a winner silently.
 
-Deduplication and the conflict test are one aggregation per (group, key):
-the smallest and largest typed version of each key. They are equal exactly
-when the key has one version. The aggregation combines map-side, so a key
-repeated millions of times in one file is reduced before the shuffle.
+Deduplication is a hash aggregation over the typed columns, combined
+map-side, so a row repeated millions of times in one file is reduced before
+the shuffle. A second, smaller aggregation counts the versions of each key.
 """
 
 from __future__ import annotations
@@ -59,27 +58,32 @@ def typed_records(
 
 
 def collapse_versions(typed: DataFrame, spec: EntitySpec, by: Sequence[str] = ()) -> DataFrame:
-    """One row per (``by``, key): its typed row, ``_rows`` landed and ``_conflict``.
+    """Distinct typed rows per (``by``, key), with ``_rows`` landed and ``_conflict``.
 
-    ``_conflict`` is true when the key has two or more different typed rows
-    in its group; the row shown is then the smallest version.
+    ``_conflict`` is true on every version of a key that has two or more
+    different typed rows in its group; otherwise the key has exactly one row.
+    Both steps are hash aggregations on fixed keys, combined map-side.
     """
-    version = F.struct(*[F.col(n) for n in spec.business_names])
-    agg = typed.groupBy(*by, spec.key_column).agg(
-        F.min(version).alias("_lo"),
-        F.max(version).alias("_hi"),
+    keys = [*by, spec.key_column]
+    grouping = keys + [spec.source_system_column] + spec.business_names
+    distinct = typed.groupBy(*grouping).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(spec.load_date_column).alias(spec.load_date_column),
-        F.first(spec.source_system_column).alias(spec.source_system_column),
     )
-    return agg.select(
+    repeated = (
+        distinct.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .filter(F.col("_versions") > 1)
+        .select(*keys, F.lit(True).alias("_conflict"))
+    )
+    return distinct.join(repeated, keys, "left").select(
         *by,
         spec.key_column,
         spec.source_system_column,
-        *[F.col(f"_lo.{n}").alias(n) for n in spec.business_names],
+        *spec.business_names,
         spec.load_date_column,
         "_rows",
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
+        F.coalesce(F.col("_conflict"), F.lit(False)).alias("_conflict"),
     )
 
 

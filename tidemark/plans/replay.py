@@ -39,6 +39,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,7 +113,8 @@ class Replay:
         typed = typed_records(self._feed, s, keep=["file_id"])
         v = collapse_versions(typed, s, by=["file_id"])
         v = with_validation(v, s).withColumn("_valid", ~F.col("IsError"))
-        return v
+        # Feeds the per-file checks, the load check and the arrival timeline.
+        return v.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def extract_stats(self) -> DataFrame:
@@ -208,6 +210,9 @@ class Replay:
     @cached_property
     def run_status(self) -> DataFrame:
         """Per candidate run: ``status``, ``failed_phase``, ``landed``, ``dropped``, ``extracted``."""
+        return self._run_status().persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _run_status(self) -> DataFrame:
         foreign = self._foreign_ids
         if self._has_valid_holds:
             first = self._first_run_with_valid_holds
@@ -236,16 +241,26 @@ class Replay:
     def succeeded(self) -> DataFrame:
         return self.run_status.filter(F.col("status") == "Succeeded").select("file_id", "run_at")
 
+    @cached_property
+    def _success_summary(self):
+        order = F.struct(*RUN_ORDER)
+        return self.succeeded.agg(
+            F.min(order).alias("first"), F.max("run_at").alias("last_at"), F.count(F.lit(1)).alias("n")
+        ).first()
+
     @cached_property
     def first_success(self):
         """``(file_id, run_at)`` of the first successful run, or None."""
-        row = self.succeeded.orderBy(*RUN_ORDER).select("file_id", "run_at").first()
-        return (row["file_id"], row["run_at"]) if row else None
+        first = self._success_summary["first"]
+        return (first["file_id"], first["run_at"]) if first else None
 
     @cached_property
     def last_success_at(self):
-        row = self.succeeded.agg(F.max("run_at").alias("m")).first()
-        return row["m"]
+        return self._success_summary["last_at"]
+
+    @cached_property
+    def success_count(self) -> int:
+        return int(self._success_summary["n"])
 
     # ----- step 2: arrival timeline ---------------------------------------
     @cached_property
@@ -309,6 +324,7 @@ class Replay:
             .otherwise(~F.col("_prev_valid"))
         )
         code = F.when(outcome == "inserted", 1).when(outcome == "updated", 2).when(outcome == "unchanged", 0)
+        # Feeds the final warehouse, the final hold and the per-run counts.
         return e.withColumns(
             {
                 "outcome": outcome,
@@ -317,7 +333,7 @@ class Replay:
                 "_stored_after": F.when(valid, F.col(h)).otherwise(stored_before),
                 "_exists_after": valid | existed,
             }
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # ----- step 3: final state --------------------------------------------
     @cached_property
@@ -327,18 +343,25 @@ class Replay:
         order = F.struct(*RUN_ORDER)
         payload = [F.col(c) for c in s.core_columns[1:]] + [F.col(s.hash_column), F.col("file_id"), F.col("run_at")]
         writes = F.col("outcome").isin("inserted", "updated")
-        return self.events.groupBy(s.key_column).agg(
+        agg = self.events.groupBy(s.key_column).agg(
             F.max_by(F.struct(*payload, F.col("_valid")), order).alias("_last"),
             F.max_by(F.when(writes, F.struct(*payload)), F.when(writes, order)).alias("_write"),
             F.min(F.when(F.col("outcome") == "inserted", F.col("run_at"))).alias("_inserted_at"),
             F.count_if(writes).alias("_writes"),
         )
+        return agg.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def _max_sk(self) -> int:
         row = self.dw0.agg(F.max(self.spec.surrogate_key).alias("m")).first()
         return int(row["m"] or 0)
 
+    def release(self) -> None:
+        """Drop the cached intermediate frames."""
+        for name in ("versions", "run_status", "events", "per_key"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def warehouse(self) -> DataFrame:
         """The warehouse after every successful run."""
@@ -401,7 +424,7 @@ class Replay:
         k = s.key_column
         ranks = self.succeeded.withColumn("_one", F.lit(1))
         ranks = running_total(ranks, "_one", RUN_ORDER, hour_bucket("run_at"), "_rank").select("file_id", "_rank")
-        total = self.succeeded.count()
+        total = self.success_count
         final_keys = self.hold.select(k, s.natural_key)
         arrived = (
             self.per_key.filter(~F.col("_last._valid"))
