@@ -19,16 +19,20 @@ from tidemark.sources import tables
 from tidemark.sources.store import SnapshotStore
 from tidemark.streaming.sources import read_table_stream
 
-IS_START = F.col("event_type") == "start"
-IS_END = F.col("event_type") == "end"
+def _is_start():
+    return F.col("event_type") == "start"
+
+
+def _is_end():
+    return F.col("event_type") == "end"
 
 
 def status_state(calls: DataFrame) -> DataFrame:
     """Streaming per-run state: first start and greatest end so far."""
     end = F.struct("event_time", "Status")
     return calls.groupBy("PipelineID").agg(
-        F.min_by(F.when(IS_START, F.col("event_time")), F.when(IS_START, F.col("event_id"))).alias("StartTime"),
-        F.max_by(F.when(IS_END, end), F.when(IS_END, F.struct("event_time", "event_id"))).alias("_end"),
+        F.min_by(F.when(_is_start(), F.col("event_time")), F.when(_is_start(), F.col("event_id"))).alias("StartTime"),
+        F.max_by(F.when(_is_end(), end), F.when(_is_end(), F.struct("event_time", "event_id"))).alias("_end"),
     )
 
 
@@ -48,9 +52,9 @@ def daily_counts(calls: DataFrame) -> DataFrame:
     """Streaming per-day call counts over de-duplicated calls."""
     unique = calls.dropDuplicates(["event_id"])
     return unique.groupBy(F.to_date("event_time").alias("day")).agg(
-        F.count_if(IS_START).alias("starts"),
-        F.count_if(IS_END & (F.col("Status") == "Succeeded")).alias("succeeded_ends"),
-        F.count_if(IS_END & (F.col("Status") == "Failed")).alias("failed_ends"),
+        F.count_if(_is_start()).alias("starts"),
+        F.count_if(_is_end() & (F.col("Status") == "Succeeded")).alias("succeeded_ends"),
+        F.count_if(_is_end() & (F.col("Status") == "Failed")).alias("failed_ends"),
     )
 
 
