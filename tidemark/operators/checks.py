@@ -53,8 +53,16 @@ def width_violations(df: DataFrame, widths: Mapping[str, int], by: Sequence[str]
     )
 
 
-def count_width_violations(df: DataFrame, widths: Mapping[str, int]) -> Column:
-    """Aggregate expression: number of over-wide values across all columns."""
+def count_width_violations(df: DataFrame, widths: Mapping[str, int], per_row: bool = False) -> Column:
+    """Number of over-wide values across all columns.
+
+    An aggregate expression by default; with ``per_row`` a row-level count.
+    """
+    if per_row:
+        return sum(
+            (F.when(F.length(F.col(c)) > F.lit(n), F.lit(1)).otherwise(F.lit(0)) for c, n in widths.items()),
+            F.lit(0),
+        ).cast("long")
     return sum(
         (F.count_if(F.length(F.col(c)) > F.lit(n)) for c, n in widths.items()),
         F.lit(0).cast("long"),

@@ -230,28 +230,21 @@ def feed_distinct_claims_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_column_profile_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Per landed text column: NULLs, longest value, approximate distinct values, blanks."""
+    """Per landed text column: NULLs, longest value, approximate distinct values, blanks.
+
+    The columns are stacked into (column, value) pairs and profiled by one
+    grouped aggregation, so each column gets its own HyperLogLog++ sketch
+    (1% relative error) in its own group.
+    """
     feed = tables.read_feed(spark, base, SPEC)
-    aggs = []
-    for c in SPEC.text_columns:
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.max(F.length(c)).alias(f"{c}__max"),
-            F.approx_count_distinct(c, 0.01).alias(f"{c}__approx"),
-            F.count_if(F.trim(F.col(c)) == "").alias(f"{c}__blank"),
-        ]
-    one = feed.agg(*aggs)
-    pairs = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__nulls").cast("long").alias("nulls"),
-            F.col(f"{c}__max").cast("int").alias("max_chars"),
-            F.col(f"{c}__approx").cast("double").alias("approx_distinct"),
-            F.col(f"{c}__blank").cast("long").alias("empty_or_blank"),
-        )
-        for c in SPEC.text_columns
-    ]
-    return one.select(_stack(pairs).alias("_p")).select("_p.*")
+    pairs = [F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in SPEC.text_columns]
+    cells = feed.select(_stack(pairs).alias("_p")).select("_p.column", "_p.value")
+    return cells.groupBy("column").agg(
+        F.count_if(F.col("value").isNull()).cast("long").alias("nulls"),
+        F.max(F.length("value")).cast("int").alias("max_chars"),
+        F.approx_count_distinct("value", 0.01).cast("double").alias("approx_distinct"),
+        F.count_if(F.trim(F.col("value")) == "").cast("long").alias("empty_or_blank"),
+    )
 
 
 def _text_uses(feed: DataFrame, columns: list[str]) -> DataFrame:

@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import canonical_key
 from tidemark.functions.validation import hold_reason, is_error
 from tidemark.operators.checks import count_width_violations
-from tidemark.operators.extract import collapse_versions, typed_records, with_validation
+from tidemark.operators.extract import typed_records, with_validation
 from tidemark.operators.numbering import dense_number, hour_bucket, key_prefix_bucket, running_total
 from tidemark.spec import CLAIM, EntitySpec
 
@@ -97,21 +97,58 @@ class Replay:
         return r
 
     # ----- step 1: per-file checks ----------------------------------------
+    @cached_property
+    def _groups(self) -> DataFrame:
+        """The feed in one pass: distinct typed rows per file with landed rows and over-wide values.
+
+        Rows without a natural key keep a NULL key; they only feed the
+        landing counts. The aggregation combines map-side, so repeated rows
+        are reduced before the shuffle, and the feed is scanned once for
+        landing statistics, deduplication and the conflict test.
+        """
+        s = self.spec
+        feed = self._feed.withColumn("_over", count_width_violations(self._feed, s.widths, per_row=True))
+        typed = typed_records(feed, s, keep=["file_id", "_over"], drop_null_keys=False).withColumn(
+            s.key_column, F.when(F.col(s.natural_key).isNotNull(), F.col(s.key_column))
+        )
+        grouping = ["file_id", s.key_column, s.source_system_column] + s.business_names
+        g = typed.groupBy(*grouping).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("_over").alias("_over"),
+            F.max(s.load_date_column).alias(s.load_date_column),
+        )
+        return g.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def landing_stats(self) -> DataFrame:
         s = self.spec
-        return self._feed.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("landed"),
-            F.count_if(F.col(s.natural_key).isNull()).alias("dropped"),
-            count_width_violations(self._feed, s.widths).alias("over_width"),
+        return self._groups.groupBy("file_id").agg(
+            F.sum("_rows").alias("landed"),
+            F.sum(F.when(F.col(s.natural_key).isNull(), F.col("_rows")).otherwise(F.lit(0))).alias("dropped"),
+            F.sum("_over").alias("over_width"),
         )
 
     @cached_property
     def versions(self) -> DataFrame:
-        """One row per (file, key): typed row, ``_conflict``, ``_valid`` and fingerprint."""
+        """One row per (file, key) version: typed row, ``_conflict``, ``_valid`` and fingerprint."""
         s = self.spec
-        typed = typed_records(self._feed, s, keep=["file_id"])
-        v = collapse_versions(typed, s, by=["file_id"])
+        keys = ["file_id", s.key_column]
+        rows = self._groups.filter(F.col(s.natural_key).isNotNull())
+        repeated = (
+            rows.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_versions"))
+            .filter(F.col("_versions") > 1)
+            .select(*keys, F.lit(True).alias("_conflict"))
+        )
+        v = rows.join(repeated, keys, "left").select(
+            "file_id",
+            s.key_column,
+            s.source_system_column,
+            *s.business_names,
+            s.load_date_column,
+            "_rows",
+            F.coalesce(F.col("_conflict"), F.lit(False)).alias("_conflict"),
+        )
         v = with_validation(v, s).withColumn("_valid", ~F.col("IsError"))
         # Feeds the per-file checks, the load check and the arrival timeline.
         return v.persist(StorageLevel.MEMORY_AND_DISK)
@@ -324,8 +361,7 @@ class Replay:
             .otherwise(~F.col("_prev_valid"))
         )
         code = F.when(outcome == "inserted", 1).when(outcome == "updated", 2).when(outcome == "unchanged", 0)
-        # Feeds the final warehouse, the final hold and the per-run counts.
-        return e.withColumns(
+        e = e.withColumns(
             {
                 "outcome": outcome,
                 "DataChangeCode": code.cast("int"),
@@ -333,23 +369,37 @@ class Replay:
                 "_stored_after": F.when(valid, F.col(h)).otherwise(stored_before),
                 "_exists_after": valid | existed,
             }
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        # Per-key summaries over the same partitioning and order: no new shuffle or sort.
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        payload = F.struct(*[F.col(c) for c in s.core_columns[1:]], F.col(h), F.col("file_id"), F.col("run_at"))
+        writes = F.col("outcome").isin("inserted", "updated")
+        e = e.withColumns(
+            {
+                "_is_last": F.lead("run_at").over(w).isNull(),
+                "_key_write": F.last(F.when(writes, payload), ignorenulls=True).over(whole),
+                "_key_inserted_at": F.min(F.when(F.col("outcome") == "inserted", F.col("run_at"))).over(whole),
+                "_key_writes": F.count(F.when(writes, F.lit(1))).over(whole),
+            }
+        )
+        # Feeds the final warehouse, the final hold and the per-run counts.
+        return e.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ----- step 3: final state --------------------------------------------
     @cached_property
     def per_key(self) -> DataFrame:
         """Per arriving key: last arrival, last write, first insert time, write count."""
         s = self.spec
-        order = F.struct(*RUN_ORDER)
-        payload = [F.col(c) for c in s.core_columns[1:]] + [F.col(s.hash_column), F.col("file_id"), F.col("run_at")]
-        writes = F.col("outcome").isin("inserted", "updated")
-        agg = self.events.groupBy(s.key_column).agg(
-            F.max_by(F.struct(*payload, F.col("_valid")), order).alias("_last"),
-            F.max_by(F.when(writes, F.struct(*payload)), F.when(writes, order)).alias("_write"),
-            F.min(F.when(F.col("outcome") == "inserted", F.col("run_at"))).alias("_inserted_at"),
-            F.count_if(writes).alias("_writes"),
+        last = F.struct(
+            *[F.col(c) for c in s.core_columns[1:]], F.col(s.hash_column), F.col("file_id"), F.col("run_at"), F.col("_valid")
+        )
+        return self.events.filter(F.col("_is_last")).select(
+            s.key_column,
+            last.alias("_last"),
+            F.col("_key_write").alias("_write"),
+            F.col("_key_inserted_at").alias("_inserted_at"),
+            F.col("_key_writes").alias("_writes"),
         )
-        return agg.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def _max_sk(self) -> int:
@@ -358,7 +408,7 @@ class Replay:
 
     def release(self) -> None:
         """Drop the cached intermediate frames."""
-        for name in ("versions", "run_status", "events", "per_key"):
+        for name in ("_groups", "versions", "run_status", "events"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
