@@ -10,7 +10,11 @@ def spark():
     s = build_session(
         "local[4]",
         app_name="tidemark-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
+            "spark.driver.memory": "6g",
+        },
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
