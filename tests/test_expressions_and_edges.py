@@ -76,6 +76,41 @@ def test_typing_matches_the_model(spark, texts):
         assert r["a"] == model.parse_amount(r["s"]), r["s"]
 
 
+def _layout_text(layout, y, m, d, hh, mi, ss):
+    if layout == 0:
+        return f"{y:04d}-{m:02d}-{d:02d}"
+    if layout == 1:
+        return f"{y:04d}{m:02d}{d:02d}"
+    if layout == 2:
+        return f"{m}/{d}/{y:04d}"
+    if layout == 3:
+        return f"{y:04d}/{m:02d}/{d:02d}"
+    return f"{y:04d}-{m:02d}-{d:02d} {hh:02d}:{mi:02d}:{ss:02d}"
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 4),
+            st.integers(1, 9999),
+            st.integers(0, 13),
+            st.integers(0, 32),
+            st.integers(0, 25),
+            st.integers(0, 61),
+            st.integers(0, 61),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_dates_in_every_layout_match_the_model(spark, parts):
+    texts = [_layout_text(*p) for p in parts]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", safe_date("s").alias("d")).collect():
+        assert r["d"] == model.parse_date(r["s"]), r["s"]
+
+
 def test_key_hash_is_utf16le_and_exact(spark):
     df = spark.createDataFrame([("C001",), ("c001",), ("C001 ",)], "id string")
     keys = [bytes(r[0]).hex() for r in df.select(alternate_key(F.lit("CSV-IMPORT"), "id")).collect()]

@@ -34,9 +34,29 @@ _LAYOUT_SHAPES = {
     "yyyyMMdd": r"^[0-9]{8}$",
     "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
     "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$",
 }
 
+# For the known layouts, text of the right shape is rewritten to ISO
+# ``yyyy-M-d`` and cast: the cast rejects impossible calendar dates exactly
+# like the pattern parser does, without a formatter call per value.
+_ISO_TEXT = {
+    "yyyy-MM-dd": lambda t: t,
+    "yyyyMMdd": lambda t: F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)),
+    "M/d/yyyy": lambda t: F.regexp_replace(t, r"^([0-9]+)/([0-9]+)/([0-9]+)$", "$3-$1-$2"),
+    "yyyy/MM/dd": lambda t: F.translate(t, "/", "-"),
+    "yyyy-MM-dd HH:mm:ss": lambda t: F.substring(t, 1, 10),
+}
+
+
+def _parse_layout(text: Column, fmt: str) -> Column:
+    iso = _ISO_TEXT.get(fmt)
+    if iso is not None:
+        return iso(text).try_cast("date")
+    if "H" in fmt:
+        return F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
+    return F.try_to_date(text, fmt)
+
 
 def safe_date(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
     """Typed date of a landed text field, or NULL.
@@ -47,10 +67,7 @@ def safe_date(c: str | Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) ->
     text = F.trim(_col(c))
     expr = None
     for fmt in formats:
-        if "H" in fmt:
-            parsed = F.to_date(F.try_to_timestamp(text, F.lit(fmt)))
-        else:
-            parsed = F.try_to_date(text, fmt)
+        parsed = _parse_layout(text, fmt)
         shape = _LAYOUT_SHAPES.get(fmt)
         cond = text.rlike(shape) if shape else parsed.isNotNull()
         expr = F.when(cond, parsed) if expr is None else expr.when(cond, parsed)
