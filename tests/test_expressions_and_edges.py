@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tidemark.functions import alternate_key, null_safe_hash, row_hash, safe_date, safe_decimal
-from tidemark.operators.checks import null_counts, unique_violations, width_violations
+from tidemark.operators.checks import added_unique_violations, null_counts, unique_violations, width_violations
 from tidemark.operators.extract import extract
 from tidemark.operators.load import classify, load_conflicts
 from tidemark.operators.numbering import dense_number, key_prefix_bucket, running_total
@@ -226,6 +226,24 @@ def test_checks_report_violations(spark):
         ("k", "1", 2), ("s", "b", 2)}
 
 
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.sampled_from(["a", "b", "c", "d", None])), max_size=12, unique_by=lambda t: t[0]),
+    st.lists(st.tuples(st.integers(0, 30), st.sampled_from(["a", "e", "f", None])), max_size=8),
+)
+def test_added_key_check_equals_a_check_of_the_whole_table(spark, existing, added):
+    # Only existing tables without repeats qualify: the check relies on it.
+    seen = [s for _, s in existing if s is not None]
+    if len(seen) != len(set(seen)):
+        return
+    schema = "k int, s string"
+    old = spark.createDataFrame(existing, schema)
+    new = spark.createDataFrame(added, schema)
+    whole = {(r["key_column"], r["value"]) for r in unique_violations(old.unionByName(new), ["k", "s"]).collect()}
+    got = {(r["key_column"], r["value"]) for r in added_unique_violations(old, new, ["k", "s"]).collect()}
+    assert got == whole
+
+
 @pytest.mark.parametrize("n", [1, 25, 3000])
 def test_dense_number_equals_global_row_number(spark, n):
     from pyspark.sql import Window

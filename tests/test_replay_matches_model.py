@@ -1,10 +1,12 @@
 """The all-files-at-once replay must equal loading the files one by one."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import model
 from tidemark.plans.claims import feed_replay
+from tidemark.spec import CLAIM
 
 pytestmark = pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 
@@ -63,3 +65,98 @@ def test_warehouse_hold_and_log(spark, data_root, folder):
         for x in _rows(r.events.filter(~F.col("_retried")))
     }
     assert got_out == {(o["file_id"], o["AlternateKey"]): o["outcome"] for o in outcomes}
+
+
+def _with_valid_holds(spark, base, mode):
+    """The sample hold with valid rows added (made up for the test).
+
+    ``filled``: required fields filled on every third held row. ``twins``:
+    also hold some of those claims under a second source system, so their
+    natural key would be inserted twice and every run fails. ``late``: hold
+    one landed claim valid under both source systems; only a run that brings
+    that claim in invalid can load, and the run that does is not the first.
+    """
+    from tidemark.functions.hashing import alternate_key
+    from tidemark.sources import tables
+
+    hold = tables.read_hold(spark, base, CLAIM)
+    cols = hold.columns
+    if mode == "late":
+        feed = tables.read_feed(spark, base, CLAIM)
+        files = tables.read_feed_files(spark, base).filter(F.col("byte_size").isNotNull())
+        known = tables.read_warehouse(spark, base, CLAIM).select("ClaimID").unionByName(hold.select("ClaimID"))
+        late = (
+            feed.filter(F.col("MemberID").isNull() & F.col("ClaimID").isNotNull())
+            .join(files, "file_id")
+            .join(known, "ClaimID", "left_anti")
+            .groupBy("ClaimID")
+            .agg(F.min(F.struct("run_at", "file_id")).alias("_first"))
+            .orderBy(F.desc("_first"), "ClaimID")
+            .limit(1)
+        )
+        given = {"ClaimID": F.col("ClaimID"), "MemberID": F.lit("M-HELD"), "ProviderID": F.lit("P-HELD")}
+        made = []
+        for system in ("CSV-IMPORT", "LEGACY-EXTRACT"):
+            given["SourceSystem"] = F.lit(system)
+            given["AlternateKey"] = alternate_key(F.lit(system), F.col("ClaimID"))
+            made.append(
+                late.select(
+                    *[given.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in hold.schema.fields]
+                )
+            )
+        return hold.unionByName(made[0]).unionByName(made[1])
+    marked = hold.withColumn("_n", F.row_number().over(Window.orderBy("AlternateKey")))
+    filled = marked.select(
+        *[
+            F.when(F.col("_n") % 3 == 0, F.coalesce(F.col(c), F.lit(f"{c[0]}-FILLED"))).otherwise(F.col(c)).alias(c)
+            if c in ("MemberID", "ProviderID")
+            else F.col(c)
+            for c in cols
+        ],
+        "_n",
+    )
+    out = filled.drop("_n")
+    if mode == "twins":
+        twin = filled.filter(F.col("_n") % 9 == 0).drop("_n")
+        twin = twin.withColumn("SourceSystem", F.lit("LEGACY-EXTRACT")).withColumn(
+            "AlternateKey", alternate_key(F.lit("LEGACY-EXTRACT"), F.col("ClaimID"))
+        )
+        out = out.unionByName(twin.select(*cols))
+    return out
+
+
+@pytest.mark.parametrize("mode", ["filled", "twins", "late"])
+def test_valid_rows_in_the_starting_hold(spark, data_root, folder, mode):
+    from tidemark.plans.replay import Replay, runs_from_feed_files
+    from tidemark.sources import tables
+
+    if folder != "sf0.001":
+        pytest.skip("one sample is enough for the constructed holds")
+    base = f"{data_root}/{folder}"
+    feed = tables.read_feed(spark, base, CLAIM)
+    files = tables.read_feed_files(spark, base)
+    dw0 = tables.read_warehouse(spark, base, CLAIM)
+    hold0 = _with_valid_holds(spark, base, mode)
+    assert hold0.filter(F.col("MemberID").isNotNull() & F.col("ProviderID").isNotNull()).count() > 0
+
+    dw_rows = _rows(dw0)
+    hold_rows = _rows(hold0)
+    for r in dw_rows:
+        r["RowHash"] = bytes(r["RowHash"]) if r["RowHash"] is not None else None
+        r["AlternateKey"] = bytes(r["AlternateKey"])
+    for r in hold_rows:
+        r["AlternateKey"] = bytes(r["AlternateKey"])
+    want_dw, want_hold, want_log, _ = model.run_files(_rows(feed), _rows(files), dw_rows, hold_rows)
+
+    r = Replay(feed, runs_from_feed_files(files, CLAIM.name), dw0, hold0, CLAIM)
+    got_log = {x["file_id"]: x for x in _rows(r.run_log)}
+    for e in want_log:
+        assert got_log[e["file_id"]]["status"] == e["status"], (e, got_log[e["file_id"]])
+        assert got_log[e["file_id"]]["failed_phase"] == e["failed_phase"], (e, got_log[e["file_id"]])
+    got_dw = {bytes(x["AlternateKey"]): _norm(x) for x in _rows(r.warehouse)}
+    assert set(got_dw) == set(want_dw)
+    for key, want in want_dw.items():
+        for c, v in want.items():
+            if c != "ClaimSK":
+                assert got_dw[key][c] == v, (c, got_dw[key], want)
+    assert set(bytes(x["AlternateKey"]) for x in _rows(r.hold)) == set(want_hold)

@@ -90,17 +90,36 @@ def unique_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Binary keys render as lower-case hex. NULLs are not repeats. All keys are
     checked in one shuffle.
     """
-    stacked = df.select(
-        _stack([F.struct(F.lit(k).alias("key_column"), _as_text(df, k).alias("value")) for k in keys]).alias("_k")
-    ).select("_k.key_column", "_k.value")
     return (
-        stacked.filter(F.col("value").isNotNull())
+        _stacked_keys(df, keys)
         .groupBy("key_column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
     )
 
 
+def _stacked_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    stacked = df.select(
+        _stack([F.struct(F.lit(k).alias("key_column"), _as_text(df, k).alias("value")) for k in keys]).alias("_k")
+    ).select("_k.key_column", "_k.value")
+    return stacked.filter(F.col("value").isNotNull())
+
+
+def added_unique_violations(existing: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that adding ``added`` to ``existing`` would repeat: ``key_column``, ``value``.
+
+    ``existing`` must already be unique in every key (it was checked when it
+    was written), so only the added rows can break a key: by repeating among
+    themselves or by meeting an existing value. The existing side is only
+    scanned and probed; with adaptive execution the small added side is
+    broadcast, so the large table is never shuffled for the check.
+    """
+    new = _stacked_keys(added, keys)
+    within = new.groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    met = _stacked_keys(existing, keys).join(new, ["key_column", "value"], "left_semi")
+    return within.select("key_column", "value").unionByName(met)
+
+
 def _sample(df: DataFrame, n: int = 5) -> list:
     # Only a handful of offending values go into the error message.
     return [tuple(r) for r in df.limit(n).collect()]
@@ -113,6 +132,13 @@ def require_unique(df: DataFrame, keys: Sequence[str], phase: str) -> None:
         raise CheckFailed(phase, f"repeated key values: {sample}")
 
 
+def require_unique_after_adding(existing: DataFrame, added: DataFrame, keys: Sequence[str], phase: str) -> None:
+    """Refuse a write of ``existing`` plus ``added`` that would repeat a unique key value."""
+    sample = _sample(added_unique_violations(existing, added, keys))
+    if sample:
+        raise CheckFailed(phase, f"repeated key values: {sample}")
+
+
 def require_not_null(df: DataFrame, columns: Sequence[str], phase: str) -> None:
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
     bad = {c: row[c] for c in columns if row[c]}

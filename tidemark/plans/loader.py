@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.checks import CheckFailed, require_not_null, require_unique
+from tidemark.operators.checks import CheckFailed, require_not_null, require_unique, require_unique_after_adding
 from tidemark.plans.replay import RUN_ORDER, Replay
 from tidemark.sources.store import SnapshotStore
 from tidemark.spec import EntitySpec
@@ -203,21 +203,37 @@ class EntityLoader:
         """Apply every run in ``runs`` not yet committed, in order, batch by batch."""
         pending = runs.join(self.committed_files().select("file_id"), "file_id", "left_anti")
         window = F.date_trunc(batch_by, F.col("run_at").cast("timestamp")) if batch_by != "all" else F.lit(0)
-        # The batch boundaries are a handful of calendar windows, not files.
-        windows = [r[0] for r in pending.select(window.alias("w")).distinct().orderBy("w").collect()]
+        # The batch boundaries are a handful of calendar windows, not files;
+        # each comes with the range of its run times.
+        windows = (
+            pending.groupBy(window.alias("w"))
+            .agg(F.min("run_at").alias("first"), F.max("run_at").alias("last"))
+            .orderBy("w")
+            .collect()
+        )
         results = []
-        for i, w in enumerate(windows, start=1):
-            batch = pending.filter(window == F.lit(w)) if batch_by != "all" else pending
-            results.append(self._apply_batch(feed, batch, group, stop=(stop_after_hold_of_batch == i)))
+        for i, row in enumerate(windows, start=1):
+            batch = pending.filter(window == F.lit(row["w"])) if batch_by != "all" else pending
+            results.append(
+                self._apply_batch(feed, batch, group, stop=(stop_after_hold_of_batch == i), span=(row["first"], row["last"]))
+            )
         return results
 
-    def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool) -> BatchResult:
+    def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool, span=None) -> BatchResult:
         s = self.spec
         seqs = self.committed_seqs()
         seq = (max(seqs) if seqs else 0) + 1
         runs = runs.select("file_id", "run_at", "present").persist()
-        batch_feed = feed.join(runs.select("file_id"), "file_id", "left_semi")
-        r = Replay(feed=batch_feed, runs=runs, dw0=self.warehouse(), hold0=self.hold(), spec=s)
+        batch_feed = feed
+        if span is not None and span[0] is not None:
+            # Landing stamps every row with its run's time, so the batch's rows
+            # lie in its run-time range: the range reaches the Parquet scan as a
+            # pushed filter and the rest of the feed is never read.
+            load_date = F.col(s.load_date_column)
+            batch_feed = batch_feed.filter(load_date.between(F.lit(span[0]), F.lit(span[1])))
+        batch_feed = batch_feed.join(runs.select("file_id"), "file_id", "left_semi")
+        dw0 = self.warehouse()
+        r = Replay(feed=batch_feed, runs=runs, dw0=dw0, hold0=self.hold(), spec=s, state_checked=True)
         self._append_calls(self._calls(runs, seq, "start", group), seq, "start")
 
         log = r.run_log.persist()
@@ -230,9 +246,14 @@ class EntityLoader:
         changes = int(totals["ins"]) + int(totals["upd"])
         new_dw = r.warehouse
         if changes:
-            # Checks before the write they protect.
-            require_not_null(new_dw, s.dw_not_null, "load")
-            require_unique(new_dw, s.dw_unique_keys, "load")
+            # Checks before the write they protect. The stored warehouse passed
+            # them when it was written, so only what this batch writes is
+            # checked: its written values, its inserted rows, and their keys
+            # against the stored ones.
+            written = r.written_values
+            require_not_null(written, [c for c in s.dw_not_null if c in written.columns], "load")
+            require_not_null(r.inserted_rows, s.dw_not_null, "load")
+            require_unique_after_adding(dw0, r.inserted_rows, s.dw_unique_keys, "load")
 
         history = r.events.select(
             "file_id",

@@ -80,6 +80,9 @@ class Replay:
     hold0: DataFrame
     spec: EntitySpec = CLAIM
     since: object = None
+    # True when ``dw0`` is a snapshot this library wrote, so its unique keys
+    # were checked at that write and need no new pass over it.
+    state_checked: bool = False
 
     # ----- inputs ---------------------------------------------------------
     @cached_property
@@ -171,12 +174,33 @@ class Replay:
             .distinct()
         )
 
+    @cached_property
+    def _dw0_summary(self):
+        """One pass over the starting warehouse: largest surrogate key and natural-key repeats.
+
+        A snapshot this library wrote passed its unique checks when written,
+        so only its largest key is read.
+        """
+        s = self.spec
+        nk = F.col(s.natural_key)
+        aggs = [F.max(s.surrogate_key).alias("max_sk")]
+        if not self.state_checked:
+            aggs += [F.count(nk).alias("ids"), F.count_distinct(nk).alias("distinct_ids")]
+        return self.dw0.agg(*aggs).first()
+
     @cached_property
     def _dw0_repeats_natural_key(self) -> bool:
-        nk = self.spec.natural_key
-        return bool(
-            self.dw0.filter(F.col(nk).isNotNull()).groupBy(nk).count().filter("count > 1").limit(1).count()
-        )
+        if self.state_checked:
+            return False
+        row = self._dw0_summary
+        return int(row["ids"]) != int(row["distinct_ids"])
+
+    @cached_property
+    def _hold0_summary(self):
+        """One pass over the starting hold: its rows, and those that are in fact valid."""
+        return self.hold0.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(~is_error(self.spec.required)).alias("valid")
+        ).first()
 
     @cached_property
     def _valid_holds(self) -> DataFrame:
@@ -184,7 +208,7 @@ class Replay:
 
     @cached_property
     def _has_valid_holds(self) -> bool:
-        return bool(self._valid_holds.limit(1).count())
+        return int(self._hold0_summary["valid"]) > 0
 
     def _load_failures(self, foreign_ids: DataFrame) -> DataFrame:
         """Files with a valid row whose natural key is held under a foreign business key."""
@@ -220,29 +244,60 @@ class Replay:
 
     @cached_property
     def _first_run_with_valid_holds(self):
-        """(file_id, run_at, inserted valid held rows) of the first successful run, or None.
-
-        Only used when the starting hold has rows that are in fact valid: they
-        rejoin, and load, at the first run that succeeds. Until then every run
-        is tested against the unchanged starting state, in order, and the scan
-        stops at the first success.
+        """(file_id, run_at) of the first successful run, or None, when the starting hold has valid rows.
+
+        Such rows rejoin, and load, at the first run that succeeds; until then
+        every run is tested against the unchanged starting state. A run that
+        passes its own checks can still fail at load on the held rows it does
+        not supersede: those new to the warehouse are inserted along with its
+        own new rows, and an insert fails when its natural key is already in
+        the warehouse or is inserted twice. Per natural key of such held rows,
+        with ``c`` held inserts of that key, a run holding a row of that key
+        supersedes the held row under the same business key (``s``) and may
+        insert its own row (``n``); the key breaks the run when
+        ``c - s + n`` is two or more, or one or more while the warehouse holds
+        the key. A run without a row of that key leaves all ``c``, so keys
+        that break on ``c`` alone break every run that does not carry them.
+        All runs are tested at once with joins on the natural key.
         """
-        from tidemark.operators.load import classify, load_conflicts
-        from tidemark.operators.stage import stage
-
         s = self.spec
-        pre = self._checked_runs(self._load_failures(self._foreign_ids), self._dw0_repeats_natural_key)
-        candidates = pre.filter(F.col("failed_phase").isNull() | (F.col("failed_phase") == "load"))
-        for row in candidates.orderBy(*RUN_ORDER).toLocalIterator():
-            if self._dw0_repeats_natural_key:
-                return None
-            raw = self.versions.filter(F.col("file_id") == row["file_id"]).select(
-                *s.core_columns, s.load_date_column
-            )
-            stg = classify(stage(raw, self.hold0, s, row["file_id"], row["run_at"]), self.dw0, s)
-            if load_conflicts(stg, self.dw0, s).limit(1).count() == 0:
-                return row["file_id"], row["run_at"]
-        return None
+        k, nk = s.key_column, s.natural_key
+        if self._dw0_repeats_natural_key:
+            return None
+        pre = self._checked_runs(self._load_failures(self._foreign_ids), False)
+        candidates = pre.filter(F.col("failed_phase").isNull()).select("file_id", "run_at")
+        dw_keys = self.dw0.select(k, F.lit(True).alias("_in_dw"))
+        held_inserts = self._valid_holds.join(dw_keys, k, "left_anti").select(k, nk)
+        in_dw = self.dw0.select(nk).join(held_inserts.select(nk), nk, "left_semi").distinct()
+        per_id = (
+            held_inserts.groupBy(nk)
+            .agg(F.count(F.lit(1)).alias("_c"))
+            .join(in_dw.withColumn("_dw_has", F.lit(True)), nk, "left")
+            .select(nk, "_c", F.coalesce(F.col("_dw_has"), F.lit(False)).alias("_dw_has"))
+        )
+        breaks_alone = (F.col("_c") >= 2) | F.col("_dw_has")
+        per_id = per_id.persist(StorageLevel.MEMORY_AND_DISK)
+        n_breaking = per_id.filter(breaks_alone).count()
+        arrivals = self.versions.join(candidates, "file_id", "left_semi").select("file_id", k, nk, "_valid")
+        touched = (
+            arrivals.join(per_id, nk)
+            .join(held_inserts.select(k, F.lit(True).alias("_supersedes")), k, "left")
+            .join(dw_keys, k, "left")
+        )
+        sup = F.when(F.col("_supersedes").isNotNull(), 1).otherwise(0)
+        own = F.when(F.col("_valid") & F.col("_in_dw").isNull(), 1).otherwise(0)
+        inserts = F.col("_c") - sup + own
+        breaks = (inserts >= 2) | ((inserts >= 1) & F.col("_dw_has"))
+        per_run = touched.groupBy("file_id").agg(
+            F.count_if(breaks).alias("_breaks"),
+            F.count_if(breaks_alone & ~breaks).alias("_cleared"),
+        )
+        passing = candidates.join(per_run, "file_id", "left").filter(
+            (F.coalesce(F.col("_breaks"), F.lit(0)) == 0) & (F.coalesce(F.col("_cleared"), F.lit(0)) == n_breaking)
+        )
+        first = passing.agg(F.min(F.struct(*RUN_ORDER)).alias("first")).first()["first"]
+        per_id.unpersist()
+        return (first["file_id"], first["run_at"]) if first else None
 
     @cached_property
     def run_status(self) -> DataFrame:
@@ -267,7 +322,8 @@ class Replay:
                 .select(s.natural_key)
             ).distinct()
             checked = self._checked_runs(self._load_failures(foreign), False)
-            before = F.struct("run_at", "file_id") < F.struct(F.lit(first_at), F.lit(first_id))
+            at = F.lit(first_at).cast("timestamp_ntz")
+            before = (F.col("run_at") < at) | ((F.col("run_at") == at) & (F.col("file_id") < F.lit(first_id).cast("long")))
             return checked.withColumn(
                 "failed_phase",
                 F.when(before & F.col("failed_phase").isNull(), F.lit("load")).otherwise(F.col("failed_phase")),
@@ -403,8 +459,7 @@ class Replay:
 
     @cached_property
     def _max_sk(self) -> int:
-        row = self.dw0.agg(F.max(self.spec.surrogate_key).alias("m")).first()
-        return int(row["m"] or 0)
+        return int(self._dw0_summary["max_sk"] or 0)
 
     def release(self) -> None:
         """Drop the cached intermediate frames."""
@@ -412,13 +467,52 @@ class Replay:
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
+    @cached_property
+    def _changed_keys(self) -> DataFrame:
+        return self.per_key.filter(F.col("_write").isNotNull())
+
+    @cached_property
+    def inserted_rows(self) -> DataFrame:
+        """Warehouse rows of keys the starting warehouse lacks, numbered after its largest key."""
+        s = self.spec
+        k = s.key_column
+        fresh = self._changed_keys.filter(F.col("_inserted_at").isNotNull())
+        fresh = dense_number(fresh, [k], key_prefix_bucket(k), s.surrogate_key, self._max_sk)
+        return fresh.select(
+            s.surrogate_key,
+            k,
+            *[F.col(f"_write.{c}").alias(c) for c in s.core_columns[1:]],
+            F.lit(True).alias("IsCurrent"),
+            F.col("_inserted_at").alias("EffectiveStartDate"),
+            F.lit(None).cast("timestamp_ntz").alias("EffectiveEndDate"),
+            F.col("_write.run_at").alias("LastUpdatedDate"),
+            F.col("_write.file_id").alias("PipelineID"),
+            F.col(f"_write.{s.hash_column}").alias(s.hash_column),
+        )
+
+    @cached_property
+    def written_values(self) -> DataFrame:
+        """The values the runs write, per changed key: core columns, fingerprint, run and time.
+
+        Every other warehouse column is either kept from the starting
+        warehouse or set by :attr:`inserted_rows`, so checking these columns
+        and the inserted rows covers everything the replay writes.
+        """
+        s = self.spec
+        return self._changed_keys.select(
+            s.key_column,
+            *[F.col(f"_write.{c}").alias(c) for c in s.core_columns[1:]],
+            F.col(f"_write.{s.hash_column}").alias(s.hash_column),
+            F.col("_write.file_id").alias("PipelineID"),
+            F.col("_write.run_at").alias("LastUpdatedDate"),
+        )
+
     @cached_property
     def warehouse(self) -> DataFrame:
         """The warehouse after every successful run."""
         s = self.spec
         k = s.key_column
-        changed = self.per_key.filter(F.col("_write").isNotNull())
-        j = self.dw0.join(changed.select(k, "_write"), k, "left")
+        j = self.dw0.join(self._changed_keys.select(k, "_write"), k, "left")
         hit = F.col("_write").isNotNull()
         cols = []
         for c in s.dw_columns:
@@ -430,21 +524,7 @@ class Replay:
                 cols.append(F.when(hit, F.col("_write.run_at")).otherwise(F.col(c)).alias(c))
             else:
                 cols.append(F.col(c))
-        updated = j.select(cols)
-        fresh = changed.filter(F.col("_inserted_at").isNotNull())
-        fresh = dense_number(fresh, [k], key_prefix_bucket(k), s.surrogate_key, self._max_sk)
-        inserted = fresh.select(
-            s.surrogate_key,
-            k,
-            *[F.col(f"_write.{c}").alias(c) for c in s.core_columns[1:]],
-            F.lit(True).alias("IsCurrent"),
-            F.col("_inserted_at").alias("EffectiveStartDate"),
-            F.lit(None).cast("timestamp_ntz").alias("EffectiveEndDate"),
-            F.col("_write.run_at").alias("LastUpdatedDate"),
-            F.col("_write.file_id").alias("PipelineID"),
-            F.col(f"_write.{s.hash_column}").alias(s.hash_column),
-        )
-        return updated.unionByName(inserted)
+        return j.select(cols).unionByName(self.inserted_rows)
 
     @cached_property
     def hold(self) -> DataFrame:
@@ -509,7 +589,7 @@ class Replay:
             F.count_if(F.col("outcome") == "updated").alias("updated"),
             F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
         )
-        hold0_n = self.hold0.count()
+        hold0_n = int(self._hold0_summary["rows"])
         r = self.succeeded.join(per_run, "file_id", "left").fillna(0)
         r = r.withColumn("_delta", F.col("_invalid_own") - F.col("_superseded") - F.col("_valid_retried"))
         r = running_total(r, "_delta", RUN_ORDER, hour_bucket("run_at"), "_cum")
