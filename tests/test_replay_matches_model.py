@@ -160,3 +160,23 @@ def test_valid_rows_in_the_starting_hold(spark, data_root, folder, mode):
             if c != "ClaimSK":
                 assert got_dw[key][c] == v, (c, got_dw[key], want)
     assert set(bytes(x["AlternateKey"]) for x in _rows(r.hold)) == set(want_hold)
+
+
+def test_hold_retry_cost_adds_up_to_the_run_log(spark, data_root, folder):
+    from tidemark.plans.claims import hold_retry_cost
+
+    base = f"{data_root}/{folder}"
+    (_, _, log, _), _ = _model(spark, base)
+    want = {e["file_id"]: e for e in log if e["status"] == "Succeeded"}
+    got = {x["file_id"]: x for x in _rows(hold_retry_cost(spark, base))}
+    assert set(got) == set(want)
+    held_before = None
+    for fid in sorted(got, key=lambda f: (got[f]["run_at"], f)):
+        g, e = got[fid], want[fid]
+        assert g["retried"] == e["retried"] and g["held_after"] == e["held"]
+        assert g["hold_before"] == g["superseded"] + g["retried"]
+        assert g["retried"] == g["retried_loaded"] + g["retried_still_held"]
+        assert g["held_after"] == g["retried_still_held"] + g["newly_held"]
+        if held_before is not None:
+            assert g["hold_before"] == held_before
+        held_before = g["held_after"]

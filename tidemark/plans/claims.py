@@ -249,6 +249,61 @@ def claims_change_preview(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def claims_null_safe_change_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Per extractable file: how its changes to stored claims look under both fingerprints.
+
+    Only valid rows whose key the warehouse holds are compared. ``changed``
+    uses the stored default fingerprint (a missing one counts as changed);
+    ``changed_null_safe`` compares NULL-safe fingerprints of the row and of
+    the stored content. ``missed`` are changes the default fingerprint cannot
+    see (a NULL moving between columns, a ``~`` inside a value); ``spurious``
+    are rows it reports as changed although the content is equal (a missing
+    or stale stored fingerprint). Together they size what switching the
+    entity to the NULL-safe mode would rehash and reclassify.
+    """
+    r = feed_replay(spark, base)
+    v = r.versions.join(_extractable(r), "file_id").filter(F.col("_valid"))
+    v = v.select("file_id", K, SPEC.hash_column, null_safe_hash(SPEC.hash_columns).alias("_safe"))
+    stored = r.dw0.select(
+        K, F.col(SPEC.hash_column).alias("_stored"), null_safe_hash(SPEC.hash_columns).alias("_stored_safe")
+    )
+    j = v.join(stored, K)
+    h = F.col(SPEC.hash_column)
+    changed = F.col("_stored").isNull() | (F.col("_stored") != h)
+    changed_safe = F.col("_stored_safe") != F.col("_safe")
+    return j.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(changed).alias("changed"),
+        F.count_if(changed_safe).alias("changed_null_safe"),
+        F.count_if(changed_safe & ~changed).alias("missed"),
+        F.count_if(changed & ~changed_safe).alias("spurious"),
+    )
+
+
+def hold_retry_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Per successful run: what the quarantine carried into it and what it left.
+
+    ``hold_before`` rows were held when the run started; ``superseded`` of
+    them arrived again in its file; the other ``retried`` rows rejoined the
+    run, ``retried_loaded`` of them valid (only ever at the first run, when
+    the starting hold has valid rows) and ``retried_still_held`` not. With
+    ``newly_held``, the run's own invalid rows, they make ``held_after``.
+    """
+    r = feed_replay(spark, base)
+    c = r.run_counts
+    return r.succeeded.join(c, "file_id").select(
+        "file_id",
+        "run_at",
+        F.col("_hold_before").alias("hold_before"),
+        (F.col("_hold_before") - F.col("retried")).cast("long").alias("superseded"),
+        "retried",
+        F.col("_valid_retried").alias("retried_loaded"),
+        (F.col("retried") - F.col("_valid_retried")).cast("long").alias("retried_still_held"),
+        F.col("_invalid_own").alias("newly_held"),
+        F.col("held").alias("held_after"),
+    )
+
+
 # ----- keys and fingerprints ------------------------------------------------
 def _typed_distinct(spark: SparkSession, base: str) -> DataFrame:
     from tidemark.operators.extract import typed_records
@@ -322,6 +377,25 @@ SELECT file_id, count(*) FILTER (WHERE NOT in_dw) AS new,
 FROM v GROUP BY file_id"""
 )
 
+NULL_SAFE_CHANGE_PREVIEW_SQL = (
+    _EXTRACTED
+    + ", v AS (SELECT x.file_id, "
+    + _d.fingerprint("x.", "x.SourceSystem")
+    + " AS h, "
+    + _d.null_safe_fingerprint("x.", "x.SourceSystem")
+    + " AS hs, w.RowHash AS stored, "
+    + _d.null_safe_fingerprint("w.", "w.SourceSystem")
+    + """ AS stored_safe
+  FROM x JOIN claim_warehouse w ON w.AlternateKey = x.AlternateKey
+  WHERE x.MemberID IS NOT NULL AND x.ProviderID IS NOT NULL)
+SELECT file_id, count(*) AS matched,
+  count(*) FILTER (WHERE stored IS NULL OR stored <> h) AS changed,
+  count(*) FILTER (WHERE stored_safe <> hs) AS changed_null_safe,
+  count(*) FILTER (WHERE stored_safe <> hs AND stored IS NOT NULL AND stored = h) AS missed,
+  count(*) FILTER (WHERE (stored IS NULL OR stored <> h) AND stored_safe = hs) AS spurious
+FROM v GROUP BY file_id"""
+)
+
 HOLD_SUPERSEDE_SQL = (
     _EXTRACTED
     + """, s AS (SELECT x.file_id, h.AlternateKey, h.ClaimID, h.HoldReason FROM x JOIN claim_hold h ON h.AlternateKey = x.AlternateKey)

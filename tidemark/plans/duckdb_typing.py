@@ -68,6 +68,21 @@ def fingerprint(prefix: str = "", system: str = "SourceSystem") -> str:
     return f"unhex(md5(concat_ws('~', {', '.join(parts)}, {system})))"
 
 
+def null_safe_fingerprint(prefix: str = "", system: str = "SourceSystem") -> str:
+    """MD5 of ``N`` per NULL, else ``V<length>:<text>`` per value, concatenated."""
+    parts = []
+    for c in BUSINESS + [None]:
+        col = system if c is None else f"{prefix}{c}"
+        if c in AMOUNTS:
+            text = f"CAST({col} AS VARCHAR)"
+        elif c in DATES:
+            text = f"strftime({col}, '%Y-%m-%d')"
+        else:
+            text = col
+        parts.append(f"CASE WHEN {text} IS NULL THEN 'N' ELSE 'V' || length({text})::VARCHAR || ':' || {text} END")
+    return f"unhex(md5({' || '.join(parts)}))"
+
+
 TYPED_FEED = (
     "SELECT file_id, LoadDate, "
     + ", ".join(f"{typed(c)} AS {c}" for c in BUSINESS)

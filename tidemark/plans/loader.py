@@ -27,11 +27,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.checks import CheckFailed, require_not_null, require_unique, require_unique_after_adding
+from tidemark.operators.numbering import hour_bucket, running_total
 from tidemark.plans.replay import RUN_ORDER, Replay
 from tidemark.sources.store import SnapshotStore
 from tidemark.spec import EntitySpec
@@ -127,8 +128,10 @@ class EntityLoader:
 
     # ----- run log -----------------------------------------------------------
     def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None) -> DataFrame:
-        pos = F.row_number().over(Window.orderBy(*RUN_ORDER))
-        base = F.lit(seq).cast("long") * F.lit(1_000_000_000) + pos * 2
+        # Call ids follow run order inside the batch; the position is a running
+        # count bucketed by the hour of the run, so no single task sorts the batch.
+        runs = running_total(runs.withColumn("_one", F.lit(1)), "_one", RUN_ORDER, hour_bucket("run_at"), "_pos")
+        base = F.lit(seq).cast("long") * F.lit(1_000_000_000) + F.col("_pos") * 2
         if kind == "start":
             return runs.select(
                 base.alias("event_id"),

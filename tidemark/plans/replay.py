@@ -602,6 +602,7 @@ class Replay:
             held.cast("long").alias("held"),
             hold_before.cast("long").alias("_hold_before"),
             F.col("_invalid_own").cast("long").alias("_invalid_own"),
+            F.col("_valid_retried").cast("long").alias("_valid_retried"),
             F.col("inserted").cast("long").alias("inserted"),
             F.col("updated").cast("long").alias("updated"),
             F.col("unchanged").cast("long").alias("unchanged"),
@@ -610,7 +611,7 @@ class Replay:
     @cached_property
     def run_log(self) -> DataFrame:
         """One row per candidate run with outcome and phase row counts."""
-        c = self.run_counts.drop("_hold_before", "_invalid_own")
+        c = self.run_counts.drop("_hold_before", "_invalid_own", "_valid_retried")
         return self.run_status.join(c, "file_id", "left").select(
             "file_id",
             "run_at",
