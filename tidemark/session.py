@@ -15,7 +15,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state (per-run status, de-duplicated call ids) is kept for every
+# run ever seen, because no call may be dropped for lateness. RocksDB keeps it
+# on local disk, checkpointed to the shared folder, instead of on the heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DEFAULT_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 SESSION_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -45,6 +52,13 @@ def apply_session_conf(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use RocksDB for streaming state unless the session chose a provider of its own."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE) == _DEFAULT_STATE:
+        spark.conf.set(key, ROCKSDB_STATE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private temp folder on a local session only."""
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

@@ -7,6 +7,10 @@ the state of its run or day. Copies of a call (same ``event_id``) are
 harmless to the status view, which only keeps the first start and the
 greatest end; the daily counts drop copies with a streaming de-duplication on
 ``event_id``.
+
+Without a watermark that state holds every run and call id ever seen, so the
+queries keep it in RocksDB (local disk, checkpointed) rather than on the heap,
+unless the session chose another state store.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import scratch_dir
+from tidemark.session import prefer_rocksdb_state, scratch_dir
 from tidemark.sources import tables
 from tidemark.sources.store import SnapshotStore
 from tidemark.streaming.sources import read_table_stream
 
+
 def _is_start():
     return F.col("event_type") == "start"
 
@@ -67,6 +72,7 @@ def daily_runs(calls: DataFrame) -> DataFrame:
 def materialise(stream: DataFrame, root: str, name: str) -> None:
     """Run ``stream`` (complete mode) over what is available; keep each result as a snapshot."""
     store = SnapshotStore(stream.sparkSession, root)
+    prefer_rocksdb_state(stream.sparkSession)
 
     def write(df: DataFrame, batch_id: int) -> None:
         store.write_snapshot(df, "views", name, batch_id + 1)
