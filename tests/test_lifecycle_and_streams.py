@@ -52,8 +52,11 @@ def test_restart_reaches_the_uninterrupted_result(spark, base, tmp_path):
     files = tables.read_feed_files(spark, base).count()
     assert applied.count() == files
     # One start and one end call per file run, the stopped batch included.
-    log = runlog.fold(resumed.run_events())
+    calls = resumed.run_events()
+    log = runlog.fold(calls)
     assert log.filter(F.col("Status") == "Running").count() == 0
+    assert calls.groupBy("event_id").count().filter("count > 1").count() == 0
+    assert log.count() == files
 
 
 def test_stream_load_equals_ordered_replay(spark, base, tmp_path):

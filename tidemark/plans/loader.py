@@ -32,11 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.checks import CheckFailed, require_not_null, require_unique, require_unique_after_adding
-from tidemark.operators.numbering import hour_bucket, running_total
 from tidemark.plans.replay import RUN_ORDER, Replay
 from tidemark.sources.store import SnapshotStore
 from tidemark.spec import EntitySpec
 
+# File ids below 2**41 fit in a run-log call id beside the batch and call kind.
+_FILE_ID_LIMIT = 1 << 41
+
 COMMIT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("file_id", T.LongType())])
 
 
@@ -128,10 +130,15 @@ class EntityLoader:
 
     # ----- run log -----------------------------------------------------------
     def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None) -> DataFrame:
-        # Call ids follow run order inside the batch; the position is a running
-        # count bucketed by the hour of the run, so no single task sorts the batch.
-        runs = running_total(runs.withColumn("_one", F.lit(1)), "_one", RUN_ORDER, hour_bucket("run_at"), "_pos")
-        base = F.lit(seq).cast("long") * F.lit(1_000_000_000) + F.col("_pos") * 2
+        # Call ids order the log by delivery: batch, then its starts before its
+        # ends; within one batch and kind the run's file id makes the id unique.
+        # No window or shuffle is needed to number them.
+        file_id = F.col("file_id")
+        fits = file_id.between(F.lit(0), F.lit(_FILE_ID_LIMIT - 1))
+        kind_bit = 0 if kind == "start" else 1
+        base = F.when(
+            fits, F.lit((seq << 42) + (kind_bit << 41)).cast("long") + file_id
+        ).otherwise(F.raise_error(F.lit(f"{self.name}: file id out of range for run-log call ids")).cast("long"))
         if kind == "start":
             return runs.select(
                 base.alias("event_id"),
@@ -157,7 +164,7 @@ class EntityLoader:
             ),
         )
         return runs.select(
-            (base + 1).alias("event_id"),
+            base.alias("event_id"),
             F.col("file_id").alias("PipelineID"),
             F.lit("end").alias("event_type"),
             F.col("run_at").alias("event_time"),

@@ -463,7 +463,7 @@ class Replay:
 
     def release(self) -> None:
         """Drop the cached intermediate frames."""
-        for name in ("_groups", "versions", "run_status", "events"):
+        for name in ("_groups", "versions", "run_status", "events", "inserted_rows"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -473,7 +473,10 @@ class Replay:
 
     @cached_property
     def inserted_rows(self) -> DataFrame:
-        """Warehouse rows of keys the starting warehouse lacks, numbered after its largest key."""
+        """Warehouse rows of keys the starting warehouse lacks, numbered after its largest key.
+
+        Kept once computed: the write checks and the warehouse itself read them.
+        """
         s = self.spec
         k = s.key_column
         fresh = self._changed_keys.filter(F.col("_inserted_at").isNotNull())
@@ -488,7 +491,7 @@ class Replay:
             F.col("_write.run_at").alias("LastUpdatedDate"),
             F.col("_write.file_id").alias("PipelineID"),
             F.col(f"_write.{s.hash_column}").alias(s.hash_column),
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def written_values(self) -> DataFrame:
