@@ -295,8 +295,11 @@ class EntityLoader:
             updated=int(totals["upd"]),
             warehouse_written=bool(changes),
         )
+        # Cached frames of a finished batch would only slow the planning of
+        # every later query, which is matched against each cached plan.
         log.unpersist()
         runs.unpersist()
+        r.release()
         return result
 
 
