@@ -160,6 +160,11 @@ def test_valid_rows_in_the_starting_hold(spark, data_root, folder, mode):
             if c != "ClaimSK":
                 assert got_dw[key][c] == v, (c, got_dw[key], want)
     assert set(bytes(x["AlternateKey"]) for x in _rows(r.hold)) == set(want_hold)
+    layers = {x["layer"]: x["rows"] for x in _rows(r.layer_counts())}
+    assert set(layers) == {"src", "raw", "stg", "hold", "dw"}
+    assert layers["hold"] == len(want_hold) and layers["dw"] == len(want_dw)
+    if not any(e["status"] == "Succeeded" for e in want_log):
+        assert layers["src"] == layers["raw"] == layers["stg"] == 0
 
 
 def test_hold_retry_cost_adds_up_to_the_run_log(spark, data_root, folder):

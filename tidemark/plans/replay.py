@@ -632,23 +632,23 @@ class Replay:
         )
 
     def layer_counts(self) -> DataFrame:
-        """Rows per layer as the last successful run left them."""
-        spark = self.feed.sparkSession
+        """Rows per layer as the last successful run left them (zero counts when none succeeded)."""
         last = self.succeeded.orderBy(F.desc("run_at"), F.desc("file_id")).limit(1)
         stats = last.join(self.run_status.select("file_id", "landed", "extracted"), "file_id").join(
             self.run_counts.select("file_id", "retried"), "file_id"
         )
-        row = stats.first()
-        if row is None:
-            src = raw = 0
-        else:
-            src = int(row["landed"])
-            raw = int(row["extracted"]) + int(row["retried"])
-        counts = [("src", src), ("raw", raw), ("stg", raw)]
-        small = spark.createDataFrame(counts, "layer string, rows bigint")
+        # A global aggregate has one row even over no runs, so every layer is reported.
+        first = stats.agg(
+            F.coalesce(F.sum("landed"), F.lit(0)).cast("long").alias("src"),
+            F.coalesce(F.sum(F.col("extracted") + F.col("retried")), F.lit(0)).cast("long").alias("raw"),
+        )
+        layers = F.array(
+            *[F.struct(F.lit(name).alias("layer"), F.col(col).alias("rows")) for name, col in (("src", "src"), ("raw", "raw"), ("stg", "raw"))]
+        )
+        phases = first.select(F.explode(layers).alias("_l")).select("_l.layer", "_l.rows")
         hold_n = self.hold.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("hold").alias("layer"), "rows")
         dw_n = self.warehouse.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("dw").alias("layer"), "rows")
-        return small.unionByName(hold_n).unionByName(dw_n)
+        return phases.unionByName(hold_n).unionByName(dw_n)
 
     def replay_counts(self) -> DataFrame:
         """Per successful run, the effect of applying its file again right after it."""
