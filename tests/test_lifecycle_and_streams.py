@@ -56,6 +56,11 @@ def test_restart_reaches_the_uninterrupted_result(spark, base, tmp_path):
     log = runlog.fold(calls)
     assert log.filter(F.col("Status") == "Running").count() == 0
     assert calls.groupBy("event_id").count().filter("count > 1").count() == 0
+    order = calls.groupBy("PipelineID").agg(
+        F.min(F.when(F.col("event_type") == "start", F.col("event_id"))).alias("start"),
+        F.max(F.when(F.col("event_type") == "end", F.col("event_id"))).alias("end"),
+    )
+    assert order.filter(F.col("end").isNull() | (F.col("start") >= F.col("end"))).count() == 0
     assert log.count() == files
 
 
