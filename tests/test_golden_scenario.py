@@ -150,6 +150,30 @@ def test_malformed_or_missing_file_fails_landing(spark, tmp_path):
     assert feed.count() == 0
 
 
+def test_a_malformed_file_refuses_only_itself(spark, tmp_path):
+    good = _write(tmp_path, "good.csv", DAY_1)
+    bad = _write(tmp_path, "bad.csv", DAY_2[:1] + [DAY_2[1] + ",EXTRA"])
+    reversed_header = ",".join(reversed(HEADER.split(",")))
+    reversed_rows = [",".join(reversed(r.split(","))) for r in DAY_2]
+    shuffled = _write(tmp_path, "shuffled.csv", reversed_rows, header=reversed_header)
+    feed, runs = land_files(
+        spark,
+        [
+            LandedFile(1, good, dt.datetime(2025, 1, 1)),
+            LandedFile(2, bad, dt.datetime(2025, 1, 2)),
+            LandedFile(3, str(tmp_path / "absent.csv"), dt.datetime(2025, 1, 3)),
+            LandedFile(4, shuffled, dt.datetime(2025, 1, 4)),
+        ],
+        CLAIM,
+    )
+    assert {r["file_id"]: r["present"] for r in runs.collect()} == {1: True, 2: False, 3: False, 4: True}
+    counts = {r["file_id"]: r["count"] for r in feed.groupBy("file_id").count().collect()}
+    assert counts == {1: len(DAY_1), 4: len(DAY_2)}
+    # Columns match by each file's own header, whatever their order.
+    first = feed.filter(F.col("file_id") == 4).orderBy("ClaimID").first()
+    assert (first["ClaimID"], first["MemberID"], first["SourceSystem"]) == ("C001", "M1", "FILE")
+
+
 def test_over_wide_value_fails_the_run(spark, tmp_path):
     wide = _write(tmp_path, "wide.csv", ["C" + "1" * 20 + ",M1,P1,2024-01-15,2024-01-16,1.00,1.00,PAID,,FILE"])
     loader = EntityLoader(spark, SnapshotStore(spark, str(tmp_path / "store")), CLAIM)

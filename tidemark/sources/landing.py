@@ -45,40 +45,66 @@ class LandedFile:
     run_at: object
 
 
+def _touch_every_column(df: DataFrame, spec: EntitySpec) -> None:
+    """Read every field once, so a malformed record raises here rather than in a later write."""
+    df.agg(*[F.count(c) for c in spec.text_columns]).first()
+
+
 def land_files(spark: SparkSession, files: list[LandedFile], spec: EntitySpec) -> tuple[DataFrame, DataFrame]:
     """Land the files of one run batch.
 
     Returns ``(feed, runs)``: the landed records stamped with ``file_id`` and
     the landing time, and one run row per file with ``present`` false for a
-    file that could not be landed. Each file is read in full once here, so a
+    file that could not be landed. Each file's header is read on its own, so
+    columns match by that file's names. All readable files are then checked
+    for malformed records in one pass; only when that pass fails are they
+    checked one by one, to refuse exactly the malformed files. Either way a
     malformed record is found before anything is written.
     """
-    landed = []
-    runs = []
-    for f in files:
+    present: dict[int, bool] = {}
+    readable = []
+    for i, f in enumerate(files):
         try:
             df = read_csv_text(spark, f.path, spec)
-            stamped = df.select(
-                F.lit(f.file_id).cast("long").alias("file_id"),
-                *spec.text_columns,
-                F.lit(f.run_at).cast("timestamp_ntz").alias(spec.load_date_column),
-            )
-            # Touch every column so malformed records fail here.
-            stamped.agg(*[F.count(c) for c in spec.text_columns]).first()
-            landed.append(stamped)
-            runs.append((f.file_id, f.run_at, True))
         except Exception as exc:
             if not _is_landing_error(exc):
                 raise
-            runs.append((f.file_id, f.run_at, False))
-    schema = feed_schema(spec)
-    feed = spark.createDataFrame([], schema)
-    for df in landed:
-        feed = feed.unionByName(df)
+            present[i] = False
+            continue
+        stamped = df.select(
+            F.lit(f.file_id).cast("long").alias("file_id"),
+            *spec.text_columns,
+            F.lit(f.run_at).cast("timestamp_ntz").alias(spec.load_date_column),
+        )
+        readable.append((i, stamped))
+    if readable:
+        try:
+            _touch_every_column(_union([df for _, df in readable], spark, spec), spec)
+            present.update({i: True for i, _ in readable})
+        except Exception as exc:
+            if not _is_landing_error(exc):
+                raise
+            for i, df in readable:
+                try:
+                    _touch_every_column(df, spec)
+                    present[i] = True
+                except Exception as one:
+                    if not _is_landing_error(one):
+                        raise
+                    present[i] = False
+    feed = _union([df for i, df in readable if present[i]], spark, spec)
+    runs = [(f.file_id, f.run_at, present[i]) for i, f in enumerate(files)]
     run_df = spark.createDataFrame(runs, "file_id bigint, run_at timestamp_ntz, present boolean")
     return feed, run_df
 
 
+def _union(frames: list[DataFrame], spark: SparkSession, spec: EntitySpec) -> DataFrame:
+    feed = spark.createDataFrame([], feed_schema(spec))
+    for df in frames:
+        feed = feed.unionByName(df)
+    return feed
+
+
 def _is_landing_error(exc: Exception) -> bool:
     if isinstance(exc, CheckFailed):
         return True
