@@ -228,7 +228,7 @@ def claims_hold_supersede(spark: SparkSession, base: str) -> DataFrame:
     keys = r.versions.join(_extractable(r), "file_id").select("file_id", K)
     hold = r.hold0.select(K, SPEC.natural_key, "HoldReason")
     superseded = keys.join(hold, K)
-    hold_n = r.hold0.count()
+    hold_n = r.hold0_rows
     per_file = superseded.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
     return superseded.join(per_file, "file_id").select(
         "file_id", K, SPEC.natural_key, "HoldReason", (F.lit(hold_n) - F.col("_n")).cast("long").alias("retried")

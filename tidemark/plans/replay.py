@@ -202,6 +202,11 @@ class Replay:
             F.count(F.lit(1)).alias("rows"), F.count_if(~is_error(self.spec.required)).alias("valid")
         ).first()
 
+    @property
+    def hold0_rows(self) -> int:
+        """Rows of the starting hold."""
+        return int(self._hold0_summary["rows"])
+
     @cached_property
     def _valid_holds(self) -> DataFrame:
         return self.hold0.filter(~is_error(self.spec.required))
@@ -592,7 +597,7 @@ class Replay:
             F.count_if(F.col("outcome") == "updated").alias("updated"),
             F.count_if(F.col("outcome") == "unchanged").alias("unchanged"),
         )
-        hold0_n = int(self._hold0_summary["rows"])
+        hold0_n = self.hold0_rows
         r = self.succeeded.join(per_run, "file_id", "left").fillna(0)
         r = r.withColumn("_delta", F.col("_invalid_own") - F.col("_superseded") - F.col("_valid_retried"))
         r = running_total(r, "_delta", RUN_ORDER, hour_bucket("run_at"), "_cum")
