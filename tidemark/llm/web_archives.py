@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import sent_if_small
 from tidemark.llm.texts import read_table
 from tidemark.session import scratch_dir
 
@@ -69,7 +70,7 @@ def archive_records(pages: DataFrame, key: str, url: str, payload: str, least_by
         .where("first < last")
         .drop("last")
     )
-    joined = stored.join(shared, ["digest", "bytes"], "left")
+    joined = stored.join(sent_if_small(shared, "shared-payloads"), ["digest", "bytes"], "left")
     revisit = F.col("first") < F.col("key")
     block = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
