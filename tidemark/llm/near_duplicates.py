@@ -166,7 +166,8 @@ def _confirmed(members: DataFrame, documents: DataFrame, key: str, text: str, si
         .groupBy("id", "set")
         .agg(F.collect_list(F.struct("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))).alias("places"))
     )
-    texts = documents.select(documents[key].alias("id"), documents[text].alias("text")).join(places, "id")
+    # The places grow with the corpus: they are never sent to all executors, however few.
+    texts = documents.select(documents[key].alias("id"), documents[text].alias("text")).join(places.hint("merge"), "id")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
