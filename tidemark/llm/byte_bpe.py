@@ -19,6 +19,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tidemark.llm.texts import map_texts, read_table
 
 # Limits on what a task remembers before it starts afresh.
 REMEMBERED_PIECES = 200_000
-REMEMBERED_STEPS = 200_000
+REMEMBERED_STEPS = 500_000
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -181,6 +182,12 @@ class TextEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def text_encoder(ranks: str) -> TextEncoder:
+    """The encoder for a rank file's content; a Python worker keeps it, and what it has learnt, for its next tasks."""
+    return TextEncoder(read_ranks(ranks))
+
+
 def decode_stream(ids: Iterable[int], entries: dict[int, bytes], at_once: int = 1024) -> Iterator[str]:
     """Text as the tokens arrive, so many at once; each character comes once its last byte has.
 
@@ -206,7 +213,7 @@ def encode_texts(documents: DataFrame, ranks: str, key: str = "doc_id", text: st
     content = _sent(documents, ranks)
 
     def build():
-        encoder = TextEncoder(read_ranks(content.value))
+        encoder = text_encoder(content.value)
         return lambda texts: [pa.array([encoder.encode(t) for t in texts], pa.list_(pa.int32()))]
 
     return map_texts(documents, key, text, build, [StructField("ids", ArrayType(IntegerType()))])
