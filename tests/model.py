@@ -29,13 +29,13 @@ WIDTHS = {c: 20 for c in BUSINESS} | {"SourceSystem": 50}
 SYSTEM = "CSV-IMPORT"
 
 _DATE_PATTERNS = [
-    (re.compile(r"^(\d{4})-(\d{2})-(\d{2})$"), (1, 2, 3)),
-    (re.compile(r"^(\d{4})(\d{2})(\d{2})$"), (1, 2, 3)),
-    (re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})$"), (3, 1, 2)),
-    (re.compile(r"^(\d{4})/(\d{2})/(\d{2})$"), (1, 2, 3)),
+    (re.compile(r"^(\d{4})-(\d{2})-(\d{2})\Z"), (1, 2, 3)),
+    (re.compile(r"^(\d{4})(\d{2})(\d{2})\Z"), (1, 2, 3)),
+    (re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{4})\Z"), (3, 1, 2)),
+    (re.compile(r"^(\d{4})/(\d{2})/(\d{2})\Z"), (1, 2, 3)),
 ]
-_DATETIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$")
-_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+_DATETIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\Z")
+_NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)\Z")
 
 
 def parse_date(s):

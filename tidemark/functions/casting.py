@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.spec import DEFAULT_DATE_FORMATS
 
 # Shape of a plain decimal number after trimming: sign, digits, optional point.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# ``\\z`` is the very end: ``$`` would let a final line break through.
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,11 +31,11 @@ def _col(c: str | Column) -> Column:
 
 # Shape of each date layout, so a layout is only parsed when the text can match it.
 _LAYOUT_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "yyyyMMdd": r"^[0-9]{8}$",
-    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
-    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
-    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "yyyyMMdd": r"^[0-9]{8}\z",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
+    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z",
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z",
 }
 
 # For the known layouts, text of the right shape is rewritten to ISO

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.casting import safe_date, safe_decimal
 from tidemark.functions.hashing import alternate_key, fingerprint
+from tidemark.functions.times import wall_time
 from tidemark.functions.validation import hold_reason, is_error
 from tidemark.spec import AMOUNT, DATE, EntitySpec
 
@@ -102,7 +103,7 @@ def extract(
     any typing, so it reaches the Parquet scan as a pushed filter.
     """
     if since is not None:
-        src = src.filter(F.col(spec.load_date_column) >= F.lit(since))
+        src = src.filter(F.col(spec.load_date_column) >= wall_time(since))
     typed = typed_records(src, spec, source_system=source_system, keep=by)
     return collapse_versions(typed, spec, by=by)
 

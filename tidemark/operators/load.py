@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed
 from tidemark.operators.numbering import dense_number, key_prefix_bucket
 from tidemark.spec import EntitySpec
@@ -50,7 +51,7 @@ def new_rows(classified: DataFrame, spec: EntitySpec, run_id, run_ts, start_afte
     numbered = dense_number(
         fresh, [spec.key_column], key_prefix_bucket(spec.key_column), spec.surrogate_key, start_after
     )
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_time(run_ts)
     return numbered.select(
         spec.surrogate_key,
         *spec.core_columns,
@@ -80,7 +81,7 @@ def apply_changes(dw: DataFrame, classified: DataFrame, spec: EntitySpec, run_id
         elif c == "PipelineID":
             cols.append(F.when(hit, F.lit(run_id).cast("long")).otherwise(F.col(c)).alias(c))
         elif c == "LastUpdatedDate":
-            cols.append(F.when(hit, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(hit, wall_time(run_ts)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return j.select(cols)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import wall_time
 from tidemark.operators.extract import with_validation
 from tidemark.spec import EntitySpec
 
@@ -27,7 +28,7 @@ def superseded_holds(raw: DataFrame, hold: DataFrame, spec: EntitySpec) -> DataF
 def retried_holds(raw: DataFrame, hold: DataFrame, spec: EntitySpec, run_ts) -> DataFrame:
     """Held rows that rejoin the run, shaped like raw rows."""
     rejoin = hold.join(raw.select(spec.key_column), spec.key_column, "left_anti")
-    return rejoin.select(*spec.core_columns, F.lit(run_ts).cast("timestamp_ntz").alias(spec.load_date_column))
+    return rejoin.select(*spec.core_columns, wall_time(run_ts).alias(spec.load_date_column))
 
 
 def stage(raw: DataFrame, hold: DataFrame, spec: EntitySpec, run_id, run_ts) -> DataFrame:
@@ -54,6 +55,6 @@ def quarantine(stg: DataFrame, spec: EntitySpec, run_ts) -> DataFrame:
     """The new hold: the staged rows that failed validation."""
     return stg.filter(F.col("IsError")).select(
         *spec.core_columns,
-        F.lit(run_ts).cast("timestamp_ntz").alias("InsertDate"),
+        wall_time(run_ts).alias("InsertDate"),
         "HoldReason",
     )

@@ -44,6 +44,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import canonical_key
+from tidemark.functions.times import wall_time
 from tidemark.functions.validation import hold_reason, is_error
 from tidemark.operators.checks import count_width_violations
 from tidemark.operators.extract import typed_records, with_validation
@@ -89,14 +90,14 @@ class Replay:
     def _feed(self) -> DataFrame:
         f = self.feed
         if self.since is not None:
-            f = f.filter(F.col(self.spec.load_date_column) >= F.lit(self.since))
+            f = f.filter(F.col(self.spec.load_date_column) >= wall_time(self.since))
         return f
 
     @cached_property
     def _runs(self) -> DataFrame:
         r = self.runs
         if self.since is not None:
-            r = r.filter(F.col("run_at") >= F.lit(self.since))
+            r = r.filter(F.col("run_at") >= wall_time(self.since))
         return r
 
     # ----- step 1: per-file checks ----------------------------------------
@@ -327,7 +328,7 @@ class Replay:
                 .select(s.natural_key)
             ).distinct()
             checked = self._checked_runs(self._load_failures(foreign), False)
-            at = F.lit(first_at).cast("timestamp_ntz")
+            at = wall_time(first_at)
             before = (F.col("run_at") < at) | ((F.col("run_at") == at) & (F.col("file_id") < F.lit(first_id).cast("long")))
             return checked.withColumn(
                 "failed_phase",
@@ -384,9 +385,9 @@ class Replay:
                 with_validation(self._valid_holds.join(arriving, k, "left_anti"), s)
                 .select(
                     *s.core_columns,
-                    F.lit(first_at).cast("timestamp_ntz").alias(s.load_date_column),
+                    wall_time(first_at).alias(s.load_date_column),
                     F.lit(first_id).cast("long").alias("file_id"),
-                    F.lit(first_at).cast("timestamp_ntz").alias("run_at"),
+                    wall_time(first_at).alias("run_at"),
                     h,
                     "HoldReason",
                     F.lit(True).alias("_valid"),
@@ -551,7 +552,7 @@ class Replay:
         rows = from_events.unionByName(untouched.select(*s.core_columns))
         return rows.select(
             *s.core_columns,
-            F.lit(last_at).cast("timestamp_ntz").alias("InsertDate"),
+            wall_time(last_at).alias("InsertDate"),
             hold_reason(s.required).alias("HoldReason"),
         )
 

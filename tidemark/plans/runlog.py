@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.times import wall_time
 from tidemark.sources import tables
 
 # Reference time for how long a never-ended run has been open.
@@ -117,7 +118,7 @@ def stuck(events: DataFrame, as_of=STUCK_AS_OF) -> DataFrame:
         F.min_by(F.when(is_start, start), F.when(is_start, F.col("event_id"))).alias("_start"),
         F.count_if(F.col("event_type") == "end").alias("_ends"),
     )
-    open_seconds = F.timestamp_diff("SECOND", F.col("_start.event_time"), F.lit(as_of).cast("timestamp_ntz"))
+    open_seconds = F.timestamp_diff("SECOND", F.col("_start.event_time"), wall_time(as_of))
     return per_run.filter(F.col("_start").isNotNull() & (F.col("_ends") == 0)).select(
         "PipelineID",
         F.col("_start.PipelineName").alias("PipelineName"),

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed
 from tidemark.sources.tables import feed_schema
 from tidemark.spec import EntitySpec
@@ -74,7 +75,7 @@ def land_files(spark: SparkSession, files: list[LandedFile], spec: EntitySpec) -
         stamped = df.select(
             F.lit(f.file_id).cast("long").alias("file_id"),
             *spec.text_columns,
-            F.lit(f.run_at).cast("timestamp_ntz").alias(spec.load_date_column),
+            wall_time(f.run_at).alias(spec.load_date_column),
         )
         readable.append((i, stamped))
     if readable:
