@@ -17,9 +17,10 @@ together. For each batch the loader:
 
 State is whatever the newest committed batch left. A batch that stopped
 half-way (say between the hold and warehouse writes) has no commit marker,
-so the next :meth:`apply` recomputes it from the state before it and writes
-the missing snapshots. Snapshots already complete are kept, as they hold the
-same rows. No file is applied twice, and none is skipped.
+so the next :meth:`apply` recomputes it from the state before it, with all
+files that have landed since. Snapshots carry the name of their attempt, and
+only those of committed attempts are read. No file is applied twice, and none
+is skipped.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed, require_not_null, require_unique, require_unique_after_adding
 from tidemark.plans.replay import RUN_ORDER, Replay
 from tidemark.sources.store import SnapshotStore
@@ -70,48 +72,47 @@ class EntityLoader:
     def _commit_dir(self) -> str:
         return f"{self.store.layer_dir(self.name, '_commits')}"
 
+    def committed_attempts(self) -> set[tuple[int, str]]:
+        """(batch, attempt) of every commit marker; a batch's snapshots carry the same names."""
+        return set(self.store.attempts(self.name, "_commits"))
+
     def committed_seqs(self) -> list[int]:
-        return self.store.complete_runs(self.name, "_commits")
+        return sorted(seq for seq, _ in self.committed_attempts())
+
+    def _committed_paths(self, layer: str) -> list[str]:
+        """Snapshot folders of a layer that committed batches wrote, oldest first."""
+        done = self.committed_attempts()
+        return [path for attempt, path in sorted(self.store.attempts(self.name, layer).items()) if attempt in done]
 
     def committed_files(self) -> DataFrame:
-        seqs = self.committed_seqs()
-        if not seqs:
+        paths = self._committed_paths("_commits")
+        if not paths:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        paths = [self.store.snapshot_path(self.name, "_commits", s) for s in seqs]
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(*paths)
 
-    def _state_seq(self, layer: str) -> int | None:
-        """Newest committed batch that wrote ``layer``."""
-        done = set(self.committed_seqs())
-        runs = [s for s in self.store.complete_runs(self.name, layer) if s in done]
-        return runs[-1] if runs else None
+    def _state(self, layer: str, schema: T.StructType) -> DataFrame:
+        """The layer as the newest committed batch that wrote it left it."""
+        paths = self._committed_paths(layer)
+        if not paths:
+            raise RuntimeError(f"{self.name}: no {layer} yet; seed the loader first")
+        return self.spark.read.schema(schema).parquet(paths[-1])
 
     def warehouse(self) -> DataFrame:
-        seq = self._state_seq("dw")
-        if seq is None:
-            raise RuntimeError(f"{self.name}: no warehouse yet; seed the loader first")
-        return self.store.read_snapshot(self.name, "dw", seq, self.spec.dw_schema())
+        return self._state("dw", self.spec.dw_schema())
 
     def hold(self) -> DataFrame:
-        seq = self._state_seq("hold")
-        if seq is None:
-            raise RuntimeError(f"{self.name}: no hold yet; seed the loader first")
-        return self.store.read_snapshot(self.name, "hold", seq, self.spec.hold_schema())
+        return self._state("hold", self.spec.hold_schema())
 
     def staged_history(self) -> DataFrame | None:
-        done = set(self.committed_seqs())
-        seqs = [s for s in self.store.complete_runs(self.name, "stg") if s in done]
-        if not seqs:
-            return None
-        return self.spark.read.parquet(*[self.store.snapshot_path(self.name, "stg", s) for s in seqs])
+        paths = self._committed_paths("stg")
+        return self.spark.read.parquet(*paths) if paths else None
 
     def run_counts(self) -> DataFrame:
         """Per applied file: status, failing phase and phase row counts."""
-        done = set(self.committed_seqs())
-        seqs = [s for s in self.store.complete_runs(self.name, "runs") if s in done]
-        if not seqs:
+        paths = self._committed_paths("runs")
+        if not paths:
             return self.spark.createDataFrame([], "file_id bigint, status string")
-        return self.spark.read.parquet(*[self.store.snapshot_path(self.name, "runs", s) for s in seqs])
+        return self.spark.read.parquet(*paths)
 
     # ----- seeding ---------------------------------------------------------
     def seed(self, warehouse: DataFrame, hold: DataFrame) -> None:
@@ -120,13 +121,14 @@ class EntityLoader:
             return
         s = self.spec
         require_unique(warehouse, s.dw_unique_keys, "seed")
-        self.store.write_snapshot(warehouse.select(*s.dw_columns), self.name, "dw", 0, s.max_records_per_file)
-        self.store.write_snapshot(hold.select(*s.hold_columns), self.name, "hold", 0, s.max_records_per_file)
-        self._commit(0, self.spark.createDataFrame([], "file_id bigint"))
+        attempt = uuid.uuid4().hex[:8]
+        self.store.write_snapshot(warehouse.select(*s.dw_columns), self.name, "dw", 0, s.max_records_per_file, attempt)
+        self.store.write_snapshot(hold.select(*s.hold_columns), self.name, "hold", 0, s.max_records_per_file, attempt)
+        self._commit(0, self.spark.createDataFrame([], "file_id bigint"), attempt)
 
-    def _commit(self, seq: int, files: DataFrame) -> None:
+    def _commit(self, seq: int, files: DataFrame, attempt: str) -> None:
         marker = files.select(F.lit(seq).cast("long").alias("seq"), F.col("file_id").cast("long")).coalesce(1)
-        self.store.write_snapshot(marker, self.name, "_commits", seq)
+        self.store.write_snapshot(marker, self.name, "_commits", seq, attempt=attempt)
 
     # ----- run log -----------------------------------------------------------
     def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None) -> DataFrame:
@@ -184,12 +186,10 @@ class EntityLoader:
             if n.startswith("batch=") and self.store._exists(f"{base}/{n}/_SUCCESS")
         ]
 
-    def _append_calls(self, calls: DataFrame, seq: int, kind: str) -> None:
-        prefix = f"batch={seq:012d}-{kind}."
-        if any(d.rsplit("/", 1)[1].startswith(prefix) for d in self._call_dirs()):
-            return
-        path = f"{self.store.runlog_dir}/{prefix}{uuid.uuid4().hex[:8]}"
-        calls.coalesce(1).write.mode("errorifexists").parquet(path)
+    def _append_calls(self, calls: DataFrame, seq: int, kind: str, attempt: str) -> None:
+        # A retried batch logs its starts again: for the same file they are copies of one call.
+        path = f"{self.store.runlog_dir}/batch={seq:012d}-{kind}.{attempt}"
+        calls.write.mode("errorifexists").parquet(path)
 
     def run_events(self) -> DataFrame:
         """The loader's own run log (start and end calls of every file run)."""
@@ -198,7 +198,7 @@ class EntityLoader:
         dirs = self._call_dirs()
         if not dirs:
             return self.spark.createDataFrame([], RUN_EVENT_SCHEMA)
-        return self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(*dirs)
+        return self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(*dirs).dropDuplicates(["event_id"])
 
     # ----- applying files ---------------------------------------------------
     def apply(
@@ -209,8 +209,20 @@ class EntityLoader:
         batch_by: str = "month",
         group: str | None = None,
         stop_after_hold_of_batch: int | None = None,
+        delivery: str | None = None,
     ) -> list[BatchResult]:
-        """Apply every run in ``runs`` not yet committed, in order, batch by batch."""
+        """Apply every run in ``runs`` not yet committed, in order, batch by batch.
+
+        A stream names each ``delivery``, which holds whole files only. One that
+        is committed is a repetition and is skipped; a new one with rows of a
+        committed file is refused, as the file would be loaded in part.
+        """
+        if delivery is not None:
+            if any(attempt.endswith(f"-{delivery}") for _, attempt in self.committed_attempts()):
+                return []
+            split = [r[0] for r in runs.join(self.committed_files(), "file_id", "left_semi").select("file_id").limit(5).collect()]
+            if split:
+                raise CheckFailed("land", f"{self.name}: more rows arrived for files already loaded: {split}")
         pending = runs.join(self.committed_files().select("file_id"), "file_id", "left_anti")
         window = F.date_trunc(batch_by, F.col("run_at").cast("timestamp")) if batch_by != "all" else F.lit(0)
         # The batch boundaries are a handful of calendar windows, not files;
@@ -225,26 +237,28 @@ class EntityLoader:
         for i, row in enumerate(windows, start=1):
             batch = pending.filter(window == F.lit(row["w"])) if batch_by != "all" else pending
             results.append(
-                self._apply_batch(feed, batch, group, stop=(stop_after_hold_of_batch == i), span=(row["first"], row["last"]))
+                self._apply_batch(feed, batch, group, stop=(stop_after_hold_of_batch == i), delivery=delivery,
+                    span=None if batch_by == "all" else (row["first"], row["last"]))
             )
         return results
 
-    def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool, span=None) -> BatchResult:
+    def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool, span=None, delivery: str | None = None) -> BatchResult:
         s = self.spec
+        attempt = uuid.uuid4().hex[:8] + (f"-{delivery}" if delivery else "")
         seqs = self.committed_seqs()
         seq = (max(seqs) if seqs else 0) + 1
         runs = runs.select("file_id", "run_at", "present").persist()
         batch_feed = feed
-        if span is not None and span[0] is not None:
+        if span is not None:
             # Landing stamps every row with its run's time, so the batch's rows
             # lie in its run-time range: the range reaches the Parquet scan as a
             # pushed filter and the rest of the feed is never read.
             load_date = F.col(s.load_date_column)
-            batch_feed = batch_feed.filter(load_date.between(F.lit(span[0]), F.lit(span[1])))
+            batch_feed = batch_feed.filter(load_date.between(wall_time(span[0]), wall_time(span[1])))
         batch_feed = batch_feed.join(runs.select("file_id"), "file_id", "left_semi")
         dw0 = self.warehouse()
         r = Replay(feed=batch_feed, runs=runs, dw0=dw0, hold0=self.hold(), spec=s, state_checked=True)
-        self._append_calls(self._calls(runs, seq, "start", group), seq, "start")
+        self._append_calls(self._calls(runs, seq, "start", group), seq, "start", attempt)
 
         log = r.run_log.persist()
         totals = log.agg(
@@ -277,15 +291,15 @@ class EntityLoader:
             "outcome",
             F.col("_retried").alias("retried"),
         )
-        self.store.write_snapshot(history, self.name, "stg", seq, s.max_records_per_file)
-        self.store.write_snapshot(r.hold.select(*s.hold_columns), self.name, "hold", seq, s.max_records_per_file)
+        self.store.write_snapshot(history, self.name, "stg", seq, s.max_records_per_file, attempt)
+        self.store.write_snapshot(r.hold.select(*s.hold_columns), self.name, "hold", seq, s.max_records_per_file, attempt)
         if stop:
             raise StopRequested(f"stopped after the hold write of batch {seq}")
         if changes:
-            self.store.write_snapshot(new_dw.select(*s.dw_columns), self.name, "dw", seq, s.max_records_per_file)
-        self._append_calls(self._calls(log, seq, "end", group), seq, "end")
-        self.store.write_snapshot(log, self.name, "runs", seq)
-        self._commit(seq, runs.select("file_id"))
+            self.store.write_snapshot(new_dw.select(*s.dw_columns), self.name, "dw", seq, s.max_records_per_file, attempt)
+        self._append_calls(self._calls(log, seq, "end", group), seq, "end", attempt)
+        self.store.write_snapshot(log, self.name, "runs", seq, attempt=attempt)
+        self._commit(seq, runs.select("file_id"), attempt)
         result = BatchResult(
             seq=seq,
             files=int(totals["files"]),

@@ -59,14 +59,21 @@ class SnapshotStore:
     def layer_dir(self, entity: str, layer: str) -> str:
         return f"{self.root}/{entity}/{layer}"
 
-    def _complete(self, entity: str, layer: str) -> dict[int, str]:
-        """Run id to the folder of its first complete attempt."""
+    def attempts(self, entity: str, layer: str) -> dict[tuple[int, str], str]:
+        """(run id, attempt) to folder, of every complete snapshot."""
         base = self.layer_dir(entity, layer)
-        found: dict[int, str] = {}
+        found: dict[tuple[int, str], str] = {}
         for name in sorted(self._children(base)):
             if name.startswith("run=") and self._exists(f"{base}/{name}/_SUCCESS"):
-                run = int(name[4:].split(".")[0])
-                found.setdefault(run, f"{base}/{name}")
+                run, _, attempt = name[4:].partition(".")
+                found[int(run), attempt] = f"{base}/{name}"
+        return found
+
+    def _complete(self, entity: str, layer: str) -> dict[int, str]:
+        """Run id to the folder of its first complete attempt."""
+        found: dict[int, str] = {}
+        for (run, _), path in self.attempts(entity, layer).items():
+            found.setdefault(run, path)
         return found
 
     def snapshot_path(self, entity: str, layer: str, run_id: int) -> str:
@@ -87,17 +94,21 @@ class SnapshotStore:
     def has_snapshot(self, entity: str, layer: str, run_id: int) -> bool:
         return int(run_id) in self._complete(entity, layer)
 
-    def write_snapshot(self, df: DataFrame, entity: str, layer: str, run_id: int, max_records: int | None = None) -> str:
+    def write_snapshot(
+        self, df: DataFrame, entity: str, layer: str, run_id: int, max_records: int | None = None, attempt: str | None = None
+    ) -> str:
         """Write ``df`` as the complete snapshot of ``layer`` for ``run_id``.
 
-        ``max_records`` bounds the rows of every written file. An existing
-        complete snapshot of the same run is left as it is (a rerun of the
-        same run writes the same rows), so replays after a crash are safe.
+        ``max_records`` bounds the rows of every written file. Without an
+        ``attempt``, an existing complete snapshot of the same run is left as
+        it is. Writers whose rerun may hold other rows name their attempt, and
+        read the one that they committed.
         """
-        found = self._complete(entity, layer)
-        if int(run_id) in found:
-            return found[int(run_id)]
-        path = f"{self.layer_dir(entity, layer)}/run={int(run_id):012d}.{uuid.uuid4().hex[:8]}"
+        if attempt is None:
+            found = self._complete(entity, layer)
+            if int(run_id) in found:
+                return found[int(run_id)]
+        path = f"{self.layer_dir(entity, layer)}/run={int(run_id):012d}.{attempt or uuid.uuid4().hex[:8]}"
         w = df.write.mode("errorifexists")
         if max_records:
             w = w.option("maxRecordsPerFile", int(max_records))

@@ -12,6 +12,8 @@ before the warehouse.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,10 +37,12 @@ def start_claim_stream(
 ) -> StreamingQuery:
     """Start loading a stream of landed claim records with ``loader``."""
     spec: EntitySpec = loader.spec
+    # Batch numbers start anew with each checkpoint folder.
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         runs = runs_from_feed(batch, spec)
-        loader.apply(batch, runs, batch_by="all")
+        loader.apply(batch, runs, batch_by="all", delivery=f"{stream}-{batch_id}")
 
     w = records.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if processing_time:

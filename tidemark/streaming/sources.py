@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 def read_table_stream(
     spark: SparkSession, base: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``base`` (new files become new rows)."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream table ``name`` under ``base``, one file or a folder of part files (new files become new rows)."""
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return r.parquet(base)
+    return r.parquet(f"{base}/{name}.parquet")
 
 
 def read_landing_stream(
