@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from tidemark.llm.texts import map_texts, read_table
 
 # Limits on what a task remembers before it starts afresh.
 REMEMBERED_PIECES = 200_000
-REMEMBERED_STEPS = 500_000
+REMEMBERED_STEPS = 400_000
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -168,23 +169,28 @@ class TextEncoder:
         self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        known = self.known
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                if len(known) >= REMEMBERED_PIECES:
-                    known.clear()
-                ids = self.transducer.encode(piece.encode())
-                if len(piece) <= 64:
-                    known[piece] = ids
-            out += ids
-        return out
+        pieces = self.split(text)
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            for i, piece in enumerate(pieces):
+                if ids[i] is None:
+                    ids[i] = self.known.get(piece) or self._learn(piece)
+        return list(chain.from_iterable(ids))
+
+    def _learn(self, piece: str) -> list[int]:
+        if len(self.known) >= REMEMBERED_PIECES:
+            self.known.clear()
+        ids = self.transducer.encode(piece.encode())
+        if len(piece) <= 64:
+            self.known[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
 def text_encoder(ranks: str) -> TextEncoder:
     """The encoder for a rank file's content; a Python worker keeps it, and what it has learnt, for its next tasks."""
+    # The transducer is made of millions of tuples without cycles, which Python would search for cycles again and again.
+    gc.set_threshold(100_000, 50, 1000)
     return TextEncoder(read_ranks(ranks))
 
 
