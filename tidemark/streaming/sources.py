@@ -13,7 +13,12 @@ def read_table_stream(
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return r.parquet(f"{base}/{name}.parquet")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return r.parquet(f"{base}/{name}.parquet")
+    # Spark streams folders only: a table of one file is the file of that name in its folder.
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def read_landing_stream(
