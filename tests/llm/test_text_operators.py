@@ -50,7 +50,8 @@ def test_token_counts_are_those_of_the_library(spark, vocabularies):
 
 
 def test_encoding_is_that_of_the_library_and_decodes_back(spark, vocabularies):
-    texts = odd_texts()
+    # The last ones are pieces of several blocks.
+    texts = [*odd_texts(), *odd_texts("theingrvl", 10, 20000), *odd_texts("-=_", 10, 20000)]
     path = os.path.join(vocabularies, "byte_bpe_multi_50k.tiktoken")
     with open(path) as f:
         library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.read_ranks(f.read()), special_tokens={})

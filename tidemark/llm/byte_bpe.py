@@ -4,9 +4,11 @@ A byte string has exactly one BPE encoding, and a row of tokens is an encoding
 if each two neighbours are one. So the merges compile into a machine that reads
 a piece byte by byte and guesses where tokens end: it holds the last token, and
 how far the next has come in the vocabulary's trie. The machine is made
-deterministic as texts need it: a state is the set of guesses still possible,
-each with the tokens not yet emitted. Tokens that all guesses share are
-emitted, at the latest when the longest entry of the vocabulary has been read.
+deterministic as texts need it: a state is the set of guesses still possible.
+One of them always is that a token ends here, so each state names the token that
+ends the bytes read so far, and the tokens before it follow by going back. At
+the end of a piece, or of each block of a long one, the tokens that all guesses
+share are emitted.
 
 A null or empty text has no tokens, and no tokens decode to the empty text.
 Rows are coded one by one, so repeated rows and keys repeat in the result; a
@@ -19,7 +21,7 @@ import base64
 import codecs
 import gc
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -33,7 +35,9 @@ from tidemark.llm.texts import map_texts, read_table
 
 # Limits on what a task remembers before it starts afresh.
 REMEMBERED_PIECES = 200_000
-REMEMBERED_STEPS = 400_000
+REMEMBERED_STATES = 400_000
+# Bytes of a piece read before its certain tokens are emitted.
+BLOCK = 4096
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -41,6 +45,20 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(entry): int(rank) for entry, rank in map(str.split, filter(None, content.splitlines()))}
 
 
+class State(dict):
+    """The guesses that are possible after some bytes, and the next state by byte, found when it is first asked for."""
+
+    __slots__ = ("guesses", "token", "length", "find")
+
+    def __init__(self, guesses: tuple[tuple[int, int], ...], length: int, find: Callable[[State, int], State]):
+        self.guesses, self.length, self.find = guesses, length, find
+        self.token = guesses[-1][0]
+
+    def __missing__(self, byte: int) -> State:
+        self[byte] = found = self.find(self, byte)
+        return found
+
+
 class BpeTransducer:
     """Encodes pieces of bytes by a table of ranks."""
 
@@ -49,14 +67,15 @@ class BpeTransducer:
         self.entries = {rank: entry for entry, rank in ranks.items()}
         # The trie: each node's children by byte, and the entry that ends there.
         self.children: list[dict[int, int]] = [{}]
-        self.token = [-1]
+        self.token, self.depth = [-1], [0]
         for entry, rank in ranks.items():
             node = 0
-            for byte in entry:
+            for depth, byte in enumerate(entry, 1):
                 if byte not in self.children[node]:
                     self.children[node][byte] = len(self.token)
                     self.children.append({})
                     self.token.append(-1)
+                    self.depth.append(depth)
                 node = self.children[node][byte]
             self.token[node] = rank
         self.never = len(ranks) + 1
@@ -64,9 +83,9 @@ class BpeTransducer:
         self._restart()
 
     def _restart(self) -> None:
-        start = ((-1, 0, ()),)
-        self.states, self.number = [start], {start: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # A guess is the last token, -1 at the start of a piece, and the next one's node in the trie.
+        self.start = State(((-1, 0),), 0, self._next)
+        self.states: dict[tuple[tuple[int, int], ...], State] = {}
         self.pairs: dict[int, bool] = {}
 
     def merge(self, entry: bytes, down_to: int) -> list[bytes]:
@@ -109,11 +128,11 @@ class BpeTransducer:
             else:
                 b, until_b = next(starts)
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after one more byte, and the tokens that are certain by then."""
+    def _next(self, state: State, byte: int) -> State:
+        """The state after one more byte."""
         guesses, ended = [], None
         children, tokens, pairs = self.children, self.token, self.pairs
-        for last, node, pending in self.states[state]:
+        for last, node in state.guesses:
             node = children[node].get(byte)
             if node is None:
                 continue
@@ -125,71 +144,78 @@ class BpeTransducer:
                     if fits is None:
                         fits = pairs[pair] = self.neighbours(last, token)
                     if fits:
-                        ended = (token, 0, (*pending, token))
+                        ended = token
             if children[node]:
-                guesses.append((last, node, pending))
-        guesses.append(ended)
-        # All guesses that are left share their first tokens: these are certain.
-        certain = 0
-        for first in ended[2]:
-            if all(len(pending) > certain and pending[certain] == first for _, _, pending in guesses):
-                certain += 1
-            else:
-                break
-        if certain:
-            guesses = [(last, node, pending[certain:]) for last, node, pending in guesses]
-        key = tuple(guesses)
-        number = self.number.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-        step = self.steps[state << 8 | byte] = number, ended[2][:certain]
-        return step
+                guesses.append((last, node))
+        key = (*guesses, (ended, 0))
+        found = self.states.get(key)
+        if found is None:
+            found = self.states[key] = State(key, len(self.entries[ended]), self._next)
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of a piece; an entry of the vocabulary is its own token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.steps) > REMEMBERED_STEPS:
+        if len(self.states) > REMEMBERED_STATES:
             self._restart()
         out: list[int] = []
-        state, known = 0, self.steps.get
-        for byte in piece:
-            state, certain = known(state << 8 | byte) or self._step(state, byte)
-            if certain:
-                out += certain
-        return [*out, *self.states[state][-1][2]]
+        state, path = self.start, []
+        for start in range(0, len(piece), BLOCK):
+            path += [state := state[byte] for byte in piece[start : start + BLOCK]]
+            if start + BLOCK < len(piece):
+                certain = self._certain(path)
+                out += _tokens(path, certain)
+                del path[:certain]
+        return out + _tokens(path, len(path))
+
+    def _certain(self, path: list[State]) -> int:
+        """How many of the bytes read end with a token whatever follows.
+
+        The next token starts where one of the guesses has it; going back from
+        the last of these places, token by token, leads to one that all share.
+        """
+        places = {len(path) - self.depth[node] for _, node in path[-1].guesses}
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - path[last - 1].length)
+        return places.pop()
+
+
+def _tokens(path: list[State], end: int) -> list[int]:
+    """The tokens of the first ``end`` bytes, from the states that they led to."""
+    tokens = []
+    while end > 0:
+        state = path[end - 1]
+        tokens.append(state.token)
+        end -= state.length
+    return tokens[::-1]
 
 
-class TextEncoder:
-    """Encodes texts piece by piece, remembering recent pieces."""
+class TextEncoder(dict):
+    """Encodes texts piece by piece; holds the tokens of recent pieces."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = BpeTransducer(ranks)
         self.split = splitter()
-        self.known: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        pieces = self.split(text)
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            for i, piece in enumerate(pieces):
-                if ids[i] is None:
-                    ids[i] = self.known.get(piece) or self._learn(piece)
-        return list(chain.from_iterable(ids))
-
-    def _learn(self, piece: str) -> list[int]:
-        if len(self.known) >= REMEMBERED_PIECES:
-            self.known.clear()
+    def __missing__(self, piece: str) -> list[int]:
         ids = self.transducer.encode(piece.encode())
         if len(piece) <= 64:
-            self.known[piece] = ids
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+
 
 @lru_cache(maxsize=1)
 def text_encoder(ranks: str) -> TextEncoder:
     """The encoder for a rank file's content; a Python worker keeps it, and what it has learnt, for its next tasks."""
-    # The transducer is made of millions of tuples without cycles, which Python would search for cycles again and again.
+    # The transducer is made of many objects that stay, which Python would search for unused ones again and again.
     gc.set_threshold(100_000, 50, 1000)
     return TextEncoder(read_ranks(ranks))
 
