@@ -262,7 +262,9 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = ["".join(decode_stream(ids or (), entries)) for ids in part.column(place).to_pylist()]
+                # By way of numpy, lists of numbers become Python's about ten times as fast.
+                rows = part.column(place).to_numpy(zero_copy_only=False)
+                texts = ["".join(decode_stream(() if ids is None else ids.tolist(), entries)) for ids in rows]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
