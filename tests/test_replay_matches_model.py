@@ -67,6 +67,22 @@ def test_warehouse_hold_and_log(spark, data_root, folder):
     assert got_out == {(o["file_id"], o["AlternateKey"]): o["outcome"] for o in outcomes}
 
 
+def test_loading_a_file_again_changes_nothing_unless_the_state_is_broken(spark, data_root, folder):
+    r = feed_replay(spark, f"{data_root}/{folder}")
+    events = r.events
+    again = r.replay_counts().collect()
+    assert {x["file_id"] for x in again} == {x["file_id"] for x in r.succeeded.collect()}
+    assert all((x["inserted"], x["updated"], x["held"]) == (0, 0, x["held_before"]) for x in again)
+
+    # Made up for the test: every insert is lost, and no stored fingerprint is that of its row.
+    first_writes = events.groupBy("AlternateKey").agg(F.min_by("outcome", F.struct("run_at", "file_id")).alias("first"))
+    inserted, kept = (first_writes.filter(F.col("first") == o).count() for o in ("inserted", "unchanged"))
+    lost = F.when(F.col("outcome") == "inserted", "unchanged").otherwise(F.col("outcome"))
+    r.events = events.withColumns({"outcome": lost, "_dw_hash": F.lit(b"broken")})
+    broken = r.replay_counts().agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated")).first()
+    assert (broken["inserted"] or 0) >= inserted and (broken["updated"] or 0) >= kept
+
+
 def _with_valid_holds(spark, base, mode):
     """The sample hold with valid rows added (made up for the test).
 

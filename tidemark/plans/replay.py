@@ -369,7 +369,7 @@ class Replay:
         Columns: core columns, ``file_id``, ``run_at``, ``LoadDate``,
         ``RowHash``, ``_valid``, ``_retried`` (a valid held row loaded at the
         first run), ``_held_before``, ``outcome``, ``DataChangeCode``,
-        ``_stored_after`` and ``_exists_after`` (warehouse state after the run).
+        ``_in_dw`` and ``_dw_hash`` (the key in the starting warehouse).
         """
         s = self.spec
         k, h = s.key_column, s.hash_column
@@ -428,8 +428,6 @@ class Replay:
                 "outcome": outcome,
                 "DataChangeCode": code.cast("int"),
                 "_held_before": held_before,
-                "_stored_after": F.when(valid, F.col(h)).otherwise(stored_before),
-                "_exists_after": valid | existed,
             }
         )
         # Per-key summaries over the same partitioning and order: no new shuffle or sort.
@@ -657,14 +655,22 @@ class Replay:
         return phases.unionByName(hold_n).unionByName(dw_n)
 
     def replay_counts(self) -> DataFrame:
-        """Per successful run, the effect of applying its file again right after it."""
-        e = self.events.filter(~F.col("_retried"))
+        """Per successful run, the effect of applying its file again right after it.
+
+        The file's rows are classified anew, against what the runs so far have
+        written: a write that went missing, or a stored fingerprint that differs
+        from its row's, shows as an insert or update.
+        """
+        h = F.col(self.spec.hash_column)
+        so_far = Window.partitionBy(self.spec.key_column).orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+        written = F.last(F.when(F.col("outcome").isin("inserted", "updated"), F.struct(h.alias("hash"))), ignorenulls=True)
+        e = self.events.withColumn("_written", written.over(so_far)).filter(~F.col("_retried"))
         valid = F.col("_valid")
+        stored = F.when(F.col("_written").isNotNull(), F.col("_written.hash")).otherwise(F.col("_dw_hash"))
+        exists = F.col("_written").isNotNull() | F.col("_in_dw")
         per_run = e.groupBy("file_id").agg(
-            F.count_if(valid & ~F.col("_exists_after")).alias("inserted"),
-            F.count_if(
-                valid & F.col("_exists_after") & (F.col("_stored_after").isNull() | (F.col("_stored_after") != F.col(self.spec.hash_column)))
-            ).alias("updated"),
+            F.count_if(valid & ~exists).alias("inserted"),
+            F.count_if(valid & exists & (stored.isNull() | (stored != h))).alias("updated"),
             F.count_if(~valid).alias("_held_again"),
         )
         per_run = per_run.withColumnsRenamed({"inserted": "_again_inserted", "updated": "_again_updated"})
