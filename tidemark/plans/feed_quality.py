@@ -192,13 +192,13 @@ def feed_top_providers(spark: SparkSession, base: str, n: int = 10) -> DataFrame
     """The ``n`` providers with the most landed records, with their share of records."""
     feed = tables.read_feed(spark, base, SPEC).filter(F.col("ProviderID").isNotNull())
     counts = feed.groupBy("ProviderID").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("t")).first()["t"] or 0
+    total = counts.agg(F.sum("rows")).scalar()
     top = counts.orderBy(F.desc("rows"), F.asc("ProviderID")).limit(n)
     ranked = top.withColumn(
         "rank", F.row_number().over(_rank_window()).cast("int")
     )
     return ranked.select(
-        "rank", "ProviderID", "rows", (F.col("rows") / F.lit(total if total else None)).cast("double").alias("share")
+        "rank", "ProviderID", "rows", (F.col("rows") / total).cast("double").alias("share")
     )
 
 
@@ -213,10 +213,7 @@ def feed_provider_heavy_hitters(spark: SparkSession, base: str, threshold: float
     """Providers carrying at least ``threshold`` of landed records: the skewed join keys."""
     feed = tables.read_feed(spark, base, SPEC).filter(F.col("ProviderID").isNotNull())
     counts = feed.groupBy("ProviderID").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("t")).first()["t"] or 0
-    if not total:
-        return counts.select("ProviderID", F.lit(None).cast("double").alias("est_share")).limit(0)
-    share = F.col("rows") / F.lit(total)
+    share = F.col("rows") / counts.agg(F.sum("rows")).scalar()
     return counts.filter(share >= threshold).select("ProviderID", share.cast("double").alias("est_share"))
 
 
