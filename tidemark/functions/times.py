@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def wall_time(value: dt.datetime | str) -> Column:
-    """A UTC wall time without zone.
+def wall_time(value: dt.datetime | str | None) -> Column:
+    """A UTC wall time without zone; null for None.
 
     Passed as text: a ``datetime`` literal would be shifted by the time zone of
     the Python process.
     """
-    return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import null_safe_hash, row_hash
+from tidemark.functions.times import wall_time
 from tidemark.plans import duckdb_typing as _d
-from tidemark.operators.load import classify, load_conflicts, max_surrogate, merge_scd1
+from tidemark.operators.load import classify, load_conflicts, max_surrogate, merge_scd1, new_rows
 from tidemark.operators.stage import quarantine, stage
-from tidemark.plans.replay import Replay, runs_from_feed_files
+from tidemark.plans.replay import RUN_ORDER, Replay, runs_from_feed_files
 from tidemark.sources import tables
 from tidemark.spec import CLAIM
 
@@ -30,6 +31,10 @@ K = SPEC.key_column
 # Cutoff of the incremental refresh: files landed at or after it are applied.
 INCREMENTAL_SINCE = dt.datetime(2024, 4, 1)
 
+# Files tested together when looking for the next run that succeeds: at first, and at most.
+FILES_TESTED = 8
+MOST_FILES_TESTED = 1024
+
 
 def feed_replay(spark: SparkSession, base: str, since=None) -> Replay:
     """Every listed claim file applied in order to the stored warehouse and hold."""
@@ -89,49 +94,59 @@ def claims_replay_noop(spark: SparkSession, base: str) -> DataFrame:
 
 def warehouse_diff_final(spark: SparkSession, base: str) -> DataFrame:
     """Claims inserted or changed by loading every file, with old and new amounts."""
+    # Only written keys can differ, and only in the columns that a run writes.
     r = feed_replay(spark, base)
-    nk = SPEC.natural_key
-    old = r.dw0.select(
-        nk, F.struct(*[F.col(c) for c in SPEC.dw_columns]).alias("_old"), F.col(K).alias("_old_key")
-    )
-    new = r.warehouse.select(nk, F.struct(*[F.col(c) for c in SPEC.dw_columns]).alias("_new"), K)
-    writes = r.per_key.select(K, "_writes")
-    j = new.join(old, nk, "left").join(writes, K, "left")
+    values = [c for c in r.written_values.columns if c not in (K, "_writes")]
+    new = r.written_values.select(K, "_writes", F.struct(*values).alias("_new"))
+    old = r.dw0.select(K, F.struct(*values).alias("_old"))
     changed = F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.col("_new"))
-    return j.filter(changed).select(
-        nk,
+    return new.join(old, K, "left").filter(changed).select(
+        F.col(f"_new.{SPEC.natural_key}").alias(SPEC.natural_key),
         F.when(F.col("_old").isNull(), "inserted").otherwise("updated").alias("change"),
         F.col("_old.PaidAmount").alias("old_paid"),
         F.col("_old.BilledAmount").alias("old_billed"),
         F.col("_new.PaidAmount").alias("new_paid"),
         F.col("_new.BilledAmount").alias("new_billed"),
         F.col("_new.ClaimStatus").alias("new_status"),
-        F.coalesce(F.col("_writes"), F.lit(0)).cast("long").alias("writes"),
+        F.col("_writes").cast("long").alias("writes"),
     )
 
 
 # ----- the next run --------------------------------------------------------
 class NextRun:
-    """The phases of the first run that succeeds, from the stored warehouse and hold."""
+    """The phases of the first run that succeeds, from the stored warehouse and hold.
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.replay = feed_replay(spark, base)
-        first = self.replay.first_success
-        if first is None:
-            self.file_id, self.run_at = None, None
-        else:
-            self.file_id, self.run_at = first
-        self.dw0 = self.replay.dw0
-        self.hold0 = self.replay.hold0
+    Failed runs change nothing, so files are tested a few at a time, in order,
+    until one succeeds; only the rows of the files tested are read. If no run
+    succeeds, nothing is staged, and warehouse and hold stay as they are.
+    """
 
-    @property
-    def raw(self) -> DataFrame:
-        v = self.replay.versions.filter(F.col("file_id") == F.lit(self.file_id))
-        return v.select(*SPEC.core_columns, SPEC.load_date_column)
+    def __init__(self, spark: SparkSession, base: str):
+        self.dw0 = tables.read_warehouse(spark, base, SPEC)
+        self.hold0 = tables.read_hold(spark, base, SPEC)
+        feed = tables.read_feed(spark, base, SPEC)
+        listed = runs_from_feed_files(tables.read_feed_files(spark, base), SPEC.name).filter("present")
+        first, at_once = None, FILES_TESTED
+        while True:
+            files = listed.orderBy(*RUN_ORDER).limit(at_once).collect()
+            tested = F.col("file_id").isin([f["file_id"] for f in files])
+            replay = Replay(feed=feed.filter(tested), runs=listed.filter(tested), dw0=self.dw0, hold0=self.hold0, spec=SPEC)
+            first = replay.first_success
+            replay.release()
+            if first is not None or len(files) < at_once:
+                break
+            last_at, last_id = wall_time(files[-1]["run_at"]), F.lit(files[-1]["file_id"])
+            listed = listed.filter((F.col("run_at") > last_at) | ((F.col("run_at") == last_at) & (F.col("file_id") > last_id)))
+            at_once = min(2 * at_once, MOST_FILES_TESTED)
+        self.file_id, self.run_at = first or (None, None)
+        own = F.col("file_id") == F.lit(self.file_id).cast("long")
+        self.src = feed.filter(own)
+        self.raw = replay.versions.filter(own).select(*SPEC.core_columns, SPEC.load_date_column)
 
     @property
     def stg(self) -> DataFrame:
-        return stage(self.raw, self.hold0, SPEC, self.file_id, self.run_at)
+        staged = stage(self.raw, self.hold0, SPEC, self.file_id, self.run_at)
+        return staged if self.file_id is not None else staged.limit(0)
 
     @property
     def classified(self) -> DataFrame:
@@ -139,7 +154,11 @@ class NextRun:
 
     @property
     def hold(self) -> DataFrame:
-        return quarantine(self.stg, SPEC, self.run_at)
+        return self.hold0 if self.file_id is None else quarantine(self.stg, SPEC, self.run_at)
+
+    @property
+    def inserted(self) -> DataFrame:
+        return new_rows(self.classified, SPEC, self.file_id, self.run_at, max_surrogate(self.dw0, SPEC))
 
     @property
     def warehouse(self) -> DataFrame:
@@ -156,8 +175,7 @@ def claims_stage_next_file(spark: SparkSession, base: str) -> DataFrame:
 
 def claims_quarantine_next_file(spark: SparkSession, base: str) -> DataFrame:
     """The hold after the next run."""
-    nr = NextRun(spark, base)
-    return nr.hold if nr.file_id is not None else nr.hold0
+    return NextRun(spark, base).hold
 
 
 def claims_change_classify_next_file(spark: SparkSession, base: str) -> DataFrame:
@@ -173,21 +191,19 @@ def claims_load_next_file(spark: SparkSession, base: str) -> DataFrame:
 
 def claims_surrogate_keys_next_file(spark: SparkSession, base: str) -> DataFrame:
     """Surrogate keys given to the claims the next run inserts."""
-    nr = NextRun(spark, base)
-    return nr.warehouse.join(nr.dw0.select(K), K, "left_anti").select(SPEC.natural_key, SPEC.surrogate_key)
+    return NextRun(spark, base).inserted.select(SPEC.natural_key, SPEC.surrogate_key)
 
 
 def claims_layer_counts_next_file(spark: SparkSession, base: str) -> DataFrame:
     """Rows per layer after the next run, as the loader's verification query reports them."""
     nr = NextRun(spark, base)
-    src = tables.read_feed(spark, base, SPEC).filter(F.col("file_id") == F.lit(nr.file_id))
     stg = nr.stg
 
     def count(layer: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(layer).alias("layer"), "rows")
 
     return (
-        count("src", src)
+        count("src", nr.src)
         .unionByName(count("raw", stg))
         .unionByName(count("stg", stg))
         .unionByName(count("hold", nr.hold))

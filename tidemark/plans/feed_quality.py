@@ -53,13 +53,19 @@ def claims_unparseable_values(spark: SparkSession, base: str) -> DataFrame:
 def claims_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per file: rows, exact-text distinct rows, typed distinct rows and distinct claim ids."""
     feed = tables.read_feed(spark, base, SPEC).filter(F.col(NK).isNotNull())
-    text = F.struct(*[F.col(c) for c in SPEC.business_names])
-    typed = F.struct(*[typed_value(SPEC, c).alias(c) for c in SPEC.business_names])
-    return feed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(text).alias("text_distinct"),
-        F.count_distinct(typed).alias("typed_distinct"),
-        F.count_distinct(NK).alias("key_distinct"),
+    # Each count groups the result of the one before, so every row is shuffled once at most.
+    names = SPEC.business_names
+    texts = feed.groupBy("file_id", *names).agg(F.count(F.lit(1)).alias("rows"))
+    typed = texts.select("file_id", "rows", *[typed_value(SPEC, c).alias(c) for c in names])
+    typed = typed.groupBy("file_id", *names).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("texts"))
+    claims = typed.groupBy("file_id", NK).agg(
+        F.sum("rows").alias("rows"), F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("typed")
+    )
+    return claims.groupBy("file_id").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("texts").alias("text_distinct"),
+        F.sum("typed").alias("typed_distinct"),
+        F.count(F.lit(1)).alias("key_distinct"),
     )
 
 
@@ -68,24 +74,29 @@ def claims_amount_control_totals(spark: SparkSession, base: str) -> DataFrame:
     feed = tables.read_feed(spark, base, SPEC)
     present = tables.read_feed_files(spark, base).filter(F.col("byte_size").isNotNull()).select("file_id")
     money = "decimal(38,2)"
-    zero = F.lit(0).cast(money)
-    paid, billed = typed_value(SPEC, "PaidAmount"), typed_value(SPEC, "BilledAmount")
-    landed = (
-        feed.join(present, "file_id")
-        .groupBy("file_id")
-        .agg(F.sum(billed).alias("landed_billed"), F.sum(paid).alias("landed_paid"))
+    typed = typed_records(feed, SPEC, keep=["file_id"], drop_null_keys=False)
+    rows = typed.groupBy("file_id", *SPEC.business_names).agg(F.count(F.lit(1)).alias("_rows"))
+    kept = F.col(NK).isNotNull()
+    valid = kept & F.col("MemberID").isNotNull() & F.col("ProviderID").isNotNull()
+
+    def total(value, name: str):
+        return F.coalesce(F.sum(value).cast(money), F.lit(0).cast(money)).alias(name)
+
+    totals = rows.groupBy("file_id").agg(
+        total(F.col("BilledAmount") * F.col("_rows"), "landed_billed"),
+        total(F.col("PaidAmount") * F.col("_rows"), "landed_paid"),
+        total(F.when(kept, F.col("BilledAmount")), "extracted_billed"),
+        total(F.when(kept, F.col("PaidAmount")), "extracted_paid"),
+        total(F.when(valid, F.col("BilledAmount")), "valid_billed"),
+        total(F.when(valid, F.col("PaidAmount")), "valid_paid"),
     )
-    rows = typed_records(feed, SPEC, keep=["file_id"]).select("file_id", *SPEC.business_names).distinct()
-    valid = F.col("MemberID").isNotNull() & F.col("ProviderID").isNotNull()
-    extracted = rows.groupBy("file_id").agg(
-        F.sum("BilledAmount").alias("extracted_billed"),
-        F.sum("PaidAmount").alias("extracted_paid"),
-        F.sum(F.when(valid, F.col("BilledAmount"))).alias("valid_billed"),
-        F.sum(F.when(valid, F.col("PaidAmount"))).alias("valid_paid"),
-    )
-    out = landed.join(extracted, "file_id", "left")
-    cols = ["landed_billed", "landed_paid", "extracted_billed", "extracted_paid", "valid_billed", "valid_paid"]
-    return out.select("file_id", *[F.coalesce(F.col(c).cast(money), zero).alias(c) for c in cols])
+    return totals.join(present, "file_id", "left_semi")
+
+
+def _upper(text):
+    """Upper case character by character: one whose upper case is longer, such as the German sharp s, stays."""
+    each = F.transform(F.split(text, ""), lambda c: F.when(F.length(F.upper(c)) == 1, F.upper(c)).otherwise(c))
+    return F.when(F.length(F.upper(text)) == F.length(text), F.upper(text)).otherwise(F.array_join(each, ""))
 
 
 def claims_key_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +109,7 @@ def claims_key_variants(spark: SparkSession, base: str) -> DataFrame:
         .groupBy(NK)
         .agg(F.max("_wh").alias("_wh"))
     )
-    normal = F.upper(F.trim(F.col(NK)))
+    normal = _upper(F.trim(F.col(NK)))
     return (
         ids.groupBy(normal.alias("normal_id"))
         .agg(
@@ -218,11 +229,15 @@ def feed_provider_heavy_hitters(spark: SparkSession, base: str, threshold: float
 
 
 def feed_distinct_claims_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Per file: approximate distinct claim identifiers (HyperLogLog++, 1% error) and exact rows."""
-    feed = tables.read_feed(spark, base, SPEC)
-    return feed.groupBy("file_id").agg(
-        F.approx_count_distinct(NK, 0.01).cast("double").alias("approx_claims"),
-        F.count(F.lit(1)).alias("rows"),
+    """Per file: distinct claim identifiers and rows.
+
+    Counted exactly: a file holds fewer identifiers than a sketch of them would
+    take bytes. A very large file's are counted by many tasks.
+    """
+    claims = tables.read_feed(spark, base, SPEC).groupBy("file_id", NK).agg(F.count(F.lit(1)).alias("rows"))
+    return claims.groupBy("file_id").agg(
+        F.count(NK).cast("double").alias("approx_claims"),
+        F.sum("rows").alias("rows"),
     )
 
 

@@ -25,6 +25,7 @@ is skipped.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -127,11 +128,11 @@ class EntityLoader:
         self._commit(0, self.spark.createDataFrame([], "file_id bigint"), attempt)
 
     def _commit(self, seq: int, files: DataFrame, attempt: str) -> None:
-        marker = files.select(F.lit(seq).cast("long").alias("seq"), F.col("file_id").cast("long")).coalesce(1)
+        marker = files.select(F.lit(seq).cast("long").alias("seq"), F.col("file_id").cast("long"))
         self.store.write_snapshot(marker, self.name, "_commits", seq, attempt=attempt)
 
     # ----- run log -----------------------------------------------------------
-    def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None) -> DataFrame:
+    def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None, seconds: float = 0) -> DataFrame:
         # Call ids order the log by delivery: batch, then its starts before its
         # ends; within one batch and kind the run's file id makes the id unique.
         # No window or shuffle is needed to number them.
@@ -169,7 +170,8 @@ class EntityLoader:
             base.alias("event_id"),
             F.col("file_id").alias("PipelineID"),
             F.lit("end").alias("event_type"),
-            F.col("run_at").alias("event_time"),
+            # A run starts at its own time and lasts as long as its batch took.
+            (F.col("run_at") + F.make_dt_interval(secs=F.lit(round(seconds, 3)))).alias("event_time"),
             F.lit(None).cast("string").alias("PipelineName"),
             F.lit(None).cast("string").alias("GroupName"),
             F.col("status").alias("Status"),
@@ -244,6 +246,7 @@ class EntityLoader:
 
     def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool, span=None, delivery: str | None = None) -> BatchResult:
         s = self.spec
+        began = time.monotonic()
         attempt = uuid.uuid4().hex[:8] + (f"-{delivery}" if delivery else "")
         seqs = self.committed_seqs()
         seq = (max(seqs) if seqs else 0) + 1
@@ -297,7 +300,7 @@ class EntityLoader:
             raise StopRequested(f"stopped after the hold write of batch {seq}")
         if changes:
             self.store.write_snapshot(new_dw.select(*s.dw_columns), self.name, "dw", seq, s.max_records_per_file, attempt)
-        self._append_calls(self._calls(log, seq, "end", group), seq, "end", attempt)
+        self._append_calls(self._calls(log, seq, "end", group, time.monotonic() - began), seq, "end", attempt)
         self.store.write_snapshot(log, self.name, "runs", seq, attempt=attempt)
         self._commit(seq, runs.select("file_id"), attempt)
         result = BatchResult(

@@ -499,7 +499,7 @@ class Replay:
 
     @cached_property
     def written_values(self) -> DataFrame:
-        """The values the runs write, per changed key: core columns, fingerprint, run and time.
+        """The values the runs write, per changed key: core columns, fingerprint, run, time, and how many runs wrote it.
 
         Every other warehouse column is either kept from the starting
         warehouse or set by :attr:`inserted_rows`, so checking these columns
@@ -512,6 +512,7 @@ class Replay:
             F.col(f"_write.{s.hash_column}").alias(s.hash_column),
             F.col("_write.file_id").alias("PipelineID"),
             F.col("_write.run_at").alias("LastUpdatedDate"),
+            "_writes",
         )
 
     @cached_property
