@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tidemark.llm import host_reputation, licence_scan, near_duplicates, site_boilerplate, web_archives
 from tidemark.llm.linked_groups import linked_groups
 
@@ -74,6 +75,17 @@ def test_lines_of_many_sites_go(spark):
     assert got[3] == "own line of 3\nok\nnine sites have this" and got[30] == "own line of 30\nok"
 
 
+def test_one_full_copy_of_a_text_on_many_sites_is_kept(spark):
+    copied = "\n".join(f"line {i} of a text that many sites have copied" for i in range(9))
+    rows = [(i, f"{copied}\nall rights reserved here", f"site{i}") for i in range(14)]
+    rows += [(i, " ".join(f"w{i}x{n}" for n in range(30)) + "\nall rights reserved here", f"site{i % 14}") for i in range(14, 42)]
+    documents = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, source string, n_chars long")
+    cleaned = corpus_pipeline.remove_boilerplate_lines(spark, documents, "")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_one_of_near_duplicates(spark, cleaned, "").collect()}
+    assert sorted(kept) == [0, *range(14, 42)]
+    assert kept[0] == copied and not [t for t in kept.values() if "rights" in t]
+
+
 def test_archives_hold_each_payload_once(spark, tmp_path):
     pages = [(3, "http://a.org/1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "x\r\ny", None), (4, "", ""), (5, "u", "WARC/1.1\r\n"), (None, "n", "z")]
     web_archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))

@@ -5,6 +5,10 @@ Spark merges before it shuffles; a line on every page of a large site is one
 small sketch. Lines whose estimate is too near the threshold to be sure are
 counted exactly. Lines of a few words are common by chance and stay.
 
+A text copied by many sites consists of shared lines, and is no boilerplate. So a
+shared line goes only if enough sites have it, or half of its sites, in documents
+whose words are mostly their own. Copies stay whole but for such lines.
+
 A null text stays null, an empty one empty. A null site is no site. Rows with
 equal keys are treated alike: a line goes wherever it stands. Other columns are
 kept as they are, whatever their names.
@@ -17,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import sent_if_small, stored
 from tidemark.llm.texts import read_table
 
 # Binary logarithm of the sketch's size: a standard error of about 3 %.
@@ -46,6 +51,37 @@ def shared_lines(documents: DataFrame, text: str, site: str, least_sites: int, l
     return sure.unionByName(counted)
 
 
+def lines_held(documents: DataFrame, key: str, text: str, site: str, shared: DataFrame) -> DataFrame:
+    """Per key with shared lines: ``held``, these lines with their sites, and ``own``, whether half of its words or more stand elsewhere."""
+    lines = documents.select(
+        documents[key].alias("__key"), documents[site].alias("site"), F.explode(F.split(documents[text], "\n")).alias("line")
+    ).select("__key", "site", line_hash(F.col("line")).alias("line"), F.regexp_count("line", F.lit(r"\S+")).alias("words"))
+    among = F.col("shared").isNotNull()
+    return (
+        lines.join(shared.select(F.col("line").alias("shared")), F.col("line") == F.col("shared"), "left")
+        .groupBy("__key")
+        .agg(
+            F.collect_set(F.when(among, F.struct("line", "site"))).alias("held"),
+            (2 * F.sum(F.when(among, F.col("words")).otherwise(0)) <= F.sum("words")).alias("own"),
+        )
+        .where(F.size("held") > 0)
+    )
+
+
+def boilerplate_lines(held: DataFrame, least_sites: int) -> DataFrame:
+    """``line``, the hash of each shared line that is more than a part of copied documents."""
+    return (
+        held.select("own", F.explode("held").alias("h"))
+        .where("h.site IS NOT NULL")
+        .groupBy("h.line", "h.site")
+        .agg(F.max(F.col("own").cast("int")).alias("own"))
+        .groupBy("line")
+        .agg(F.count("*").alias("sites"), F.sum("own").alias("own"))
+        .where((F.col("own") >= least_sites) | (2 * F.col("own") >= F.col("sites")))
+        .select("line")
+    )
+
+
 def remove_shared_lines(
     documents: DataFrame,
     key: str = "doc_id",
@@ -55,12 +91,11 @@ def remove_shared_lines(
     least_words: int = 3,
 ) -> DataFrame:
     """The documents without the lines that ``least_sites`` sites share; other columns and the row count stay."""
-    shared = shared_lines(documents, text, site, least_sites, least_words)
+    shared = sent_if_small(shared_lines(documents, text, site, least_sites, least_words), "shared-lines")
+    held = stored(lines_held(documents, key, text, site, shared), "lines-held")
     found = (
-        documents.select(documents[key].alias("__key"), F.explode(F.split(documents[text], "\n")).alias("line"))
-        .select("__key", line_hash(F.col("line")).alias("line"))
-        .distinct()
-        .join(shared, "line", "left_semi")
+        held.select("__key", F.explode(F.array_distinct("held.line")).alias("line"))
+        .join(sent_if_small(boilerplate_lines(held, least_sites), "boilerplate-lines"), "line", "left_semi")
         .groupBy("__key")
         .agg(F.collect_list("line").alias("__shared"))
     )
