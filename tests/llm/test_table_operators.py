@@ -75,6 +75,12 @@ def test_lines_of_many_sites_go(spark):
     assert got[3] == "own line of 3\nok\nnine sites have this" and got[30] == "own line of 30\nok"
 
 
+def test_short_lines_go_if_more_sites_have_them(spark):
+    rows = [(i, f"Home\n\nfirst of {i} own lines\n}}\nRead more\nsecond of {i} own lines" + "\nNext" * (i < 12), f"site{i}") for i in range(20)]
+    got = {r["doc_id"]: r["text"] for r in site_boilerplate.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"\nfirst of {i} own lines\n}}\nsecond of {i} own lines" + "\nNext" * (i < 12) for i in range(20)}
+
+
 def test_one_full_copy_of_a_text_on_many_sites_is_kept(spark):
     copied = "\n".join(f"line {i} of a text that many sites have copied" for i in range(9))
     rows = [(i, f"{copied}\nall rights reserved here", f"site{i}") for i in range(14)]
