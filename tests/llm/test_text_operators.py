@@ -102,6 +102,26 @@ def test_cues_lead_to_accounts_and_secrets():
     assert personal_data.Finder().find("The token of my esteem is a secret") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "span"),
+    [
+        ("IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", ("iban", "DE89 3704 0044 0532 0130 00")),
+        ("IBAN No.: GB82WEST12345698765432.", ("iban", "GB82WEST12345698765432")),
+        ("IBAN NO93 8601 1117 947 SWIFT", ("iban", "NO93 8601 1117 947")),
+        ("password: hunter2.", ("secret", "hunter2")),
+        ("Password = 'correct horse'", ("secret", "correct horse")),
+        ("passwd=p@ss;w0rd! and on", ("secret", "p@ss;w0rd!")),
+        ("secret_key = 04dbebab91ab85687d33eeaa", ("secret", "04dbebab91ab85687d33eeaa")),
+        ("password: required", None),
+        ("IBAN: DE88 3704 0044 0532 0130 00", None),
+    ],
+)
+def test_accounts_and_passwords_end_where_they_should(text, span):
+    # Made up for the test, or the published examples of account numbers.
+    found = [(kind, text[start:end]) for kind, start, end in personal_data.Finder().find(text) if kind in ("iban", "secret")]
+    assert found == ([span] if span else [])
+
+
 def test_quality_measures_and_policies(spark):
     choose = random.Random(6)
     texts = [None, "", "one", "a b\n\na b\n \n a b", "WORD " * 40]

@@ -11,7 +11,8 @@ Kinds, in the order in which spans of one start are listed:
   ``phone`` (international, 9 to 15 digits);
 * ``login``: user and password in front of a host in an address;
 * ``iban``: an account number after the cue ``IBAN`` whose check digits hold;
-* ``secret``: a key or password given after its cue.
+* ``secret``: a key or password given after its cue; a password without quotes
+  has a digit or a sign, which tells it from a word of the sentence.
 
 Spans are in code points, the end exclusive; those of one kind don't overlap.
 A null or empty text has none. Rows are searched one by one, so repeated rows
@@ -40,9 +41,26 @@ IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:?#\"'<>]++:[^\s/@?#\"'<>]++(?=@)")
-IBAN = re.compile(r"[ :=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-SECRET = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""")
-SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "access_key")
+# Length of an account number by its country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+LISTED = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+ACCOUNT = "|".join(
+    [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()]
+    + [rf"(?!{LISTED})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"]
+)
+# A few words such as "No.:" may stand between the cue and the number.
+IBAN = re.compile(rf"(?s:.{{0,24}}?)({ACCOUNT})(?![A-Za-z0-9])")
+SECRET = re.compile(r"""(?:[_ -]?(?:key|Key|KEY))?["']?\s{0,3}[=:]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""")
+# In quotes a password is all that they hold; else it ends before a blank or the sentence's last signs.
+PASSWORD = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(?:"([^"\n]{4,128})"|'([^'\n]{4,128})'|["']?([^\s"'<>]{3,}[^\s"'<>.,;:)\]}]))""")
+PASSWORD_SIGNS = frozenset("0123456789!@#$%^&*+=?~")
+SECRET_CUES = ("token", "secret", "api_key", "apikey", "access_key")
+PASSWORD_CUES = ("password", "passwd")
 
 
 def at_most_255(number: str) -> bool:
@@ -69,9 +87,10 @@ class Finder:
         self.anchors = ahocorasick.Automaton()
         for anchor in ("@", "+", "://", *"0123456789"):
             self.anchors.add_word(anchor, anchor)
-        for cue in ("iban", *SECRET_CUES):
-            for spelling in {cue, cue.upper(), cue.capitalize()}:
-                self.anchors.add_word(spelling, "iban" if cue == "iban" else "secret")
+        for anchor, cues in (("iban", ("iban",)), ("secret", SECRET_CUES), ("password", PASSWORD_CUES)):
+            for cue in cues:
+                for spelling in {cue, cue.upper(), cue.capitalize()}:
+                    self.anchors.add_word(spelling, anchor)
         self.anchors.make_automaton()
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
@@ -115,6 +134,9 @@ class Finder:
             elif anchor == "iban":
                 if after >= past["iban"] and (m := IBAN.match(text, after)):
                     take("iban", m.start(1), m.end(1), iban_holds(m[1].replace(" ", "")))
+            elif anchor == "password":
+                if after >= past["secret"] and (m := PASSWORD.match(text, after)):
+                    take("secret", *m.span(m.lastindex), m.lastindex < 3 or not PASSWORD_SIGNS.isdisjoint(m[3]))
             elif after >= past["secret"] and (m := SECRET.match(text, after)):
                 take("secret", m.start(1), m.end(1), any(c in DIGITS for c in m[1]))
         return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
