@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import textwrap
 
 import pytest
 
@@ -140,6 +141,19 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert len(got) == len(files)
 
 
+def test_full_licence_texts_and_identifiers_are_recognised(spark):
+    # The texts are real; their line breaks and the holder are made up for the test.
+    texts = dict(licence_scan.full_texts())
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Ann Example\n\n" + textwrap.fill(text, 100)) for name, text in texts.items()]
+    files += [(f"{name}/src/a.py", "code") for name in texts]
+    files += [("s/a.c", "// SPDX-License-Identifier: MIT\nint a;"), ("s/b.c", "/* SPDX-License-Identifier: GPL-2.0-or-later OR MIT */")]
+    files += [("s/c.py", "".join(f"# {line}\n" for line in texts["MIT"].splitlines()) + "\nimport os\n")]
+    files += [("s/LICENSE", "The committee spoke of the permission to build a bridge and of the cost of the work. " * 20)]
+    got = {r["path"]: r["licence"] for r in licence_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {name: got[f"{name}/src/a.py"] for name in texts} == {name: name for name in texts}
+    assert (got["s/a.c"], got["s/b.c"], got["s/c.py"], got["s/LICENSE"]) == ("MIT", "GPL-2.0 OR MIT", "MIT", None)
+
+
 def test_hosts_with_bad_pages_are_blocked_and_rules_come_first(spark):
     urls = [f"http://good.example.org/{i}" for i in range(30)] + [f"https://BAD.spam.com/{i}?q" for i in range(30)]
     urls += ["http://x.net/a", "http://a.example.net/en/1#f", "https://example.com/de/", "http://bad.spam.com", "no address", None, "http://h.org/fr/x"]

@@ -3,6 +3,10 @@
 The lines of a file that speak of licensing form its notice. The notice's words,
 weighted by how few templates have them (TF-IDF), are compared with each
 template by cosine; the best one over the threshold is the file's own licence.
+Each paragraph with such a line is compared too, also with the licences' full texts
+(``licences/``), and so is the whole text of a licence file. An
+``SPDX-License-Identifier`` comes before all of these.
+
 A file without one inherits from the nearest directory above it that has a
 licence file (``LICENSE``, ``LICENCE``, ``COPYING`` or ``UNLICENSE``).
 
@@ -16,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib.resources import files as packaged
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +46,7 @@ TEMPLATES = (
     ("Proprietary", "All rights reserved."),
 )
 
+SPDX = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)"
 NOTICE_LINE = r"(?i)\b(licen[cs]e[ds]?|copyright|copyleft|permission|permitted|redistribut\w+|rights reserved|public domain|spdx\S*)\b"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
 WORD = r"[^a-z0-9.]+"
@@ -52,11 +58,19 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(plain, WORD), lambda w: w != "")
 
 
-def template_weights(templates=TEMPLATES) -> tuple[list[tuple[int, str, str, float]], dict[str, float]]:
+def full_texts() -> list[tuple[str, str]]:
+    """Licence names and their full texts."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in packaged(__package__).joinpath("licences").iterdir() if f.name.endswith(".txt")}
+    # The Affero licence is the GPL's text but for its name and one section.
+    texts["AGPL-3.0"] = re.sub("GNU GENERAL", "GNU AFFERO GENERAL", texts["GPL-3.0"], count=4, flags=re.IGNORECASE)
+    return sorted(texts.items())
+
+
+def template_weights(templates=TEMPLATES, least_idf: float = 1) -> tuple[list[tuple[int, str, str, float]], dict[str, float]]:
     """(template, licence, word, weight) with weights of length 1 per template, and each word's IDF."""
     bags = [Counter(w for w in re.split(WORD, re.sub(r"\.(?![0-9])", " ", text.lower())) if w) for _, text in templates]
     among = Counter(word for bag in bags for word in bag)
-    idf = {word: math.log((1 + len(bags)) / (1 + n)) + 1 for word, n in among.items()}
+    idf = {word: math.log((1 + len(bags)) / (1 + n)) + least_idf for word, n in among.items()}
     rows = []
     for number, ((licence, _), bag) in enumerate(zip(templates, bags, strict=True)):
         length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in bag.items()))
@@ -64,30 +78,46 @@ def template_weights(templates=TEMPLATES) -> tuple[list[tuple[int, str, str, flo
     return rows, idf
 
 
-def own_licences(files: DataFrame, path: str, text: str, least_cosine: float, templates=TEMPLATES) -> DataFrame:
-    """``path``, ``licence`` and ``cosine`` of files whose notice is like a template."""
-    rows, idf = template_weights(templates)
-    weights = files.sparkSession.createDataFrame(rows, "template int, licence string, word string, weight double")
-    unknown = math.log(1 + len(templates)) + 1
-    known = files.sparkSession.createDataFrame(sorted(idf.items()), "word string, idf double")
-    notices = (
-        files.where(files[text].rlike(NOTICE_LINE))
-        .select(files[path].alias("path"), F.filter(F.split(files[text], "\n"), lambda line: line.rlike(NOTICE_LINE)).alias("lines"))
-        .select("path", F.explode(words_of(F.array_join("lines", " "))).alias("word"))
-    )
-    # The templates' words are a list of this module or the caller's, of a few hundred rows.
-    counts = notices.groupBy("path", "word").count().join(F.broadcast(known), "word", "left")
-    vectors = counts.select("path", "word", (F.col("count") * F.coalesce("idf", F.lit(unknown))).alias("own"))
-    lengths = vectors.groupBy("path").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
+def like_templates(notices: DataFrame, least_cosine: float, templates, least_idf: float = 1) -> DataFrame:
+    """``path``, ``licence`` and ``cosine`` of each notice (``path``, ``part``, ``notice``) and template that are alike."""
+    rows, idf = template_weights(templates, least_idf)
+    weights = notices.sparkSession.createDataFrame(rows, "template int, licence string, word string, weight double")
+    unknown = math.log(1 + len(templates)) + least_idf
+    known = notices.sparkSession.createDataFrame(sorted(idf.items()), "word string, idf double")
+    words = notices.select("path", "part", F.explode(words_of(F.col("notice"))).alias("word"))
+    # The templates' words are a list of this package or the caller's, of some thousand rows.
+    counts = words.groupBy("path", "part", "word").count().join(F.broadcast(known), "word", "left")
+    vectors = counts.select("path", "part", "word", (F.col("count") * F.coalesce("idf", F.lit(unknown))).alias("own"))
+    lengths = vectors.groupBy("path", "part").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("length"))
     return (
         vectors.join(F.broadcast(weights), "word")
-        .groupBy("path", "template", "licence")
+        .groupBy("path", "part", "template", "licence")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("dot"))
-        .join(lengths, "path")
+        .join(lengths, ["path", "part"])
         .withColumn("cosine", F.round(F.col("dot") / F.col("length"), 6))
         .where(F.col("cosine") >= least_cosine)
+        .select("path", "licence", "cosine")
+    )
+
+
+def own_licences(files: DataFrame, path: str, text: str, least_cosine: float, templates=TEMPLATES, least_full_cosine: float = 0.8) -> DataFrame:
+    """``path``, ``licence`` and ``cosine`` of files whose notice is like a template or a full text, or names its licence."""
+    speaking = files.where(files[text].rlike(NOTICE_LINE)).select(files[path].alias("path"), files[text].alias("text"))
+    of_licensing = lambda part: part.rlike(NOTICE_LINE)
+    lines = F.array_join(F.filter(F.split("text", "\n"), of_licensing), " ")
+    blocks = F.filter(F.split("text", r"\n\s*\n"), of_licensing)
+    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
+    notices = speaking.select("path", F.posexplode(F.concat(F.array(lines), blocks)).alias("part", "notice"))
+    texts = speaking.select("path", F.posexplode(F.concat(whole, blocks)).alias("part", "notice"))
+    # "GPL-2.0-only" and "GPL-2.0-or-later" are "GPL-2.0" here, as in the templates.
+    named = speaking.select("path", F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-(only|or-later)\b", "").alias("licence")).where("licence <> ''")
+    return (
+        like_templates(notices, least_cosine, templates)
+        .unionByName(like_templates(texts, least_full_cosine, full_texts(), least_idf=0))
+        .withColumn("named", F.lit(1))
+        .unionByName(named.withColumns({"cosine": F.lit(1.0), "named": F.lit(0)}))
         .groupBy("path")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("less"), "licence")).alias("best"))
+        .agg(F.min(F.struct("named", (-F.col("cosine")).alias("less"), "licence")).alias("best"))
         .select("path", F.col("best.licence").alias("licence"), (-F.col("best.less")).alias("cosine"))
     )
 
