@@ -1,26 +1,26 @@
 """The entity loader: apply landed files to persisted layers, with a run log and safe restarts.
 
-Each call of :meth:`EntityLoader.apply` loads the files not yet applied, in
-``(run_at, file_id)`` order, in batches (a nightly run is usually a batch of
-one file; a backfill takes a calendar window per batch). Within a batch every
-file is still its own run with its own outcome; :class:`Replay` computes them
-together. For each batch the loader:
-
-1. appends a start call per file to the run log;
-2. runs every check (landing widths, conflicting keys, natural-key repeats,
-   required warehouse columns, unique keys) before writing anything;
-3. writes the staged rows of the batch (a readable history), then the new
-   hold, then the new warehouse. The warehouse write is skipped when the
-   batch inserts and updates nothing;
-4. appends an end call per file with status, failing phase and counts;
-5. writes a commit marker listing the batch's files.
-
-State is whatever the newest committed batch left. A batch that stopped
-half-way (say between the hold and warehouse writes) has no commit marker,
-so the next :meth:`apply` recomputes it from the state before it, with all
-files that have landed since. Snapshots carry the name of their attempt, and
-only those of committed attempts are read. No file is applied twice, and none
-is skipped.
+:meth:`EntityLoader.apply` loads the files that no earlier call loaded, in
+``(run_at, file_id)`` order. Files are grouped into calendar batches, and one
+or more batches are computed together and become visible in one commit. Every
+file is its own run with its own outcome; :class:`Replay` computes them
+together. For each commit the loader
+
+1. logs the start of every file's run;
+2. writes the raw and staged rows of its files;
+3. writes what changed in the hold, then what changed in the warehouse, so a
+   load that changes one claim stores one row. A batch that changes nothing
+   stores nothing. Rows are counted and checked during these writes;
+4. writes every run's outcome, counts and times;
+5. writes a small commit record that names the snapshots of every layer.
+
+Readers follow the newest commit record: the last whole warehouse, overlaid
+with the changes stored since. When those reach half its size they are merged
+into a new whole, which keeps both reads and writes in proportion to the data.
+
+A load that stops half-way has no commit record. Its files are loaded again by
+the next call, from the state before it, with all files that have landed
+since. No file is applied twice, and none is skipped.
 """
 
 from __future__ import annotations
@@ -28,20 +28,38 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.times import wall_time
-from tidemark.operators.checks import CheckFailed, require_not_null, require_unique, require_unique_after_adding
-from tidemark.plans.replay import RUN_ORDER, Replay
-from tidemark.sources.store import SnapshotStore
+from tidemark.functions.validation import is_error
+from tidemark.operators.checks import CheckFailed, require_unique, require_unique_after_adding
+from tidemark.plans.replay import Replay
+from tidemark.plans.runlog import RUN_EVENT_SCHEMA
+from tidemark.sources.store import SnapshotStore, utc_now
 from tidemark.spec import EntitySpec
 
-# File ids below 2**41 fit in a run-log call id beside the batch and call kind.
-_FILE_ID_LIMIT = 1 << 41
-
-COMMIT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("file_id", T.LongType())])
+# Stored changes are merged into a new whole table once they reach this share of its rows.
+MERGE_SHARE = 0.5
+
+RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("run_at", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("failed_phase", T.StringType()),
+        *[
+            T.StructField(n, T.LongType())
+            for n in ("landed", "dropped", "extracted", "retried", "staged", "held", "inserted", "updated", "unchanged")
+        ],
+        T.StructField("batch", T.StringType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("ended_at", T.TimestampNTZType()),
+        T.StructField("delivery", T.StringType()),
+        T.StructField("checksum", T.DecimalType(38, 0)),
+    ]
+)
 
 
 class StopRequested(Exception):
@@ -59,6 +77,13 @@ class BatchResult:
     warehouse_written: bool
 
 
+def batch_label(batch_by: str) -> Column:
+    """Name of the calendar batch (``day``, ``week``, ``month`` ...) of a run: its first date, or ``all``."""
+    if batch_by == "all":
+        return F.lit("all")
+    return F.date_format(F.date_trunc(batch_by, F.col("run_at").cast("timestamp")), "yyyy-MM-dd")
+
+
 class EntityLoader:
     def __init__(self, spark: SparkSession, store: SnapshotStore, spec: EntitySpec, pipeline_name: str | None = None):
         self.spark = spark
@@ -70,217 +95,259 @@ class EntityLoader:
     # ----- commits ---------------------------------------------------------
     @property
     def _commit_dir(self) -> str:
-        return f"{self.store.layer_dir(self.name, '_commits')}"
-
-    def committed_attempts(self) -> set[tuple[int, str]]:
-        """(batch, attempt) of every commit marker; a batch's snapshots carry the same names."""
-        return set(self.store.attempts(self.name, "_commits"))
-
-    def committed_seqs(self) -> list[int]:
-        return sorted(seq for seq, _ in self.committed_attempts())
+        return self.store.layer_dir(self.name, "_commits")
+
+    def commits(self) -> list[dict]:
+        """The records of all commits, oldest first."""
+        return [self.store.read_record(self._commit_dir, n) for n in self.store.record_names(self._commit_dir)]
+
+    def state(self) -> dict | None:
+        """The newest commit record, or None before seeding."""
+        names = self.store.record_names(self._commit_dir)
+        return self.store.read_record(self._commit_dir, names[-1]) if names else None
+
+    def _committed_attempts(self) -> set[str]:
+        return set(self.store.record_names(self._commit_dir))
+
+    def _seeded(self, state: dict | None) -> dict:
+        state = state or self.state()
+        if state is None:
+            raise RuntimeError(f"{self.name}: no warehouse yet; seed the loader first")
+        return state
+
+    def _history(self, layer: str, schema: T.StructType) -> DataFrame:
+        """Every committed snapshot of a layer as one table, each row with its ``batch``."""
+        done = self._committed_attempts()
+        paths = [p for (seq, attempt), p in sorted(self.store.attempts(self.name, layer).items()) if f"{seq:012d}.{attempt}" in done]
+        return self.store.read_layer(self.name, layer, paths, schema)
+
+    # ----- layers ------------------------------------------------------------
+    def _overlaid(self, layer: str, stored: dict, schema: T.StructType, left: Column | None = None) -> DataFrame:
+        """A whole table with the changes stored since laid over it, newest per key; ``left`` marks keys that left it."""
+        k = self.spec.key_column
+        whole = self.store.read_layer(self.name, f"{layer}_whole", [stored["whole"]], schema).drop("run")
+        if not stored["changes"]:
+            return whole
+        extra = [T.StructField("held", T.BooleanType())] if left is not None else []
+        changes = self.store.read_layer(
+            self.name, layer, stored["changes"], T.StructType([*schema.fields, *extra, T.StructField("batch", T.StringType())])
+        )
+        if stored["repeats"]:
+            newest = Window.partitionBy(k).orderBy(F.desc("run"), F.desc("batch"))
+            changes = changes.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1")
+        # The changes stay below half of the table, usually far below, so they are the side to broadcast.
+        kept = whole.join(changes.select(k), k, "left_anti").select(*schema.names)
+        if left is not None:
+            changes = changes.filter(~left)
+        return kept.unionByName(changes.select(*schema.names))
+
+    def warehouse(self, state: dict | None = None) -> DataFrame:
+        """The warehouse after the newest commit, or after the one whose record is given."""
+        return self._overlaid("dw", self._seeded(state)["warehouse"], self.spec.dw_schema())
+
+    def hold(self, state: dict | None = None) -> DataFrame:
+        """The quarantine after the newest commit, or after the one whose record is given."""
+        state = self._seeded(state)
+        held = self._overlaid("hold", state["hold"], self.spec.hold_schema(), ~F.col("held"))
+        # Rows still held rejoin every run, so the last successful one dates them all.
+        return held if state["held_at"] is None else held.withColumn("InsertDate", wall_time(state["held_at"]))
+
+    def raw_history(self) -> DataFrame:
+        """The extracted rows of every file loaded."""
+        fields = [T.StructField("file_id", T.LongType()), *self.spec.raw_schema().fields, T.StructField("batch", T.StringType())]
+        return self._history("raw", T.StructType(fields))
+
+    def staged_history(self) -> DataFrame:
+        """The staged rows of every successful run, with what became of each."""
+        more = [("outcome", T.StringType()), ("retried", T.BooleanType()), ("batch", T.StringType())]
+        return self._history("stg", T.StructType([*self.spec.stg_schema().fields, *[T.StructField(n, t) for n, t in more]]))
 
-    def _committed_paths(self, layer: str) -> list[str]:
-        """Snapshot folders of a layer that committed batches wrote, oldest first."""
-        done = self.committed_attempts()
-        return [path for attempt, path in sorted(self.store.attempts(self.name, layer).items()) if attempt in done]
+    def run_counts(self) -> DataFrame:
+        """Per applied file: status, failing phase, phase row counts and times."""
+        return self._history("runs", RUNS_SCHEMA).drop("run")
 
     def committed_files(self) -> DataFrame:
-        paths = self._committed_paths("_commits")
-        if not paths:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(*paths)
-
-    def _state(self, layer: str, schema: T.StructType) -> DataFrame:
-        """The layer as the newest committed batch that wrote it left it."""
-        paths = self._committed_paths(layer)
-        if not paths:
-            raise RuntimeError(f"{self.name}: no {layer} yet; seed the loader first")
-        return self.spark.read.schema(schema).parquet(paths[-1])
-
-    def warehouse(self) -> DataFrame:
-        return self._state("dw", self.spec.dw_schema())
+        return self.run_counts().select("file_id", "delivery", "checksum")
 
-    def hold(self) -> DataFrame:
-        return self._state("hold", self.spec.hold_schema())
+    def batches(self) -> DataFrame:
+        """Per batch: its files in order, outcomes, layer sizes after it, and whether it stored warehouse rows.
 
-    def staged_history(self) -> DataFrame | None:
-        paths = self._committed_paths("stg")
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def run_counts(self) -> DataFrame:
-        """Per applied file: status, failing phase and phase row counts."""
-        paths = self._committed_paths("runs")
-        if not paths:
-            return self.spark.createDataFrame([], "file_id bigint, status string")
-        return self.spark.read.parquet(*paths)
+        Sized by the calendar, not by the data.
+        """
+        first = self.store.read_record(self._commit_dir, self.store.record_names(self._commit_dir)[0])
+        stored = []
+        for (seq, attempt), path in self.store.attempts(self.name, "dw").items():
+            if f"{seq:012d}.{attempt}" in self._committed_attempts():
+                stored += [(name[len("batch="):],) for name in self.store.folders(path)]
+        in_order = F.transform(F.array_sort(F.collect_list(F.struct("run_at", "file_id"))), lambda r: r["file_id"])
+        done = F.col("status") == "Succeeded"
+        per_batch = self.run_counts().groupBy("batch").agg(
+            in_order.alias("file_ids"),
+            F.count_if(done).alias("succeeded"),
+            F.count_if(~done).alias("failed"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("inserted", "updated", "unchanged")],
+            F.max_by("held", F.when(done, F.struct("run_at", "file_id"))).alias("_held"),
+        )
+        so_far = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+        rewritten = self.spark.createDataFrame(stored, "batch string").distinct().withColumn("_stored", F.lit(True))
+        return per_batch.join(rewritten, "batch", "left").select(
+            "batch",
+            "file_ids",
+            "succeeded",
+            "failed",
+            "inserted",
+            "updated",
+            "unchanged",
+            F.coalesce(F.last("_held", True).over(so_far), F.lit(first["hold"]["rows"])).cast("long").alias("held"),
+            (F.lit(first["warehouse"]["rows"]) + F.sum("inserted").over(so_far)).cast("long").alias("warehouse_rows"),
+            F.coalesce("_stored", F.lit(False)).alias("warehouse_rewritten"),
+        )
 
     # ----- seeding ---------------------------------------------------------
     def seed(self, warehouse: DataFrame, hold: DataFrame) -> None:
-        """Start from an existing warehouse and hold (batch 0), unless already seeded."""
-        if self.committed_seqs():
+        """Start from an existing warehouse and hold, unless already seeded."""
+        if self.state() is not None:
             return
         s = self.spec
         require_unique(warehouse, s.dw_unique_keys, "seed")
         attempt = uuid.uuid4().hex[:8]
-        self.store.write_snapshot(warehouse.select(*s.dw_columns), self.name, "dw", 0, s.max_records_per_file, attempt)
-        self.store.write_snapshot(hold.select(*s.hold_columns), self.name, "hold", 0, s.max_records_per_file, attempt)
-        self._commit(0, self.spark.createDataFrame([], "file_id bigint"), attempt)
-
-    def _commit(self, seq: int, files: DataFrame, attempt: str) -> None:
-        marker = files.select(F.lit(seq).cast("long").alias("seq"), F.col("file_id").cast("long")).coalesce(1)
-        self.store.write_snapshot(marker, self.name, "_commits", seq, attempt=attempt)
+        rows = Observation()
+        counted = warehouse.select(*s.dw_columns).observe(rows, F.count(F.lit(1)).alias("rows"), F.max(s.surrogate_key).alias("largest"))
+        dw = self.store.write_snapshot(counted, self.name, "dw_whole", 0, s.max_records_per_file, attempt)
+        held = Observation()
+        counted = hold.select(*s.hold_columns).observe(held, F.count(F.lit(1)).alias("rows"), F.count_if(~is_error(s.required)).alias("valid"))
+        quarantine = self.store.write_snapshot(counted, self.name, "hold_whole", 0, s.max_records_per_file, attempt)
+        record = {
+            "seq": 0,
+            "warehouse": _whole(dw, rows.get.get("rows") or 0),
+            "hold": _whole(quarantine, held.get.get("rows") or 0),
+            "largest_key": rows.get.get("largest") or 0,
+            "valid_held": held.get.get("valid") or 0,
+            "held_at": None,
+            "read_to": None,
+        }
+        self.store.write_record(self._commit_dir, f"{0:012d}.{attempt}", record)
 
     # ----- run log -----------------------------------------------------------
-    def _calls(self, runs: DataFrame, seq: int, kind: str, group: str | None) -> DataFrame:
-        # Call ids order the log by delivery: batch, then its starts before its
-        # ends; within one batch and kind the run's file id makes the id unique.
-        # No window or shuffle is needed to number them.
-        file_id = F.col("file_id")
-        fits = file_id.between(F.lit(0), F.lit(_FILE_ID_LIMIT - 1))
-        kind_bit = 0 if kind == "start" else 1
-        base = F.when(
-            fits, F.lit((seq << 42) + (kind_bit << 41)).cast("long") + file_id
-        ).otherwise(F.raise_error(F.lit(f"{self.name}: file id out of range for run-log call ids")).cast("long"))
-        if kind == "start":
-            return runs.select(
-                base.alias("event_id"),
-                F.col("file_id").alias("PipelineID"),
-                F.lit("start").alias("event_type"),
-                F.col("run_at").alias("event_time"),
-                F.lit(self.pipeline_name).alias("PipelineName"),
-                F.lit(group).cast("string").alias("GroupName"),
-                F.lit("Running").alias("Status"),
-                F.lit(None).cast("long").alias("RowsProcessed"),
-                F.lit(None).cast("string").alias("ErrorActivity"),
-                F.lit(None).cast("string").alias("ErrorMessage"),
-            )
-        failed = F.col("status") == "Failed"
-        message = F.when(
-            failed,
-            F.concat(
-                F.lit(f"{self.name} run refused at "),
-                F.col("failed_phase"),
-                F.lit(" (file "),
-                F.col("file_id").cast("string"),
-                F.lit(")"),
-            ),
+    def _log_starts(self, runs: DataFrame, name: str, group: str | None) -> None:
+        calls = runs.select(
+            # A run has one start and one end; a file loaded again after a stop repeats its start.
+            (F.col("file_id") * 2).alias("event_id"),
+            F.col("file_id").alias("PipelineID"),
+            F.lit("start").alias("event_type"),
+            wall_time(utc_now()).alias("event_time"),
+            F.lit(self.pipeline_name).alias("PipelineName"),
+            F.lit(group).cast("string").alias("GroupName"),
+            F.lit("Running").alias("Status"),
+            F.lit(None).cast("long").alias("RowsProcessed"),
+            F.lit(None).cast("string").alias("ErrorActivity"),
+            F.lit(None).cast("string").alias("ErrorMessage"),
         )
-        return runs.select(
-            base.alias("event_id"),
+        calls.write.mode("errorifexists").parquet(f"{self.store.runlog_dir}/{self.name}-start={name}")
+
+    def run_events(self) -> DataFrame:
+        """The loader's own run log: start and end calls of every file's run."""
+        base = self.store.runlog_dir
+        starts = [f"{base}/{n}" for n in self.store.folders(base) if n.startswith(f"{self.name}-start=")]
+        if not starts:
+            return self.spark.createDataFrame([], RUN_EVENT_SCHEMA)
+        columns = F.struct(*[f.name for f in RUN_EVENT_SCHEMA.fields])
+        started = self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(*starts)
+        started = started.groupBy("event_id").agg(F.min_by(columns, "event_time").alias("_call")).select("_call.*")
+        failed = F.col("status") == "Failed"
+        ended = self.run_counts().select(
+            (F.col("file_id") * 2 + 1).alias("event_id"),
             F.col("file_id").alias("PipelineID"),
             F.lit("end").alias("event_type"),
-            F.col("run_at").alias("event_time"),
+            F.col("ended_at").alias("event_time"),
             F.lit(None).cast("string").alias("PipelineName"),
             F.lit(None).cast("string").alias("GroupName"),
             F.col("status").alias("Status"),
             F.col("extracted").alias("RowsProcessed"),
-            F.when(failed, F.concat(F.lit(f"{self.name}."), F.col("failed_phase"))).alias("ErrorActivity"),
-            message.alias("ErrorMessage"),
+            F.when(failed, F.concat(F.lit(f"{self.name}."), "failed_phase")).alias("ErrorActivity"),
+            F.when(
+                failed, F.concat(F.lit(f"{self.name} run refused at "), "failed_phase", F.lit(" (file "), F.col("file_id").cast("string"), F.lit(")"))
+            ).alias("ErrorMessage"),
         )
+        return started.unionByName(ended)
 
-    def _call_dirs(self) -> list[str]:
-        base = self.store.runlog_dir
-        return [
-            f"{base}/{n}"
-            for n in sorted(self.store._children(base))
-            if n.startswith("batch=") and self.store._exists(f"{base}/{n}/_SUCCESS")
-        ]
-
-    def _append_calls(self, calls: DataFrame, seq: int, kind: str, attempt: str) -> None:
-        # A retried batch logs its starts again: for the same file they are copies of one call.
-        path = f"{self.store.runlog_dir}/batch={seq:012d}-{kind}.{attempt}"
-        calls.write.mode("errorifexists").parquet(path)
-
-    def run_events(self) -> DataFrame:
-        """The loader's own run log (start and end calls of every file run)."""
-        from tidemark.plans.runlog import RUN_EVENT_SCHEMA
+    # ----- applying files ---------------------------------------------------
+    def _refuse_split_files(self, runs: DataFrame, delivery: str) -> None:
+        """Refuse a delivery with rows of a loaded file, unless it repeats whole files of another stream.
 
-        dirs = self._call_dirs()
-        if not dirs:
-            return self.spark.createDataFrame([], RUN_EVENT_SCHEMA)
-        return self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(*dirs).dropDuplicates(["event_id"])
+        A stream reads nothing twice, so if it brings rows of a file that it
+        brought before, the file was split. A stream that lost its progress
+        starts over under a new name and brings the old files again, whole.
+        """
+        stream = delivery.rsplit("-", 1)[0]
+        given = runs if "checksum" in runs.columns else runs.withColumn("checksum", F.lit(None))
+        loaded = self.committed_files().select("file_id", F.col("delivery").alias("_by"), F.col("checksum").alias("_loaded"))
+        same = (F.col("checksum") == F.col("_loaded")) & ~F.coalesce(F.col("_by").startswith(f"{stream}-"), F.lit(False))
+        split = given.join(loaded, "file_id").filter(~F.coalesce(same, F.lit(False))).select("file_id").limit(5).collect()
+        if split:
+            raise CheckFailed("land", f"{self.name}: more rows arrived for files already loaded: {[r[0] for r in split]}")
 
-    # ----- applying files ---------------------------------------------------
     def apply(
         self,
         feed: DataFrame,
         runs: DataFrame,
         *,
         batch_by: str = "month",
+        batches_per_commit: int = 1,
         group: str | None = None,
         stop_after_hold_of_batch: int | None = None,
         delivery: str | None = None,
     ) -> list[BatchResult]:
-        """Apply every run in ``runs`` not yet committed, in order, batch by batch.
+        """Apply every run in ``runs`` not yet committed, in order, a few calendar batches at a time.
 
         A stream names each ``delivery``, which holds whole files only. One that
-        is committed is a repetition and is skipped; a new one with rows of a
-        committed file is refused, as the file would be loaded in part.
+        is committed is a repetition and is skipped.
         """
         if delivery is not None:
-            if any(attempt.endswith(f"-{delivery}") for _, attempt in self.committed_attempts()):
+            if any(attempt.endswith(f"_{delivery}") for attempt in self._committed_attempts()):
                 return []
-            split = [r[0] for r in runs.join(self.committed_files(), "file_id", "left_semi").select("file_id").limit(5).collect()]
-            if split:
-                raise CheckFailed("land", f"{self.name}: more rows arrived for files already loaded: {split}")
-        pending = runs.join(self.committed_files().select("file_id"), "file_id", "left_anti")
-        window = F.date_trunc(batch_by, F.col("run_at").cast("timestamp")) if batch_by != "all" else F.lit(0)
-        # The batch boundaries are a handful of calendar windows, not files;
-        # each comes with the range of its run times.
-        windows = (
-            pending.groupBy(window.alias("w"))
-            .agg(F.min("run_at").alias("first"), F.max("run_at").alias("last"))
-            .orderBy("w")
+            self._refuse_split_files(runs, delivery)
+        pending = runs.join(self.committed_files().select("file_id"), "file_id", "left_anti").withColumn("batch", batch_label(batch_by))
+        # The calendar's batches, not files, each with the range of its file ids.
+        batches = (
+            pending.groupBy("batch")
+            .agg(F.min("file_id").alias("first"), F.max("file_id").alias("last"), F.max("run_at").cast("string").alias("read_to"))
+            .orderBy("batch")
             .collect()
         )
         results = []
-        for i, row in enumerate(windows, start=1):
-            batch = pending.filter(window == F.lit(row["w"])) if batch_by != "all" else pending
-            results.append(
-                self._apply_batch(feed, batch, group, stop=(stop_after_hold_of_batch == i), delivery=delivery,
-                    span=None if batch_by == "all" else (row["first"], row["last"]))
-            )
+        for i in range(0, len(batches), batches_per_commit):
+            chosen = batches[i : i + batches_per_commit]
+            stop = stop_after_hold_of_batch == i // batches_per_commit + 1
+            results.append(self._apply_batches(feed, pending, chosen, batch_label(batch_by), group, stop, delivery))
         return results
 
-    def _apply_batch(self, feed: DataFrame, runs: DataFrame, group: str | None, stop: bool, span=None, delivery: str | None = None) -> BatchResult:
+    def _apply_batches(self, feed, pending, batches, batch: Column, group, stop, delivery) -> BatchResult:
         s = self.spec
-        attempt = uuid.uuid4().hex[:8] + (f"-{delivery}" if delivery else "")
-        seqs = self.committed_seqs()
-        seq = (max(seqs) if seqs else 0) + 1
-        runs = runs.select("file_id", "run_at", "present").persist()
-        batch_feed = feed
-        if span is not None:
-            # Landing stamps every row with its run's time, so the batch's rows
-            # lie in its run-time range: the range reaches the Parquet scan as a
-            # pushed filter and the rest of the feed is never read.
-            load_date = F.col(s.load_date_column)
-            batch_feed = batch_feed.filter(load_date.between(wall_time(span[0]), wall_time(span[1])))
-        batch_feed = batch_feed.join(runs.select("file_id"), "file_id", "left_semi")
-        dw0 = self.warehouse()
-        r = Replay(feed=batch_feed, runs=runs, dw0=dw0, hold0=self.hold(), spec=s, state_checked=True)
-        self._append_calls(self._calls(runs, seq, "start", group), seq, "start", attempt)
-
-        log = r.run_log.persist()
-        totals = log.agg(
-            F.count(F.lit(1)).alias("files"),
-            F.count_if(F.col("status") == "Succeeded").alias("ok"),
-            F.coalesce(F.sum("inserted"), F.lit(0)).alias("ins"),
-            F.coalesce(F.sum("updated"), F.lit(0)).alias("upd"),
-        ).first()
-        changes = int(totals["ins"]) + int(totals["upd"])
-        new_dw = r.warehouse
-        if changes:
-            # Checks before the write they protect. The stored warehouse passed
-            # them when it was written, so only what this batch writes is
-            # checked: its written values, its inserted rows, and their keys
-            # against the stored ones.
-            written = r.written_values
-            require_not_null(written, [c for c in s.dw_not_null if c in written.columns], "load")
-            require_not_null(r.inserted_rows, s.dw_not_null, "load")
-            require_unique_after_adding(dw0, r.inserted_rows, s.dw_unique_keys, "load")
-
-        history = r.events.select(
-            "file_id",
+        before = self._seeded(None)
+        seq = before["seq"] + 1
+        attempt = uuid.uuid4().hex[:8] + (f"_{delivery}" if delivery else "")
+        name = f"{seq:012d}.{attempt}"
+        started = utc_now()
+        runs = pending.filter(F.col("batch").between(batches[0]["batch"], batches[-1]["batch"])).persist()
+        # Only these files' rows are read: the range of ids reaches the Parquet scan.
+        ids = F.col("file_id").between(min(b["first"] for b in batches), max(b["last"] for b in batches))
+        rows = feed.filter(ids).join(runs.select("file_id"), "file_id", "left_semi")
+        stored = self.warehouse(before)
+        r = Replay(
+            feed=rows,
+            runs=runs.select("file_id", "run_at", "present"),
+            dw0=stored,
+            hold0=self.hold(before),
+            spec=s,
+            state_checked=True,
+            known_state=(before["largest_key"], before["hold"]["rows"], before["valid_held"]),
+        )
+        self._log_starts(runs, name, group)
+
+        raw = r.versions.join(runs.select("file_id", "batch"), "file_id").select("file_id", *s.core_columns, s.load_date_column, "batch")
+        self._write(raw, "raw", seq, attempt)
+        staged = r.events.select(
             *s.core_columns,
             s.load_date_column,
             F.col("file_id").alias("PipelineID"),
@@ -290,31 +357,105 @@ class EntityLoader:
             s.hash_column,
             "outcome",
             F.col("_retried").alias("retried"),
+            batch.alias("batch"),
         )
-        self.store.write_snapshot(history, self.name, "stg", seq, s.max_records_per_file, attempt)
-        self.store.write_snapshot(r.hold.select(*s.hold_columns), self.name, "hold", seq, s.max_records_per_file, attempt)
+        outcomes = {what: F.count_if(F.col("outcome") == what) for what in ("inserted", "updated")}
+        effect = self._write(staged, "stg", seq, attempt, **outcomes)
+        changed_hold = r.hold_changes(batch)
+        hold_effect = self._write(changed_hold, "hold", seq, attempt, rows=F.count(F.lit(1)))
         if stop:
             raise StopRequested(f"stopped after the hold write of batch {seq}")
-        if changes:
-            self.store.write_snapshot(new_dw.select(*s.dw_columns), self.name, "dw", seq, s.max_records_per_file, attempt)
-        self._append_calls(self._calls(log, seq, "end", group), seq, "end", attempt)
-        self.store.write_snapshot(log, self.name, "runs", seq, attempt=attempt)
-        self._commit(seq, runs.select("file_id"), attempt)
-        result = BatchResult(
-            seq=seq,
-            files=int(totals["files"]),
-            succeeded=int(totals["ok"]),
-            failed=int(totals["files"]) - int(totals["ok"]),
-            inserted=int(totals["ins"]),
-            updated=int(totals["upd"]),
-            warehouse_written=bool(changes),
+
+        dw_effect = {"rows": 0, "largest": None}
+        if effect["inserted"] + effect["updated"]:
+            if effect["inserted"]:
+                require_unique_after_adding(stored, r.inserted_rows, s.dw_unique_keys, "load")
+            nulls = {f"_null_{c}": F.count_if(F.col(c).isNull()) for c in s.dw_not_null}
+            dw_effect = self._write(
+                r.warehouse_changes(batch), "dw", seq, attempt, rows=F.count(F.lit(1)), largest=F.max(s.surrogate_key), **nulls
+            )
+            # Nobody reads these rows before the commit, so this refuses them in time.
+            missing = {c: dw_effect[f"_null_{c}"] for c in s.dw_not_null if dw_effect[f"_null_{c}"]}
+            if missing:
+                raise CheckFailed("load", f"{self.name}: NULL in required columns: {missing}")
+
+        given = runs.select("file_id", "batch", F.col("checksum").cast("decimal(38,0)") if "checksum" in runs.columns else F.lit(None).cast("decimal(38,0)").alias("checksum"))
+        log = r.run_log.join(given, "file_id").withColumns(
+            {"started_at": wall_time(started), "ended_at": wall_time(utc_now()), "delivery": F.lit(delivery).cast("string")}
         )
+        done = F.col("status") == "Succeeded"
+        last = F.max(F.when(done, F.struct("run_at", "file_id", "held")))
+        totals = self._write(
+            log.select(*RUNS_SCHEMA.names), "runs", seq, attempt, files=F.count(F.lit(1)), succeeded=F.count_if(done), at=last["run_at"].cast("string"), held=last["held"]
+        )
+
+        record = self._record(before, seq, attempt, len(batches), effect, hold_effect, dw_effect, totals)
+        record["read_to"] = max(b["read_to"] for b in batches)
+        if before["read_to"] is not None:
+            record["read_to"] = max(record["read_to"], before["read_to"])
+        self.store.write_record(self._commit_dir, name, record)
         # Cached frames of a finished batch would only slow the planning of
         # every later query, which is matched against each cached plan.
-        log.unpersist()
         runs.unpersist()
         r.release()
-        return result
+        return BatchResult(
+            seq=seq,
+            files=totals["files"],
+            succeeded=totals["succeeded"],
+            failed=totals["files"] - totals["succeeded"],
+            inserted=effect["inserted"],
+            updated=effect["updated"],
+            warehouse_written=dw_effect["rows"] > 0,
+        )
+
+    def _write(self, df: DataFrame, layer: str, seq: int, attempt: str, **counts: Column) -> dict:
+        """Write a layer's rows of one commit, a folder per batch, and return what was counted on the way."""
+        by = None if layer == "runs" else "batch"
+        if by:
+            df = df.hint("rebalance", "batch")
+        taken = Observation()
+        if counts:
+            df = df.observe(taken, *[c.alias(n) for n, c in counts.items()])
+        self.store.write_snapshot(df, self.name, layer, seq, self.spec.max_records_per_file, attempt, by)
+        return dict(taken.get) if counts else {}
+
+    def _record(self, before, seq, attempt, n_batches, effect, hold_effect, dw_effect, totals) -> dict:
+        """The commit record of the new state; stored changes that have grown large are merged into a new whole first."""
+        record = {
+            "seq": seq,
+            "largest_key": max(before["largest_key"], dw_effect["largest"] or 0),
+            # Valid held rows load at the first run that succeeds.
+            "valid_held": 0 if totals["succeeded"] else before["valid_held"],
+            "held_at": totals["at"] or before["held_at"],
+            "since": before["read_to"],
+            "files": totals["files"],
+            "changed": dw_effect["rows"],
+            "compacted": False,
+        }
+        sizes = {"warehouse": before["warehouse"]["rows"] + effect["inserted"], "hold": before["hold"]["rows"]}
+        if totals["succeeded"]:
+            sizes["hold"] = totals["held"]
+        for part, layer, written in (("warehouse", "dw", dw_effect["rows"]), ("hold", "hold", hold_effect["rows"])):
+            stored = dict(before[part], rows=sizes[part])
+            if written:
+                path = f"{self.store.layer_dir(self.name, layer)}/run={seq:012d}.{attempt}"
+                stored["repeats"] = bool(stored["changes"]) or n_batches > 1
+                stored["changes"] = [*stored["changes"], path]
+                stored["changed_rows"] += written
+            record[part] = stored
+        for part, layer, read in (("warehouse", "dw", self.warehouse), ("hold", "hold", self.hold)):
+            stored = record[part]
+            if stored["repeats"] and stored["changed_rows"] >= MERGE_SHARE * stored["rows"]:
+                whole = self.store.write_snapshot(read(record), self.name, f"{layer}_whole", seq, self.spec.max_records_per_file, attempt)
+                record[part] = _whole(whole, stored["rows"])
+                record["compacted"] = record["compacted"] or part == "warehouse"
+        record["rows_written"] = record["changed"] + (record["warehouse"]["rows"] if record["compacted"] else 0)
+        return record
+
+
+def _whole(path: str, rows: int) -> dict:
+    """A table stored whole, without later changes."""
+    return {"whole": path, "rows": rows, "changes": [], "changed_rows": 0, "repeats": False}
 
 
 def require_file_present(runs: DataFrame, entity: str) -> None:

@@ -40,7 +40,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import canonical_key
@@ -63,11 +63,12 @@ def runs_from_feed_files(feed_files: DataFrame, table: str | None = None) -> Dat
 
 
 def runs_from_feed(feed: DataFrame, spec: EntitySpec = CLAIM) -> DataFrame:
-    """One run per file that has landed rows, stamped with its landing time."""
+    """One run per file that has landed rows, stamped with its landing time and a checksum of its rows."""
+    row = F.xxhash64(*spec.text_columns).cast("decimal(20,0)")
     return (
         feed.groupBy("file_id")
-        .agg(F.max(spec.load_date_column).alias("run_at"))
-        .select("file_id", "run_at", F.lit(True).alias("present"))
+        .agg(F.max(spec.load_date_column).alias("run_at"), F.sum(row).alias("checksum"))
+        .select("file_id", "run_at", F.lit(True).alias("present"), "checksum")
     )
 
 
@@ -84,6 +85,9 @@ class Replay:
     # True when ``dw0`` is a snapshot this library wrote, so its unique keys
     # were checked at that write and need no new pass over it.
     state_checked: bool = False
+    # What the writer of that snapshot recorded, so that no pass counts it again:
+    # largest surrogate key, rows in the hold, valid rows among them.
+    known_state: tuple[int, int, int] | None = None
 
     # ----- inputs ---------------------------------------------------------
     @cached_property
@@ -183,6 +187,8 @@ class Replay:
         so only its largest key is read.
         """
         s = self.spec
+        if self.known_state is not None:
+            return {"max_sk": self.known_state[0]}
         nk = F.col(s.natural_key)
         aggs = [F.max(s.surrogate_key).alias("max_sk")]
         if not self.state_checked:
@@ -199,6 +205,8 @@ class Replay:
     @cached_property
     def _hold0_summary(self):
         """One pass over the starting hold: its rows, and those that are in fact valid."""
+        if self.known_state is not None:
+            return {"rows": self.known_state[1], "valid": self.known_state[2]}
         return self.hold0.agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(~is_error(self.spec.required)).alias("valid")
         ).first()
@@ -369,7 +377,8 @@ class Replay:
         Columns: core columns, ``file_id``, ``run_at``, ``LoadDate``,
         ``RowHash``, ``_valid``, ``_retried`` (a valid held row loaded at the
         first run), ``_held_before``, ``outcome``, ``DataChangeCode``,
-        ``_in_dw`` and ``_dw_hash`` (the key in the starting warehouse).
+        ``_in_dw``, ``_dw_hash`` and ``_dw_row`` (the key in the starting
+        warehouse, and the columns that no run overwrites).
         """
         s = self.spec
         k, h = s.key_column, s.hash_column
@@ -395,7 +404,8 @@ class Replay:
                 .withColumn("_retried", F.lit(True))
             )
             arrivals = arrivals.unionByName(rejoined)
-        stored = self.dw0.select(k, F.col(h).alias("_dw_hash"), F.lit(True).alias("_in_dw"))
+        identity = F.struct(s.surrogate_key, "IsCurrent", "EffectiveStartDate", "EffectiveEndDate")
+        stored = self.dw0.select(k, F.col(h).alias("_dw_hash"), F.lit(True).alias("_in_dw"), identity.alias("_dw_row"))
         held = self.hold0.select(k, F.lit(True).alias("_in_hold0"))
         e = arrivals.join(stored, k, "left").join(held, k, "left")
         w = Window.partitionBy(k).orderBy(*RUN_ORDER)
@@ -515,6 +525,60 @@ class Replay:
             "_writes",
         )
 
+    def warehouse_changes(self, batch: Column) -> DataFrame:
+        """Whole warehouse rows as each batch of runs leaves them, for the keys it writes.
+
+        ``batch`` names a run's batch from its ``run_at``.
+        """
+        s = self.spec
+        k, sk = s.key_column, s.surrogate_key
+        newest = Window.partitionBy(k, "batch").orderBy(*[F.desc(c) for c in RUN_ORDER])
+        writes = self.events.filter(F.col("outcome").isin("inserted", "updated")).withColumn("batch", batch)
+        writes = writes.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1")
+        numbered = self.inserted_rows.select(k, F.col(sk).alias("_new_key"))
+        stored = F.col("_dw_row")
+        return writes.join(numbered, k, "left").select(
+            F.coalesce("_new_key", stored[sk]).alias(sk),
+            *s.core_columns,
+            F.when(F.col("_in_dw"), stored["IsCurrent"]).otherwise(F.lit(True)).alias("IsCurrent"),
+            F.when(F.col("_in_dw"), stored["EffectiveStartDate"]).otherwise(F.col("_key_inserted_at")).alias("EffectiveStartDate"),
+            stored["EffectiveEndDate"].alias("EffectiveEndDate"),
+            F.col("run_at").alias("LastUpdatedDate"),
+            F.col("file_id").alias("PipelineID"),
+            s.hash_column,
+            "batch",
+        )
+
+    def hold_changes(self, batch: Column) -> DataFrame:
+        """What each batch of runs changes in the hold: rows ``held`` after it, and keys that left it."""
+        s = self.spec
+        per_batch = Window.partitionBy(s.key_column, "batch")
+        e = self.events.withColumn("batch", batch).withColumns(
+            {
+                "_nth": F.row_number().over(per_batch.orderBy(*[F.desc(c) for c in RUN_ORDER])),
+                "_was_held": F.max("_held_before").over(per_batch),
+            }
+        )
+        return e.filter((F.col("_nth") == 1) & (~F.col("_valid") | F.col("_was_held"))).select(
+            *s.core_columns, F.col("run_at").alias("InsertDate"), "HoldReason", (~F.col("_valid")).alias("held"), "batch"
+        )
+
+    def versions_written(self) -> DataFrame:
+        """Every version of every key: the stored one, then one per insert or overwrite, numbered from 1."""
+        s = self.spec
+        k = s.key_column
+        stored = self.dw0.select(*s.core_columns, s.hash_column, "PipelineID", F.col("LastUpdatedDate").alias("_from"), F.lit(1).alias("version"))
+        order = Window.partitionBy(k).orderBy(*RUN_ORDER)
+        written = self.events.filter(F.col("outcome").isin("inserted", "updated")).select(
+            *s.core_columns,
+            s.hash_column,
+            F.col("file_id").alias("PipelineID"),
+            F.col("run_at").alias("_from"),
+            (F.row_number().over(order) + F.col("_in_dw").cast("int")).alias("version"),
+        )
+        following = Window.partitionBy(k).orderBy("version")
+        return stored.unionByName(written).withColumn("_to", F.lead("_from").over(following))
+
     @cached_property
     def warehouse(self) -> DataFrame:
         """The warehouse after every successful run."""

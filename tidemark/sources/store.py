@@ -23,14 +23,20 @@ same code works on local disk, HDFS or an object store.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.plans.runlog import RUN_EVENT_SCHEMA
 
 
+# Runs that are not a file's own, such as group runs, are numbered from here.
+FIRST_RUN_ID = 1 << 61
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,12 +55,40 @@ class SnapshotStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder."""
+        return sorted(self._children(path))
+
     def _file_names(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isFile()]
 
+    # ----- small records --------------------------------------------------
+    def record_names(self, folder: str) -> list[str]:
+        """Names of the records in a folder, oldest first."""
+        return sorted(n[:-5] for n in self._file_names(folder) if n.endswith(".json"))
+
+    def write_record(self, folder: str, name: str, content: dict) -> None:
+        """Write a small JSON record under a new name; readers see all of it or nothing."""
+        path = f"{folder}/{name}.json"
+        if self._exists(path):
+            raise FileExistsError(path)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex[:8]}"
+        out = self._fs.create(self._Path(draft), False)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        if not self._fs.rename(self._Path(draft), self._Path(path)):
+            raise OSError(f"could not write {path}")
+
+    def read_record(self, folder: str, name: str) -> dict:
+        stream = self._fs.open(self._Path(f"{folder}/{name}.json"))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     # ----- snapshots -----------------------------------------------------
     def layer_dir(self, entity: str, layer: str) -> str:
         return f"{self.root}/{entity}/{layer}"
@@ -95,14 +129,22 @@ class SnapshotStore:
         return int(run_id) in self._complete(entity, layer)
 
     def write_snapshot(
-        self, df: DataFrame, entity: str, layer: str, run_id: int, max_records: int | None = None, attempt: str | None = None
+        self,
+        df: DataFrame,
+        entity: str,
+        layer: str,
+        run_id: int,
+        max_records: int | None = None,
+        attempt: str | None = None,
+        by: str | None = None,
     ) -> str:
         """Write ``df`` as the complete snapshot of ``layer`` for ``run_id``.
 
         ``max_records`` bounds the rows of every written file. Without an
         ``attempt``, an existing complete snapshot of the same run is left as
         it is. Writers whose rerun may hold other rows name their attempt, and
-        read the one that they committed.
+        read the one that they committed. ``by`` puts the rows of each value
+        of a column into a folder of their own.
         """
         if attempt is None:
             found = self._complete(entity, layer)
@@ -112,12 +154,21 @@ class SnapshotStore:
         w = df.write.mode("errorifexists")
         if max_records:
             w = w.option("maxRecordsPerFile", int(max_records))
+        if by:
+            w = w.partitionBy(by)
         w.parquet(path)
         return path
 
     def read_snapshot(self, entity: str, layer: str, run_id: int, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.snapshot_path(entity, layer, run_id))
 
+    def read_layer(self, entity: str, layer: str, paths: list[str], schema: T.StructType) -> DataFrame:
+        """Several snapshots as one table; ``run`` tells them apart, in the order they were written."""
+        if not paths:
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+        whole = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+        return self.spark.read.option("basePath", self.layer_dir(entity, layer)).schema(whole).parquet(*paths)
+
     def read_latest(self, entity: str, layer: str, schema) -> DataFrame | None:
         run = self.latest_run(entity, layer)
         if run is None:
@@ -130,10 +181,13 @@ class SnapshotStore:
         return f"{self.root}/_runlog"
 
     def next_pipeline_id(self) -> int:
-        """One writer per store: the next run id is the logged maximum plus one."""
+        """One writer per store: the next run id is the logged maximum plus one.
+
+        File runs are known by their file's id, so these start far above them.
+        """
         names = self._children(self.runlog_dir)
         ids = [int(n.split("=")[1].split("-")[0]) for n in names if n.startswith("call=")]
-        return (max(ids) + 1) if ids else 1
+        return max([FIRST_RUN_ID - 1, *ids]) + 1
 
     def append_call(
         self,
@@ -151,7 +205,7 @@ class SnapshotStore:
         """Append one start or end call of a run (one tiny file, never rewritten)."""
         seq = len([n for n in self._children(self.runlog_dir) if n.startswith("call=")])
         row = (
-            seq,
+            int(pipeline_id) * 2 + (event_type == "end"),
             int(pipeline_id),
             event_type,
             event_time,

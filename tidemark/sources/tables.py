@@ -20,6 +20,15 @@ def feed_schema(spec: EntitySpec = CLAIM) -> T.StructType:
     return T.StructType([T.StructField("file_id", T.LongType())] + spec.src_schema().fields)
 
 
+CSV_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("SourceTableName", T.StringType()),
+        T.StructField("run_at", T.TimestampNTZType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 FEED_FILES_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -87,19 +96,29 @@ def _read(spark: SparkSession, base: str, name: str, schema: T.StructType) -> Da
 
 
 def read_feed(spark: SparkSession, base: str, spec: EntitySpec = CLAIM) -> DataFrame:
-    return _read(spark, base, "claim_feed", feed_schema(spec))
+    return _read(spark, base, spec.tables.records, feed_schema(spec))
 
 
 def read_feed_files(spark: SparkSession, base: str) -> DataFrame:
     return _read(spark, base, "feed_files", FEED_FILES_SCHEMA)
 
 
+def read_csv_files(spark: SparkSession, base: str, spec: EntitySpec) -> DataFrame:
+    """An entity's files with their CSV text."""
+    files = _read(spark, base, spec.tables.files, CSV_FILES_SCHEMA)
+    return files.filter(F.col("SourceTableName") == spec.name).drop("SourceTableName")
+
+
 def read_warehouse(spark: SparkSession, base: str, spec: EntitySpec = CLAIM) -> DataFrame:
-    return _read(spark, base, "claim_warehouse", spec.dw_schema())
+    """The entity's stored warehouse; empty if it has none yet."""
+    name = spec.tables.warehouse
+    return _read(spark, base, name, spec.dw_schema()) if name else spark.createDataFrame([], spec.dw_schema())
 
 
 def read_hold(spark: SparkSession, base: str, spec: EntitySpec = CLAIM) -> DataFrame:
-    return _read(spark, base, "claim_hold", spec.hold_schema())
+    """The entity's stored quarantine; empty if it has none yet."""
+    name = spec.tables.hold
+    return _read(spark, base, name, spec.hold_schema()) if name else spark.createDataFrame([], spec.hold_schema())
 
 
 def read_run_events(spark: SparkSession, base: str) -> DataFrame:

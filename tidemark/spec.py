@@ -51,6 +51,22 @@ DEFAULT_DATE_FORMATS = (
 )
 
 
+@dataclass(frozen=True)
+class EntityTables:
+    """The tables an entity is loaded from.
+
+    ``files`` lists its files, one load run each. ``records`` holds their
+    records as text; without it, each row of ``files`` carries the file's CSV
+    text in ``content``. An entity without ``warehouse`` and ``hold`` starts
+    from nothing.
+    """
+
+    files: str
+    records: str | None = None
+    warehouse: str | None = None
+    hold: str | None = None
+
+
 @dataclass(frozen=True)
 class EntitySpec:
     """Everything the loader needs to know about one entity.
@@ -76,6 +92,7 @@ class EntitySpec:
     null_safe_hash: bool = False
     max_records_per_file: int = 150_000
     dw_required: tuple[str, ...] = field(default=())
+    tables: EntityTables | None = None
 
     # ----- column lists -------------------------------------------------
     @property
@@ -196,4 +213,25 @@ CLAIM = EntitySpec(
         BusinessColumn("AdjudicationDate", DATE),
     ),
     required=("MemberID", "ProviderID"),
+    tables=EntityTables("feed_files", "claim_feed", "claim_warehouse", "claim_hold"),
 )
+
+# Health-plan members, received as roster files.
+MEMBER = EntitySpec(
+    name="Member",
+    natural_key="MemberID",
+    business_columns=(
+        BusinessColumn("MemberID"),
+        BusinessColumn("FullName", width=80),
+        BusinessColumn("BirthDate", DATE),
+        BusinessColumn("PlanCode"),
+        BusinessColumn("CoverageFrom", DATE),
+        BusinessColumn("CoverageTo", DATE),
+    ),
+    required=("BirthDate", "PlanCode"),
+    surrogate_key="MemberSK",
+    tables=EntityTables("member_files"),
+)
+
+# Every entity the library loads, by the source table name of the load configuration.
+ENTITIES = {spec.name: spec for spec in (CLAIM, MEMBER)}

@@ -12,7 +12,7 @@ before the warehouse.
 
 from __future__ import annotations
 
-import zlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,18 @@ from tidemark.spec import CLAIM, EntitySpec
 from tidemark.streaming.sources import read_table_stream
 
 
+def stream_name(store: SnapshotStore, checkpoint: str) -> str:
+    """The stream's own name, kept in its checkpoint folder.
+
+    Batch numbers start anew when a checkpoint is lost. So does the name, so
+    that the loader does not take new files for old ones.
+    """
+    folder = f"{checkpoint}/stream"
+    if not store.record_names(folder):
+        store.write_record(folder, uuid.uuid4().hex[:12], {})
+    return store.record_names(folder)[0]
+
+
 def start_claim_stream(
     records: DataFrame,
     loader: EntityLoader,
@@ -37,8 +49,7 @@ def start_claim_stream(
 ) -> StreamingQuery:
     """Start loading a stream of landed claim records with ``loader``."""
     spec: EntitySpec = loader.spec
-    # Batch numbers start anew with each checkpoint folder.
-    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
+    stream = stream_name(loader.store, checkpoint)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         runs = runs_from_feed(batch, spec)
