@@ -1,4 +1,4 @@
-"""A plain-Python, one-file-at-a-time model of the claim load, used as a test oracle.
+"""A plain-Python, one-file-at-a-time model of an entity's load, used as a test oracle.
 
 It shares no code with the library: typing, hashing, validation and the
 run-by-run state changes are written out here with dictionaries, exactly as a
@@ -23,7 +23,7 @@ BUSINESS = [
     "ClaimStatus",
     "AdjudicationDate",
 ]
-DATES = {"ServiceFromDate", "ServiceToDate", "AdjudicationDate"}
+DATES = {"ServiceFromDate", "ServiceToDate", "AdjudicationDate", "BirthDate", "CoverageFrom", "CoverageTo"}
 AMOUNTS = {"PaidAmount", "BilledAmount"}
 WIDTHS = {c: 20 for c in BUSINESS} | {"SourceSystem": 50}
 SYSTEM = "CSV-IMPORT"
@@ -97,21 +97,32 @@ def as_text(v):
     return v
 
 
-def fingerprint(row):
-    parts = [as_text(row[c]) for c in BUSINESS + ["SourceSystem"]]
+def fingerprint(row, entity=None):
+    parts = [as_text(row[c]) for c in (entity or Claims).business + ["SourceSystem"]]
     return hashlib.md5("~".join(p for p in parts if p is not None).encode("utf-8")).digest()
 
 
-def hold_reason(row):
-    reason = "".join(f"{c}; " for c in ("MemberID", "ProviderID") if row[c] is None)
+def hold_reason(row, entity=None):
+    reason = "".join(f"{c}; " for c in (entity or Claims).required if row[c] is None)
     return reason or None
 
 
-def valid(row):
-    return row["MemberID"] is not None and row["ProviderID"] is not None
+def valid(row, entity=None):
+    return all(row[c] is not None for c in (entity or Claims).required)
 
 
-def run_files(feed_rows, files, warehouse, hold):
+class Claims:
+    key, surrogate, business, required = "ClaimID", "ClaimSK", BUSINESS, ("MemberID", "ProviderID")
+    widths = WIDTHS
+
+
+class Members:
+    key, surrogate, required = "MemberID", "MemberSK", ("BirthDate", "PlanCode")
+    business = ["MemberID", "FullName", "BirthDate", "PlanCode", "CoverageFrom", "CoverageTo"]
+    widths = {c: 20 for c in business} | {"FullName": 80, "SourceSystem": 50}
+
+
+def run_files(feed_rows, files, warehouse, hold, entity=Claims):
     """Apply ``files`` (dicts with file_id, run_at, byte_size) in order.
 
     Returns (warehouse by key, hold by key, per-file log, per-(file, key) outcomes).
@@ -121,7 +132,7 @@ def run_files(feed_rows, files, warehouse, hold):
     by_file = {}
     for r in feed_rows:
         by_file.setdefault(r["file_id"], []).append(r)
-    next_sk = max([r["ClaimSK"] for r in warehouse] or [0]) + 1
+    next_sk = max([r[entity.surrogate] for r in warehouse] or [0]) + 1
     log, outcomes = [], []
     for f in sorted(files, key=lambda x: (x["run_at"], x["file_id"])):
         rows = by_file.get(f["file_id"], []) if f["byte_size"] is not None else []
@@ -131,22 +142,22 @@ def run_files(feed_rows, files, warehouse, hold):
         if f["byte_size"] is None:
             entry["failed_phase"] = "land"
             continue
-        entry["dropped"] = sum(1 for r in rows if r["ClaimID"] is None)
+        entry["dropped"] = sum(1 for r in rows if r[entity.key] is None)
         extracted = {}
         conflict = False
         for r in rows:
-            if r["ClaimID"] is None:
+            if r[entity.key] is None:
                 continue
-            t = {c: typed(r[c], c) for c in BUSINESS}
+            t = {c: typed(r[c], c) for c in entity.business}
             t["SourceSystem"] = SYSTEM
-            t["AlternateKey"] = business_key(SYSTEM, t["ClaimID"])
+            t["AlternateKey"] = business_key(SYSTEM, t[entity.key])
             t["LoadDate"] = r["LoadDate"]
             prev = extracted.get(t["AlternateKey"])
-            if prev is not None and any(prev[c] != t[c] for c in BUSINESS):
+            if prev is not None and any(prev[c] != t[c] for c in entity.business):
                 conflict = True
             extracted.setdefault(t["AlternateKey"], t)
-        entry["extracted"] = len({tuple(typed(r[c], c) for c in BUSINESS) for r in rows if r["ClaimID"] is not None})
-        if any(r[c] is not None and len(r[c]) > w for r in rows for c, w in WIDTHS.items()):
+        entry["extracted"] = len({tuple(typed(r[c], c) for c in entity.business) for r in rows if r[entity.key] is not None})
+        if any(r[c] is not None and len(r[c]) > w for r in rows for c, w in entity.widths.items()):
             entry["failed_phase"] = "land"
             continue
         if conflict:
@@ -161,19 +172,19 @@ def run_files(feed_rows, files, warehouse, hold):
         new_ids = {}
         plan = {}
         for k, r in staged.items():
-            if not valid(r):
+            if not valid(r, entity):
                 continue
-            h = fingerprint(r)
+            h = fingerprint(r, entity)
             if k not in dw:
                 plan[k] = ("inserted", h)
-                new_ids.setdefault(r["ClaimID"], set()).add(k)
+                new_ids.setdefault(r[entity.key], set()).add(k)
             elif dw[k]["RowHash"] is None or dw[k]["RowHash"] != h:
                 plan[k] = ("updated", h)
             else:
                 plan[k] = ("unchanged", h)
         existing_ids = {}
         for k, r in dw.items():
-            existing_ids.setdefault(r["ClaimID"], set()).add(k)
+            existing_ids.setdefault(r[entity.key], set()).add(k)
         if any(len(ks) > 1 for ks in existing_ids.values()) or any(
             len(ks) > 1 or cid in existing_ids for cid, ks in new_ids.items()
         ):
@@ -181,12 +192,12 @@ def run_files(feed_rows, files, warehouse, hold):
             continue
         entry["status"] = "Succeeded"
         entry["retried"] = retried
-        entry["staged"] = sum(1 for r in staged.values() if valid(r))
+        entry["staged"] = sum(1 for r in staged.values() if valid(r, entity))
         new_hold = {}
         for k, r in staged.items():
-            if not valid(r):
-                new_hold[k] = {**{c: r[c] for c in ["AlternateKey", "SourceSystem"] + BUSINESS},
-                               "InsertDate": f["run_at"], "HoldReason": hold_reason(r)}
+            if not valid(r, entity):
+                new_hold[k] = {**{c: r[c] for c in ["AlternateKey", "SourceSystem"] + entity.business},
+                               "InsertDate": f["run_at"], "HoldReason": hold_reason(r, entity)}
         held = new_hold
         entry["held"] = len(held)
         counts = {"inserted": 0, "updated": 0, "unchanged": 0}
@@ -195,13 +206,13 @@ def run_files(feed_rows, files, warehouse, hold):
             counts[what] += 1
             r = staged[k]
             if what == "inserted":
-                dw[k] = {**{c: r[c] for c in ["AlternateKey", "SourceSystem"] + BUSINESS},
-                         "ClaimSK": next_sk, "IsCurrent": True, "EffectiveStartDate": f["run_at"],
+                dw[k] = {**{c: r[c] for c in ["AlternateKey", "SourceSystem"] + entity.business},
+                         entity.surrogate: next_sk, "IsCurrent": True, "EffectiveStartDate": f["run_at"],
                          "EffectiveEndDate": None, "LastUpdatedDate": f["run_at"],
                          "PipelineID": f["file_id"], "RowHash": h}
                 next_sk += 1
             elif what == "updated":
-                dw[k].update({c: r[c] for c in ["SourceSystem"] + BUSINESS})
+                dw[k].update({c: r[c] for c in ["SourceSystem"] + entity.business})
                 dw[k].update({"RowHash": h, "PipelineID": f["file_id"], "LastUpdatedDate": f["run_at"]})
         entry.update(counts)
         for k in extracted:

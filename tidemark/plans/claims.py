@@ -21,6 +21,7 @@ from tidemark.functions.times import wall_time
 from tidemark.plans import duckdb_typing as _d
 from tidemark.operators.load import classify, load_conflicts, max_surrogate, merge_scd1, new_rows
 from tidemark.operators.stage import quarantine, stage
+from tidemark.plans.entities import load_entity
 from tidemark.plans.replay import RUN_ORDER, Replay, runs_from_feed_files
 from tidemark.sources import tables
 from tidemark.spec import CLAIM
@@ -52,18 +53,18 @@ def feed_replay(spark: SparkSession, base: str, since=None) -> Replay:
 
 # ----- full history --------------------------------------------------------
 def claims_feed_load(spark: SparkSession, base: str) -> DataFrame:
-    """The claim warehouse after loading every landed file in order."""
-    return feed_replay(spark, base).warehouse
+    """The claim warehouse after loading every landed file in order, with all layers and the run log stored."""
+    return load_entity(spark, base, SPEC).warehouse()
 
 
 def claims_feed_hold(spark: SparkSession, base: str) -> DataFrame:
-    """The quarantine left after loading every landed file in order."""
-    return feed_replay(spark, base).hold
+    """The quarantine left after loading every landed file in order, with all layers and the run log stored."""
+    return load_entity(spark, base, SPEC).hold()
 
 
 def claims_feed_run_log(spark: SparkSession, base: str) -> DataFrame:
-    """Per file: run outcome, failing phase and phase row counts."""
-    return feed_replay(spark, base).run_log
+    """Per file: run outcome, failing phase and phase row counts, as the load logged them."""
+    return load_entity(spark, base, SPEC).run_counts().drop("batch", "started_at", "ended_at", "delivery", "checksum")
 
 
 def claims_layer_counts_final(spark: SparkSession, base: str) -> DataFrame:
@@ -77,6 +78,21 @@ def claims_change_history(spark: SparkSession, base: str) -> DataFrame:
     return e.select("file_id", K, SPEC.natural_key, "outcome", "DataChangeCode")
 
 
+def claims_scd2_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every claim, stored or written by a run, with the time during which it was current."""
+    v = feed_replay(spark, base).versions_written()
+    return v.select(
+        SPEC.natural_key,
+        F.col("version").cast("int").alias("version"),
+        *[c for c in SPEC.core_columns if c != SPEC.natural_key],
+        F.col("_from").alias("EffectiveStartDate"),
+        F.col("_to").alias("EffectiveEndDate"),
+        F.col("_last").alias("IsCurrent"),
+        "PipelineID",
+        SPEC.hash_column,
+    )
+
+
 def hold_age_final(spark: SparkSession, base: str) -> DataFrame:
     """Per key left in quarantine: held since when, and how many runs retried it."""
     return feed_replay(spark, base).hold_age

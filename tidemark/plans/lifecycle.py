@@ -1,9 +1,11 @@
-"""Persisted-layer jobs: bounded snapshot rewrites and restart after a stop."""
+"""Persisted-layer jobs: bounded snapshot rewrites, daily batches, weekly refreshes, and restart after a stop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.plans.entities import load_entity
 from tidemark.plans.loader import EntityLoader, StopRequested
 from tidemark.plans.replay import runs_from_feed_files
 from tidemark.session import scratch_dir
@@ -47,3 +49,35 @@ def load_with_restart(spark: SparkSession, base: str, root: str, stop_at_batch:
 def claims_restart_resume(spark: SparkSession, base: str) -> DataFrame:
     """The warehouse reached by a load that stopped between its hold and warehouse writes and resumed."""
     return load_with_restart(spark, base, scratch_dir(spark, "restart")).warehouse()
+
+
+# Days of files that a backfill computes together; a stop repeats at most these.
+DAYS_PER_COMMIT = 92
+
+
+def claims_loader_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Per day of files: outcomes, sizes of the layers after it, and whether it stored warehouse rows."""
+    daily = load_entity(spark, base, SPEC, batch_by="day", batches_per_commit=DAYS_PER_COMMIT).batches()
+    return daily.withColumn("batch", F.col("batch").cast("date")).withColumnRenamed("batch", "batch_date")
+
+
+def refreshes(loader: EntityLoader) -> DataFrame:
+    """Per weekly refresh of a loader: how far it had read, and what it read and wrote."""
+    rows = [
+        (c["last_batch"], c["since"], c["files"], c["changed"], c["warehouse"]["rows"], c["rows_written"], c["compacted"])
+        for c in loader.commits()
+        if c["seq"]
+    ]
+    told = loader.spark.createDataFrame(
+        rows, "week string, since string, files bigint, changed bigint, warehouse_rows bigint, rows_written bigint, compacted boolean"
+    )
+    # A week's files are refreshed on the Monday after it.
+    monday = F.date_add(F.col("week").cast("date"), 7).cast("timestamp_ntz")
+    return told.select(
+        monday.alias("refresh_at"), F.col("since").cast("timestamp_ntz").alias("since"), "files", "changed", "warehouse_rows", "rows_written", "compacted"
+    )
+
+
+def claims_weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the warehouse each Monday with the files since the last refresh; one row per refresh."""
+    return refreshes(load_entity(spark, base, SPEC, batch_by="week"))

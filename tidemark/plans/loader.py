@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.times import wall_time
-from tidemark.functions.validation import is_error
-from tidemark.operators.checks import CheckFailed, require_unique, require_unique_after_adding
+from tidemark.functions.validation import hold_reason, is_error
+from tidemark.operators.checks import CheckFailed, require_unique_after_adding, unique_violations
 from tidemark.plans.replay import Replay
 from tidemark.plans.runlog import RUN_EVENT_SCHEMA
 from tidemark.sources.store import SnapshotStore, utc_now
@@ -43,6 +43,9 @@ from tidemark.spec import EntitySpec
 # Stored changes are merged into a new whole table once they reach this share of its rows.
 MERGE_SHARE = 0.5
 
+# Layers whose rows are stored in a folder per batch.
+BATCHED_LAYERS = ("raw", "stg", "hold", "dw")
+
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -149,8 +152,10 @@ class EntityLoader:
         """The quarantine after the newest commit, or after the one whose record is given."""
         state = self._seeded(state)
         held = self._overlaid("hold", state["hold"], self.spec.hold_schema(), ~F.col("held"))
-        # Rows still held rejoin every run, so the last successful one dates them all.
-        return held if state["held_at"] is None else held.withColumn("InsertDate", wall_time(state["held_at"]))
+        if state["held_at"] is None:
+            return held
+        # Rows still held rejoin every run, so the last successful one dates and judges them all.
+        return held.withColumns({"InsertDate": wall_time(state["held_at"]), "HoldReason": hold_reason(self.spec.required)})
 
     def raw_history(self) -> DataFrame:
         """The extracted rows of every file loaded."""
@@ -209,7 +214,6 @@ class EntityLoader:
         if self.state() is not None:
             return
         s = self.spec
-        require_unique(warehouse, s.dw_unique_keys, "seed")
         attempt = uuid.uuid4().hex[:8]
         rows = Observation()
         counted = warehouse.select(*s.dw_columns).observe(rows, F.count(F.lit(1)).alias("rows"), F.max(s.surrogate_key).alias("largest"))
@@ -223,13 +227,17 @@ class EntityLoader:
             "hold": _whole(quarantine, held.get.get("rows") or 0),
             "largest_key": rows.get.get("largest") or 0,
             "valid_held": held.get.get("valid") or 0,
+            # No run can load into a warehouse that holds a natural key twice.
+            "repeats_keys": not unique_violations(warehouse, [s.natural_key]).isEmpty(),
             "held_at": None,
             "read_to": None,
         }
         self.store.write_record(self._commit_dir, f"{0:012d}.{attempt}", record)
 
     # ----- run log -----------------------------------------------------------
-    def _log_starts(self, runs: DataFrame, name: str, group: str | None) -> None:
+    def _log_starts(self, runs: DataFrame, name: str, group: str | None) -> DataFrame:
+        """Log the start of every run; returns the runs as logged."""
+        checksum = F.col("checksum") if "checksum" in runs.columns else F.lit(None)
         calls = runs.select(
             # A run has one start and one end; a file loaded again after a stop repeats its start.
             (F.col("file_id") * 2).alias("event_id"),
@@ -242,8 +250,15 @@ class EntityLoader:
             F.lit(None).cast("long").alias("RowsProcessed"),
             F.lit(None).cast("string").alias("ErrorActivity"),
             F.lit(None).cast("string").alias("ErrorMessage"),
+            "run_at",
+            "present",
+            "batch",
+            checksum.cast("decimal(38,0)").alias("checksum"),
         )
-        calls.write.mode("errorifexists").parquet(f"{self.store.runlog_dir}/{self.name}-start={name}")
+        path = f"{self.store.runlog_dir}/{self.name}-start={name}"
+        calls.write.mode("errorifexists").parquet(path)
+        logged = self.spark.read.schema(calls.schema).parquet(path)
+        return logged.select(F.col("PipelineID").alias("file_id"), "run_at", "present", "batch", "checksum")
 
     def run_events(self) -> DataFrame:
         """The loader's own run log: start and end calls of every file's run."""
@@ -329,38 +344,34 @@ class EntityLoader:
         attempt = uuid.uuid4().hex[:8] + (f"_{delivery}" if delivery else "")
         name = f"{seq:012d}.{attempt}"
         started = utc_now()
-        runs = pending.filter(F.col("batch").between(batches[0]["batch"], batches[-1]["batch"])).persist()
+        runs = self._log_starts(pending.filter(F.col("batch").between(batches[0]["batch"], batches[-1]["batch"])), name, group)
         # Only these files' rows are read: the range of ids reaches the Parquet scan.
         ids = F.col("file_id").between(min(b["first"] for b in batches), max(b["last"] for b in batches))
         rows = feed.filter(ids).join(runs.select("file_id"), "file_id", "left_semi")
         stored = self.warehouse(before)
+        effect: dict = {}
+
+        def keep(layer: str, df: DataFrame) -> DataFrame:
+            """Store what the replay computes as the layer it is, and go on from there."""
+            counts = {}
+            if layer == "raw":
+                df = df.join(runs.select("file_id", "batch"), "file_id")
+            elif layer == "stg":
+                outcome = F.col("outcome")
+                df = df.withColumns({"PipelineID": F.col("file_id"), "IsError": ~F.col("_valid"), "retried": F.col("_retried"), "batch": batch})
+                counts = {what: F.count_if(outcome == what) for what in ("inserted", "updated")}
+            effect.update(self._write(df, layer, seq, attempt, **counts))
+            return self.spark.read.schema(df.schema).parquet(self._path(layer, seq, attempt))
+
         r = Replay(
             feed=rows,
             runs=runs.select("file_id", "run_at", "present"),
             dw0=stored,
             hold0=self.hold(before),
             spec=s,
-            state_checked=True,
-            known_state=(before["largest_key"], before["hold"]["rows"], before["valid_held"]),
+            known_state=(before["largest_key"], before["hold"]["rows"], before["valid_held"], before["repeats_keys"]),
+            keep=keep,
         )
-        self._log_starts(runs, name, group)
-
-        raw = r.versions.join(runs.select("file_id", "batch"), "file_id").select("file_id", *s.core_columns, s.load_date_column, "batch")
-        self._write(raw, "raw", seq, attempt)
-        staged = r.events.select(
-            *s.core_columns,
-            s.load_date_column,
-            F.col("file_id").alias("PipelineID"),
-            (~F.col("_valid")).alias("IsError"),
-            "HoldReason",
-            "DataChangeCode",
-            s.hash_column,
-            "outcome",
-            F.col("_retried").alias("retried"),
-            batch.alias("batch"),
-        )
-        outcomes = {what: F.count_if(F.col("outcome") == what) for what in ("inserted", "updated")}
-        effect = self._write(staged, "stg", seq, attempt, **outcomes)
         changed_hold = r.hold_changes(batch)
         hold_effect = self._write(changed_hold, "hold", seq, attempt, rows=F.count(F.lit(1)))
         if stop:
@@ -368,35 +379,35 @@ class EntityLoader:
 
         dw_effect = {"rows": 0, "largest": None}
         if effect["inserted"] + effect["updated"]:
-            if effect["inserted"]:
-                require_unique_after_adding(stored, r.inserted_rows, s.dw_unique_keys, "load")
             nulls = {f"_null_{c}": F.count_if(F.col(c).isNull()) for c in s.dw_not_null}
-            dw_effect = self._write(
-                r.warehouse_changes(batch), "dw", seq, attempt, rows=F.count(F.lit(1)), largest=F.max(s.surrogate_key), **nulls
-            )
-            # Nobody reads these rows before the commit, so this refuses them in time.
+            changed = r.warehouse_changes(batch)
+            dw_effect = self._write(changed, "dw", seq, attempt, rows=F.count(F.lit(1)), largest=F.max(s.surrogate_key), **nulls)
+            # Nobody reads these rows before the commit, so these checks still refuse them in time.
             missing = {c: dw_effect[f"_null_{c}"] for c in s.dw_not_null if dw_effect[f"_null_{c}"]}
             if missing:
                 raise CheckFailed("load", f"{self.name}: NULL in required columns: {missing}")
+            if effect["inserted"]:
+                written = self.spark.read.schema(s.dw_schema()).parquet(self._path("dw", seq, attempt))
+                added = written.filter(F.col(s.surrogate_key) > before["largest_key"]).select(*s.dw_unique_keys).distinct()
+                require_unique_after_adding(stored, added, s.dw_unique_keys, "load")
 
-        given = runs.select("file_id", "batch", F.col("checksum").cast("decimal(38,0)") if "checksum" in runs.columns else F.lit(None).cast("decimal(38,0)").alias("checksum"))
-        log = r.run_log.join(given, "file_id").withColumns(
+        log = r.run_log.join(runs.select("file_id", "batch", "checksum"), "file_id").withColumns(
             {"started_at": wall_time(started), "ended_at": wall_time(utc_now()), "delivery": F.lit(delivery).cast("string")}
         )
         done = F.col("status") == "Succeeded"
         last = F.max(F.when(done, F.struct("run_at", "file_id", "held")))
         totals = self._write(
-            log.select(*RUNS_SCHEMA.names), "runs", seq, attempt, files=F.count(F.lit(1)), succeeded=F.count_if(done), at=last["run_at"].cast("string"), held=last["held"]
+            log.select(*RUNS_SCHEMA.names), "runs", seq, attempt, files=F.count(F.lit(1)), succeeded=F.count_if(done), extracted=F.sum(F.when(done, F.col("extracted"))), at=last["run_at"].cast("string"), held=last["held"]
         )
 
         record = self._record(before, seq, attempt, len(batches), effect, hold_effect, dw_effect, totals)
+        record["last_batch"] = batches[-1]["batch"]
         record["read_to"] = max(b["read_to"] for b in batches)
         if before["read_to"] is not None:
             record["read_to"] = max(record["read_to"], before["read_to"])
         self.store.write_record(self._commit_dir, name, record)
         # Cached frames of a finished batch would only slow the planning of
         # every later query, which is matched against each cached plan.
-        runs.unpersist()
         r.release()
         return BatchResult(
             seq=seq,
@@ -408,9 +419,12 @@ class EntityLoader:
             warehouse_written=dw_effect["rows"] > 0,
         )
 
+    def _path(self, layer: str, seq: int, attempt: str) -> str:
+        return f"{self.store.layer_dir(self.name, layer)}/run={seq:012d}.{attempt}"
+
     def _write(self, df: DataFrame, layer: str, seq: int, attempt: str, **counts: Column) -> dict:
         """Write a layer's rows of one commit, a folder per batch, and return what was counted on the way."""
-        by = None if layer == "runs" else "batch"
+        by = "batch" if layer in BATCHED_LAYERS else None
         if by:
             df = df.hint("rebalance", "batch")
         taken = Observation()
@@ -426,9 +440,12 @@ class EntityLoader:
             "largest_key": max(before["largest_key"], dw_effect["largest"] or 0),
             # Valid held rows load at the first run that succeeds.
             "valid_held": 0 if totals["succeeded"] else before["valid_held"],
+            "repeats_keys": before["repeats_keys"],
             "held_at": totals["at"] or before["held_at"],
             "since": before["read_to"],
             "files": totals["files"],
+            "succeeded": totals["succeeded"],
+            "extracted": totals["extracted"] or 0,
             "changed": dw_effect["rows"],
             "compacted": False,
         }
@@ -438,9 +455,8 @@ class EntityLoader:
         for part, layer, written in (("warehouse", "dw", dw_effect["rows"]), ("hold", "hold", hold_effect["rows"])):
             stored = dict(before[part], rows=sizes[part])
             if written:
-                path = f"{self.store.layer_dir(self.name, layer)}/run={seq:012d}.{attempt}"
                 stored["repeats"] = bool(stored["changes"]) or n_batches > 1
-                stored["changes"] = [*stored["changes"], path]
+                stored["changes"] = [*stored["changes"], self._path(layer, seq, attempt)]
                 stored["changed_rows"] += written
             record[part] = stored
         for part, layer, read in (("warehouse", "dw", self.warehouse), ("hold", "hold", self.hold)):

@@ -36,6 +36,7 @@ per-file test.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -86,8 +87,12 @@ class Replay:
     # were checked at that write and need no new pass over it.
     state_checked: bool = False
     # What the writer of that snapshot recorded, so that no pass counts it again:
-    # largest surrogate key, rows in the hold, valid rows among them.
-    known_state: tuple[int, int, int] | None = None
+    # largest surrogate key, rows in the hold, valid rows among them, and
+    # whether a natural key repeats in the warehouse.
+    known_state: tuple[int, int, int, bool] | None = None
+    # How frames that several results read are kept, given their layer: in the
+    # session's cache, or stored by a caller that wants these layers anyway.
+    keep: Callable[[str, DataFrame], DataFrame] = lambda layer, df: df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ----- inputs ---------------------------------------------------------
     @cached_property
@@ -159,7 +164,7 @@ class Replay:
         )
         v = with_validation(v, s).withColumn("_valid", ~F.col("IsError"))
         # Feeds the per-file checks, the load check and the arrival timeline.
-        return v.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.keep("raw", v)
 
     @cached_property
     def extract_stats(self) -> DataFrame:
@@ -197,6 +202,8 @@ class Replay:
 
     @cached_property
     def _dw0_repeats_natural_key(self) -> bool:
+        if self.known_state is not None:
+            return self.known_state[3]
         if self.state_checked:
             return False
         row = self._dw0_summary
@@ -316,7 +323,7 @@ class Replay:
     @cached_property
     def run_status(self) -> DataFrame:
         """Per candidate run: ``status``, ``failed_phase``, ``landed``, ``dropped``, ``extracted``."""
-        return self._run_status().persist(StorageLevel.MEMORY_AND_DISK)
+        return self.keep("status", self._run_status())
 
     def _run_status(self) -> DataFrame:
         foreign = self._foreign_ids
@@ -370,8 +377,7 @@ class Replay:
         return int(self._success_summary["n"])
 
     # ----- step 2: arrival timeline ---------------------------------------
-    @cached_property
-    def events(self) -> DataFrame:
+    def _classified(self) -> DataFrame:
         """One row per key arriving in a successful run, with its outcome.
 
         Columns: core columns, ``file_id``, ``run_at``, ``LoadDate``,
@@ -440,9 +446,25 @@ class Replay:
                 "_held_before": held_before,
             }
         )
+        return e
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """The arrivals and their outcomes, kept for the changes of each batch and the per-run counts."""
+        if "events" in self.__dict__:
+            return self.events
+        return self.keep("stg", self._classified().drop("_prev_valid", "_prev_hash"))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        """The arrivals and their outcomes, each with a summary of its key over all runs."""
+        s = self.spec
+        h = s.hash_column
+        e = self._classified()
+        w = Window.partitionBy(s.key_column).orderBy(*RUN_ORDER)
         # Per-key summaries over the same partitioning and order: no new shuffle or sort.
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        payload = F.struct(*[F.col(c) for c in s.core_columns[1:]], F.col(h), F.col("file_id"), F.col("run_at"))
+        payload = F.struct(*s.core_columns[1:], h, "file_id", "run_at")
         writes = F.col("outcome").isin("inserted", "updated")
         e = e.withColumns(
             {
@@ -477,7 +499,7 @@ class Replay:
 
     def release(self) -> None:
         """Drop the cached intermediate frames."""
-        for name in ("_groups", "versions", "run_status", "events", "inserted_rows"):
+        for name in ("_groups", "versions", "run_status", "outcomes", "events", "inserted_rows"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -533,15 +555,17 @@ class Replay:
         s = self.spec
         k, sk = s.key_column, s.surrogate_key
         newest = Window.partitionBy(k, "batch").orderBy(*[F.desc(c) for c in RUN_ORDER])
-        writes = self.events.filter(F.col("outcome").isin("inserted", "updated")).withColumn("batch", batch)
+        writes = self.outcomes.filter(F.col("outcome").isin("inserted", "updated")).withColumn("batch", batch)
         writes = writes.withColumn("_nth", F.row_number().over(newest)).filter("_nth = 1")
-        numbered = self.inserted_rows.select(k, F.col(sk).alias("_new_key"))
+        # Each new key is inserted once.
+        new = self.outcomes.filter("outcome = 'inserted'").select(k, F.col("run_at").alias("_inserted_at"))
+        numbered = dense_number(new, [k], key_prefix_bucket(k), "_new_key", self._max_sk)
         stored = F.col("_dw_row")
         return writes.join(numbered, k, "left").select(
             F.coalesce("_new_key", stored[sk]).alias(sk),
             *s.core_columns,
             F.when(F.col("_in_dw"), stored["IsCurrent"]).otherwise(F.lit(True)).alias("IsCurrent"),
-            F.when(F.col("_in_dw"), stored["EffectiveStartDate"]).otherwise(F.col("_key_inserted_at")).alias("EffectiveStartDate"),
+            F.when(F.col("_in_dw"), stored["EffectiveStartDate"]).otherwise(F.col("_inserted_at")).alias("EffectiveStartDate"),
             stored["EffectiveEndDate"].alias("EffectiveEndDate"),
             F.col("run_at").alias("LastUpdatedDate"),
             F.col("file_id").alias("PipelineID"),
@@ -553,7 +577,7 @@ class Replay:
         """What each batch of runs changes in the hold: rows ``held`` after it, and keys that left it."""
         s = self.spec
         per_batch = Window.partitionBy(s.key_column, "batch")
-        e = self.events.withColumn("batch", batch).withColumns(
+        e = self.outcomes.withColumn("batch", batch).withColumns(
             {
                 "_nth": F.row_number().over(per_batch.orderBy(*[F.desc(c) for c in RUN_ORDER])),
                 "_was_held": F.max("_held_before").over(per_batch),
@@ -569,7 +593,7 @@ class Replay:
         k = s.key_column
         stored = self.dw0.select(*s.core_columns, s.hash_column, "PipelineID", F.col("LastUpdatedDate").alias("_from"), F.lit(1).alias("version"))
         order = Window.partitionBy(k).orderBy(*RUN_ORDER)
-        written = self.events.filter(F.col("outcome").isin("inserted", "updated")).select(
+        written = self.outcomes.filter(F.col("outcome").isin("inserted", "updated")).select(
             *s.core_columns,
             s.hash_column,
             F.col("file_id").alias("PipelineID"),
@@ -577,7 +601,8 @@ class Replay:
             (F.row_number().over(order) + F.col("_in_dw").cast("int")).alias("version"),
         )
         following = Window.partitionBy(k).orderBy("version")
-        return stored.unionByName(written).withColumn("_to", F.lead("_from").over(following))
+        every = stored.unionByName(written)
+        return every.withColumns({"_to": F.lead("_from").over(following), "_last": F.lead("version").over(following).isNull()})
 
     @cached_property
     def warehouse(self) -> DataFrame:
@@ -650,7 +675,7 @@ class Replay:
     @cached_property
     def run_counts(self) -> DataFrame:
         """Per successful run: staged, held, retried, inserted, updated, unchanged."""
-        e = self.events
+        e = self.events if "events" in self.__dict__ else self.outcomes
         own = ~F.col("_retried")
         per_run = e.groupBy("file_id").agg(
             F.count_if(F.col("_valid") & own).alias("_valid_own"),

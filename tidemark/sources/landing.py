@@ -54,6 +54,11 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1)), value)
 
 
+def _once(value: Column) -> Column:
+    """A value as a generated row's, so that no filter above it computes it anew."""
+    return F.explode(F.array(value))
+
+
 def land_csv(files: DataFrame, spec: EntitySpec) -> DataFrame:
     """Per file of ``files`` (``file_id``, ``run_at``, ``content``): why it was refused, or its records.
 
@@ -61,8 +66,8 @@ def land_csv(files: DataFrame, spec: EntitySpec) -> DataFrame:
     each of its records, and ``places`` where the needed columns stand in them.
     """
     text = F.regexp_replace("content", r"^\uFEFF", "")
-    lines = files.withColumn("_lines", F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)))
-    split = lines.withColumn("_split", F.transform("_lines", _fields))
+    lines = files.withColumn("_lines", _once(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))))
+    split = lines.withColumn("_split", _once(F.transform("_lines", _fields)))
     header = F.get("_split", F.lit(0))
     placed = split.withColumns(
         {
@@ -71,10 +76,9 @@ def land_csv(files: DataFrame, spec: EntitySpec) -> DataFrame:
                 F.array(*[F.lit(c) for c in spec.text_columns]),
                 lambda name: F.size(F.filter(header, lambda h: h == name)) == 1,
             ),
-            "places": F.array(*[F.array_position(header, c) for c in spec.text_columns]),
             "records": F.slice("_split", F.lit(2), F.greatest(F.size("_split") - 1, F.lit(0))),
         }
-    )
+    ).withColumn("places", _once(F.array(*[F.array_position(header, c) for c in spec.text_columns])))
     quotes = F.length("content") - F.length(F.replace("content", F.lit('"'), F.lit("")))
     badly_quoted = F.exists("_lines", lambda line: ~F.concat(F.lit(","), line).rlike(_WHOLE_RECORD))
 
@@ -92,7 +96,7 @@ def land_csv(files: DataFrame, spec: EntitySpec) -> DataFrame:
         .when(F.exists("records", lambda record: F.size(record) != F.col("_fields")), "fields")
         .when(F.exists("records", too_wide), "width")
     )
-    return placed.select("file_id", "run_at", reason.alias("reason"), "places", "records")
+    return placed.select("file_id", "run_at", _once(reason).alias("reason"), "places", "records")
 
 
 def landed_records(landed: DataFrame, spec: EntitySpec) -> DataFrame:

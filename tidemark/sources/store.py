@@ -41,6 +41,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.first_run_id = FIRST_RUN_ID
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -187,7 +188,7 @@ class SnapshotStore:
         """
         names = self._children(self.runlog_dir)
         ids = [int(n.split("=")[1].split("-")[0]) for n in names if n.startswith("call=")]
-        return max([FIRST_RUN_ID - 1, *ids]) + 1
+        return max([self.first_run_id - 1, *ids]) + 1
 
     def append_call(
         self,
