@@ -35,7 +35,8 @@ from tidemark.llm.texts import map_texts, read_table
 
 # Limits on what a task remembers before it starts afresh.
 REMEMBERED_PIECES = 200_000
-REMEMBERED_STATES = 400_000
+# About one kilobyte a state.
+REMEMBERED_STATES = 250_000
 # Bytes of a piece read before its certain tokens are emitted.
 BLOCK = 4096
 
@@ -251,6 +252,24 @@ def encode_texts(documents: DataFrame, ranks: str, key: str = "doc_id", text: st
     return map_texts(documents, key, text, build, [StructField("ids", ArrayType(IntegerType()))])
 
 
+def encode_and_decode(documents: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """:func:`encode_texts` with ``decoded``, the text that the ids give, in one pass and one set of workers."""
+    content = _sent(documents, ranks)
+
+    def build():
+        encoder = text_encoder(content.value)
+        entries = encoder.transducer.entries
+
+        def code(texts: list[str]) -> list[pa.Array]:
+            ids = [encoder.encode(t) for t in texts]
+            decoded = ["".join(decode_stream(row, entries)) for row in ids]
+            return [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+
+        return code
+
+    return map_texts(documents, key, text, build, [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+
+
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     """The rows of ``encoded`` with ``decoded``, the text of their ``ids``; null ids give the empty text."""
     content = _sent(encoded, ranks)
@@ -273,8 +292,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 def document_encodings(spark: SparkSession, base: str) -> DataFrame:
     """Every document's encoding, and the text that it decodes to, as digests."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, base, "documents", "doc_id", "text"), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_and_decode(read_table(spark, base, "documents", "doc_id", "text"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -11,11 +11,15 @@ from tidemark.session import scratch_dir
 SENT_ROWS = 500_000
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Writes a table once and reads it from there, so that a lost executor costs no recomputation."""
+def stored(frame: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Writes a table once and reads it from there, so that a lost executor costs no recomputation.
+
+    ``by`` keeps the rows of each value of a column apart, for readers of one of them.
+    """
     folder = scratch_dir(frame.sparkSession, name)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.parquet(folder)
+    (frame.write.partitionBy(by) if by else frame.write).parquet(folder)
+    # A table without rows leaves no file that names its columns.
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def sent_if_small(frame: DataFrame, name: str) -> DataFrame:
