@@ -7,6 +7,7 @@ import random
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import host_reputation, licence_scan, near_duplicates, site_boilerplate, web_archives
@@ -165,3 +166,24 @@ def test_hosts_with_bad_pages_are_blocked_and_rules_come_first(spark):
     assert got[60][2:] == ("net/", "block") and got[61] == ("a.example.net", "/en/1", "example.net/en/", "allow")
     assert got[62][2:] == ("example.com/de/", "block") and got[63] == ("bad.spam.com", "", None, "block")
     assert got[64] == got[65] == ("", "", None, "allow") and got[66][2:] == ("org/fr/", "allow")
+
+
+def test_hosts_belong_to_their_owners_domain(spark):
+    hosts = {
+        "a.b.example.com:8080": ("example.com", "com"),
+        "shop.example.co.uk": ("example.co.uk", "co.uk"),
+        "one.blogspot.com": ("one.blogspot.com", "blogspot.com"),
+        "10.1.2.3:80": ("10.1.2.3", "address"),
+        "[2001:db8::1]": ("[2001:db8::1]", "address"),
+        "me@localhost": ("localhost", "localhost"),
+    }
+    host = F.col("host")
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    got = table.select("host", host_reputation.domain_of(host), host_reputation.suffix_of(host)).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == hosts
+
+
+def test_a_page_with_a_very_long_address_is_read_back(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/" + "x" * 100_000, "body")], "page_id long, url string, html string")
+    web_archives.write_archives(pages, str(tmp_path / "archives"))
+    assert [r["record_type"] for r in web_archives.read_archives(spark, str(tmp_path / "archives")).collect()] == ["response"]

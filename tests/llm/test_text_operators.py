@@ -164,6 +164,14 @@ def test_leaks_are_found_up_to_the_budget_of_changes(spark):
     assert benchmark_leaks.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "four words, exactly these"), (2, "what is it"), (3, "春天的花园里有很多美丽的蝴蝶和蜜蜂在飞舞")]
+    texts = ["so: Four words exactly these!", "four words exactly those", "what is it", "昨天春天的花园里有很多美丽的蝴蝶和蜂蜜在飞舞。", "春天的花园"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_leaks.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item"]) for r in found} == {(0, 1), (3, 3)}
+
+
 def test_passage_distance_is_the_edit_distance():
     choose = random.Random(8)
     for _ in range(500):

@@ -6,9 +6,11 @@ such copy. An Aho-Corasick automaton finds the pieces of all items in one pass
 over a text; at each find, Myers' bit-parallel algorithm measures how many
 words the item differs from the best-matching passage around it.
 
-Texts are compared as words in lower case, without punctuation and symbols. A
-null or empty text, and an item of fewer than ``least_words`` words, match
-nothing: a short phrase is no evidence of a leak. Equal items all match.
+Texts are compared as words in lower case, without punctuation and symbols; in
+scripts that leave no spaces between words, each character counts as one. An
+item of fewer than ``free_words`` words must be found unchanged. A null or empty
+text, and an item of fewer than ``least_words`` words, match nothing: so short a
+phrase is no evidence of a leak. Equal items all match.
 Documents are searched one by one, so repeated rows and keys repeat in the
 result; tables without rows give none.
 """
@@ -27,13 +29,18 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from tidemark.llm.texts import map_texts, read_table
 
 NO_WORD = re.compile(r"[\W_]+")
+# Thai to Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 # Characters of items that one automaton holds. A larger benchmark takes a pass over the documents for each such part.
 ITEMS_AT_ONCE = 20_000_000
 
 
 def plain_words(text: str) -> str:
     """The words of a text in lower case, each between single spaces."""
-    return f" {NO_WORD.sub(' ', text.lower()).strip()} "
+    plain = text.lower()
+    if not plain.isascii() and UNSPACED.search(plain):
+        plain = UNSPACED.sub(r" \1 ", plain)
+    return f" {NO_WORD.sub(' ', plain).strip()} "
 
 
 def pieces(words: list[str], budget: int) -> list[tuple[int, str]]:
@@ -74,14 +81,14 @@ def passage_distance(item: list[str], passage: list[str]) -> tuple[int, int]:
 class LeakFinder:
     """Finds test items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_words: int):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_words: int, free_words: int):
         self.items: list[tuple[int, list[str], int]] = []
         at: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             words = plain_words(text or "").split()
             if len(words) < least_words:
                 continue
-            budget = int(error_rate * len(words))
+            budget = int(error_rate * len(words)) if len(words) >= free_words else 0
             for first, piece in pieces(words, budget):
                 at[piece].append((len(self.items), first))
             self.items.append((item_id, words, budget))
@@ -134,7 +141,8 @@ def find_leaks(
     item: str = "item_id",
     item_text: str = "text",
     error_rate: float = 0.15,
-    least_words: int = 8,
+    least_words: int = 4,
+    free_words: int = 8,
 ) -> DataFrame:
     """Per document and item found in it: ``key``, ``item``, ``edits`` (changed words) and ``end_word``.
 
@@ -150,7 +158,7 @@ def find_leaks(
         sent = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
 
         def build(sent=sent):
-            finder = LeakFinder(sent.value, error_rate, least_words)
+            finder = LeakFinder(sent.value, error_rate, least_words, free_words)
             return lambda texts: [pa.array([finder.find(t) for t in texts], kind)]
 
         leaks = map_texts(documents, key, text, build, [StructField("leaks", LEAKS)])

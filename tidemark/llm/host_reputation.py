@@ -18,10 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.stored import sent_if_small, stored
 from tidemark.llm.texts import ascii_lower, read_table
 
-# Public suffixes of two labels, beside those of one.
-LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "org.au", "net.au", "co.nz", "co.jp", "co.kr", "co.in", "com.br", "com.cn", "com.mx", "com.tr", "co.za")
+# Public suffixes of two labels: a general one before a country's code, and hosts that give each customer a name.
+GENERAL = ("ac", "co", "com", "edu", "gob", "gov", "go", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
+SHARED_HOSTS = ("blogspot.com", "github.io", "gitlab.io", "herokuapp.com", "netlify.app", "pages.dev", "vercel.app", "web.app", "wordpress.com")
+LONG_SUFFIX = rf"(?:^|\.)((?:{'|'.join(GENERAL)})\.[a-z][a-z]|{'|'.join(SHARED_HOSTS).replace('.', chr(92) + '.')})$"
+ADDRESS = r"^(?:[0-9]+(?:\.[0-9]+){3}|\[.*\])$"
 
 # Verdict, host with its subdomains, start of the path.
 RULES = (
@@ -42,15 +46,23 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
+def name_of(host: Column) -> Column:
+    """The host's name or address, without a user before it or a port after it."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
 def suffix_of(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
+    """The public suffix under which the host's owner has a name; ``address`` for numeric addresses."""
+    name = name_of(host)
+    long = F.regexp_extract(name, LONG_SUFFIX, 1)
+    return F.when(name.rlike(ADDRESS), "address").when(long != "", long).otherwise(F.substring_index(name, ".", -1))
 
 
 def domain_of(host: Column) -> Column:
-    """The registered domain: the public suffix and the label before it."""
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(last_two)
+    """The registered domain: the public suffix and the label before it. An address is its own."""
+    name = name_of(host)
+    two = F.regexp_extract(name, LONG_SUFFIX, 1) != ""
+    return F.when(name.rlike(ADDRESS), name).when(two, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
 
 
 def rule_column(host: Column, path: Column, rules=RULES) -> Column:
@@ -99,6 +111,7 @@ def host_reputation(pages: DataFrame, labels: DataFrame, url: str = "url", key:
         .where("host <> ''")
         .select("host", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"), "n", "good")
     )
+    hosts = stored(hosts, "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = F.lit((total["good"] or 0) / total["n"] if total["n"] else 1.0)
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -123,7 +136,7 @@ def filter_urls(
     pages: DataFrame, labels: DataFrame, least_share: float = 0.5, rules=RULES, url: str = "url", key: str = "page_id"
 ) -> DataFrame:
     """Per page: ``key``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and the host's ``upper`` bound."""
-    blocked = host_reputation(pages, labels, url, key).select("host", "upper")
+    blocked = sent_if_small(host_reputation(pages, labels, url, key).select("host", "upper"), "host-reputation")
     judged = pages.select(pages[key], host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))
     judged = judged.withColumn("__rule", rule_column(F.col("host"), F.col("path"), rules)).join(blocked, "host", "left")
     by_reputation = F.when(F.col("upper") < least_share, "block").otherwise("allow")

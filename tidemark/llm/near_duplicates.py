@@ -153,19 +153,53 @@ def links_within(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, perc
     return links
 
 
+def _blocks(counted: Column) -> Column:
+    """Blocks of bounded size that the counted members of a cluster fill."""
+    shingles, sets = F.sum(F.when(counted, F.col("n_shingles"))), F.count_if(counted)
+    return F.coalesce(F.greatest(F.ceil(shingles / BLOCK_SHINGLES), F.ceil(sets / BLOCK_SETS)), F.lit(0)).cast("int")
+
+
 def _confirmed(members: DataFrame, documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the members of clusters (``cluster``, ``id``, ``set``, ``n_shingles``)."""
-    blocks = F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
-    clusters = members.groupBy("cluster").agg(blocks.alias("blocks"))
-    # Each member goes to all pairs of blocks that hold its own.
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    places = (
-        members.join(clusters, "cluster")
-        .select("id", "set", "cluster", own.alias("own"), other.alias("other"))
-        .groupBy("id", "set")
-        .agg(F.collect_list(F.struct("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side"))).alias("places"))
+    """Links ``a``, ``b`` between the members of clusters (``cluster``, ``id``, ``set``, ``n_shingles``).
+
+    The members of a cluster of several blocks are first compared with its first
+    one, whose id names the cluster. As near copies mostly match it, few are
+    left to be compared with all others, and the work grows with the members.
+    """
+    sizes = members.groupBy("cluster").agg(_blocks(F.lit(True)).alias("blocks"))
+    large = members.join(sizes.where("blocks > 1"), "cluster")
+    is_first = F.col("id") == F.col("cluster")
+    with_first = None
+    if not large.isEmpty():
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        beside_first = large.select(
+            "id", "set", "cluster", is_first.alias("side"), F.lit(-1).alias("high"),
+            F.explode(F.when(is_first, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))).alias("low"),
+        )
+        with_first = stored(_compared(beside_first, documents, key, text, size, percent), "links-to-first")
+        reached = with_first.toDF("cluster", "id").distinct().withColumn("reached", F.lit(True))
+        members = members.join(reached, ["cluster", "id"], "left").join(sizes, "cluster")
+        members = members.withColumn("reached", F.coalesce("reached", is_first & (F.col("blocks") > 1))).drop("blocks")
+    else:
+        members = members.withColumn("reached", F.lit(False))
+    blocks = members.groupBy("cluster").agg(_blocks(~F.col("reached")).alias("open"), _blocks(F.col("reached")).alias("closed"))
+    # The open blocks meet each other and the closed ones; closed blocks need not meet.
+    own = F.when(F.col("reached"), F.col("open") + F.pmod(F.xxhash64("id"), F.greatest("closed", F.lit(1))))
+    own = own.otherwise(F.pmod(F.xxhash64("id"), F.greatest("open", F.lit(1)))).cast("int")
+    others = F.when(F.col("reached"), F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    meeting = members.join(blocks, "cluster").where(others > 0).select(
+        "id", "set", "cluster", own.alias("own"), F.explode(F.sequence(F.lit(0), others - 1)).alias("other")
     )
+    places = meeting.select(
+        "id", "set", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("side")
+    )
+    links = _compared(places, documents, key, text, size, percent)
+    return links if with_first is None else links.unionByName(with_first)
+
+
+def _compared(places: DataFrame, documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the sets that meet at a place (``cluster``, ``low``, ``high``), if it has two sides only across them."""
+    places = places.groupBy("id", "set").agg(F.collect_list(F.struct("cluster", "low", "high", "side")).alias("places"))
     # The places grow with the corpus: they are never sent to all executors, however few.
     texts = documents.select(documents[key].alias("id"), documents[text].alias("text")).join(places.hint("merge"), "id")
 

@@ -112,7 +112,7 @@ def _record(data: bytes, at: int) -> tuple[dict, int] | str:
     version = VERSION.match(data, at)
     if not version:
         return "no version line"
-    head_end = data.find(b"\r\n\r\n", at, at + 65536)
+    head_end = data.find(b"\r\n\r\n", at)
     if head_end < 0:
         return "headers do not end"
     headers = {}
