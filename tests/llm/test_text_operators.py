@@ -90,7 +90,8 @@ def test_basic_personal_data_is_what_the_patterns_match(spark):
         want = sorted(
             (m.start(), n, m.end()) for n, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "") if valid(kind, m[0])
         )
-        assert [(s["start"], personal_data.KINDS.index(s["kind"]), s["end"]) for s in got[i]["spans"]] == want
+        basic = [s for s in got[i]["spans"] if s["kind"] in personal_data.BASE_KINDS]
+        assert [(s["start"], personal_data.KINDS.index(s["kind"]), s["end"]) for s in basic] == want
 
 
 def test_cues_lead_to_accounts_and_secrets():
@@ -122,6 +123,26 @@ def test_accounts_and_passwords_end_where_they_should(text, span):
     assert found == ([span] if span else [])
 
 
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("call (555) 010-1234 or +1 (555) 010-1235", [("local_phone", "(555) 010-1234"), ("phone", "+1 (555) 010-1235")]),
+        ("no. 123-45-6789, 000-12-3456, 123-45-67890, 9123-45-6789", [("national_id", "123-45-6789")]),
+        ("at 2001:db8::ff00:42:8329: yes, 12:30:45, std::vector, a::b", [("ipv6", "2001:db8::ff00:42:8329")]),
+        ("http://[fe80::1]:80/ ::ffff:10.0.0.1", [("ipv6", "fe80::1"), ("ipv6", "::ffff:10.0.0.1"), ("ip", "10.0.0.1")]),
+        ("Authorization: Bearer abcdef0123456789abcd\nbearer of good news", [("secret", "abcdef0123456789abcd")]),
+        ("pwd=hunter2!", [("secret", "hunter2!")]),
+        (
+            "x -----BEGIN RSA PRIVATE KEY-----\nMIIabc\n-----END RSA PRIVATE KEY----- y -----BEGIN PRIVATE KEY----- z",
+            [("secret", "-----BEGIN RSA PRIVATE KEY-----\nMIIabc\n-----END RSA PRIVATE KEY-----")],
+        ),
+    ],
+)
+def test_further_kinds_are_told_from_what_looks_like_them(text, want):
+    # Numbers, addresses and keys made up for the test.
+    assert [(kind, text[start:end]) for kind, start, end in personal_data.Finder().find(text)] == want
+
+
 def test_quality_measures_and_policies(spark):
     choose = random.Random(6)
     texts = [None, "", "one", "a b\n\na b\n \n a b", "WORD " * 40]

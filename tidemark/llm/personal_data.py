@@ -1,7 +1,7 @@
 """Finds personal data by expanding anchors.
 
 One pass of an Aho-Corasick automaton over a text finds at-signs, plus signs,
-digits, the ``://`` of addresses and cue words such as ``password``. A parser
+colons, digits, the ``://`` of addresses and cue words such as ``password``. A parser
 of its own expands each anchor to the span it belongs to and validates it.
 Every parser reads on from its last span, so the work is linear in the text.
 
@@ -11,8 +11,12 @@ Kinds, in the order in which spans of one start are listed:
   ``phone`` (international, 9 to 15 digits);
 * ``login``: user and password in front of a host in an address;
 * ``iban``: an account number after the cue ``IBAN`` whose check digits hold;
-* ``secret``: a key or password given after its cue; a password without quotes
-  has a digit or a sign, which tells it from a word of the sentence.
+* ``secret``: a key, bearer token or password given after its cue; a password
+  without quotes has a digit or a sign, which tells it from a word of the
+  sentence. Also a whole block with a private key;
+* ``national_id``: a social security number with hyphens, in the ranges in use;
+* ``local_phone``: ten digits with the area in brackets;
+* ``ipv6``: an address of version 6 with two groups or more.
 
 Spans are in code points, the end exclusive; those of one kind don't overlap.
 A null or empty text has none. Rows are searched one by one, so repeated rows
@@ -21,6 +25,7 @@ and keys repeat in the result; a table without rows gives none.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 
 import ahocorasick
@@ -32,7 +37,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from tidemark.llm.texts import map_texts, read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "login", "iban", "secret")
+KINDS = (*BASE_KINDS, "login", "iban", "secret", "national_id", "local_phone", "ipv6")
 
 DIGITS = frozenset("0123456789")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -60,7 +65,13 @@ SECRET = re.compile(r"""(?:[_ -]?(?:key|Key|KEY))?["']?\s{0,3}[=:]\s{0,3}["']?([
 PASSWORD = re.compile(r"""["']?\s{0,3}[=:]\s{0,3}(?:"([^"\n]{4,128})"|'([^'\n]{4,128})'|["']?([^\s"'<>]{3,}[^\s"'<>.,;:)\]}]))""")
 PASSWORD_SIGNS = frozenset("0123456789!@#$%^&*+=?~")
 SECRET_CUES = ("token", "secret", "api_key", "apikey", "access_key")
-PASSWORD_CUES = ("password", "passwd")
+PASSWORD_CUES = ("password", "passwd", "pwd")
+BEARER = re.compile(r"\s{1,3}([A-Za-z0-9._~+/=-]{16,})")
+KEY_BLOCK = re.compile(r"(?:[A-Z0-9]{1,12} ){0,3}PRIVATE KEY-----")
+NATIONAL_ID = re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+LOCAL_PHONE = re.compile(r"[0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])")
+HEX = "0123456789ABCDEFabcdef"
+IPV6 = re.compile(r"[0-9A-Fa-f:]++(?:(?:\.[0-9]{1,3}){3})?")
 
 
 def at_most_255(number: str) -> bool:
@@ -80,14 +91,25 @@ def iban_holds(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def is_ipv6(address: str) -> bool:
+    """Whether text is an address with two groups or more and a digit, unlike names such as ``a::b``."""
+    if not 7 <= len(address) <= 45 or DIGITS.isdisjoint(address) or sum(map(bool, address.split(":"))) < 2:
+        return False
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return False
+    return True
+
+
 class Finder:
     """Finds the spans in texts."""
 
     def __init__(self):
         self.anchors = ahocorasick.Automaton()
-        for anchor in ("@", "+", "://", *"0123456789"):
+        for anchor in ("@", "+", ":", "://", "-----BEGIN ", *"0123456789"):
             self.anchors.add_word(anchor, anchor)
-        for anchor, cues in (("iban", ("iban",)), ("secret", SECRET_CUES), ("password", PASSWORD_CUES)):
+        for anchor, cues in (("iban", ("iban",)), ("secret", SECRET_CUES), ("password", PASSWORD_CUES), ("bearer", ("bearer",))):
             for cue in cues:
                 for spelling in {cue, cue.upper(), cue.capitalize()}:
                     self.anchors.add_word(spelling, anchor)
@@ -96,7 +118,7 @@ class Finder:
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) by start, then kind."""
         found: list[tuple[int, int, int]] = []
-        past = dict.fromkeys((*KINDS, "number"), 0)
+        past = dict.fromkeys((*KINDS, "number", "key block"), 0)
 
         def take(kind: str, start: int, end: int, valid: bool) -> None:
             """Goes on after a match, and keeps it if it is valid."""
@@ -114,6 +136,11 @@ class Finder:
                         past["number"] += 1
                     if last >= past["ip"] and (m := IP.match(text, last)):
                         take("ip", last, m.end(), all(at_most_255(p) for p in m[0].split(".")))
+                    before = text[last - 1 : last]
+                    if before == "(" and last > past["phone"] and (m := LOCAL_PHONE.match(text, last)):
+                        take("local_phone", last - 1, m.end(), True)
+                    elif before != "-" and (m := NATIONAL_ID.match(text, last)):
+                        take("national_id", last, m.end(), True)
                 if last >= past["card"]:
                     if m := CARD.match(text, last):
                         digits = m[0].replace(" ", "").replace("-", "")
@@ -128,6 +155,29 @@ class Finder:
             elif anchor == "+":
                 if last >= past["phone"] and (m := PHONE.match(text, last)):
                     take("phone", last, m.end(), 9 <= sum(c in DIGITS for c in m[0]) <= 15)
+            elif anchor == ":":
+                if last >= past["ipv6"]:
+                    group = text[max(past["ipv6"], last - 4) : last]
+                    start = last - len(group) + len(group.rstrip(HEX))
+                    end = IPV6.match(text, start).end()
+                    past["ipv6"] = end
+                    # A single colon at the end belongs to the sentence.
+                    if text[end - 1] == ":" != text[end - 2]:
+                        end -= 1
+                    alone = not text[max(start - 1, 0) : start].isalnum() and not text[end : end + 1].isalnum()
+                    if alone and is_ipv6(text[start:end]):
+                        found.append((start, KINDS.index("ipv6"), end))
+            elif anchor == "-----BEGIN ":
+                if after >= past["key block"] and (m := KEY_BLOCK.match(text, after)):
+                    close = text.find("-----END ", m.end())
+                    last_line = KEY_BLOCK.match(text, close + 9) if close >= 0 else None
+                    # Without an end, no later block has one either.
+                    past["key block"] = len(text) if close < 0 else close
+                    if last_line:
+                        take("secret", last - 10, last_line.end(), True)
+            elif anchor == "bearer":
+                if after >= past["secret"] and (m := BEARER.match(text, after)):
+                    take("secret", m.start(1), m.end(1), not DIGITS.isdisjoint(m[1]))
             elif anchor == "://":
                 if after >= past["login"] and (m := LOGIN.match(text, after)):
                     take("login", after, m.end(), True)
