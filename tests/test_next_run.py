@@ -3,8 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.operators.checks import CheckFailed
 from tidemark.plans import claims, feed_quality
+from tidemark.sources.store import SnapshotStore
 from tidemark.sources.tables import feed_schema
 from tidemark.spec import CLAIM
 
@@ -49,11 +52,42 @@ def test_files_that_fail_are_passed_over(spark, late_success):
 
 
 def test_only_the_rows_of_that_file_are_read(spark, late_success):
-    plan = claims.claims_load_next_file(spark, late_success)._jdf.queryExecution().executedPlan().toString()
+    plan = claims.NextRun(spark, late_success).warehouse._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(file_id,12)" in plan
     assert "InMemoryTableScan" not in plan
 
 
+def test_a_run_stores_its_hold_and_warehouse_beside_the_old_ones(spark, late_success, tmp_path):
+    store, run = SnapshotStore(spark, str(tmp_path / "store")), claims.NextRun(spark, late_success)
+    run.store_hold(store)
+    run.store_warehouse(store)
+    stored = {layer: store.read_snapshot(CLAIM.name, layer, 12, schema) for layer, schema in (("hold", CLAIM.hold_schema()), ("dw", CLAIM.dw_schema()))}
+    assert {layer: [r["ClaimID"] for r in rows.collect()] for layer, rows in stored.items()} == {"hold": ["C1"], "dw": ["C12"]}
+    assert spark.read.parquet(f"{late_success}/claim_warehouse.parquet").count() == 0
+
+
+def test_a_run_that_would_repeat_a_key_stores_no_warehouse(spark, late_success, tmp_path):
+    store, run = SnapshotStore(spark, str(tmp_path / "store")), claims.NextRun(spark, late_success)
+    other = run.inserted.withColumn(CLAIM.key_column, F.lit(b"another source"))
+    run.dw0 = spark.createDataFrame(other.collect(), other.schema)
+    with pytest.raises(CheckFailed, match="C12"):
+        run.store_warehouse(store)
+    assert store.complete_runs(CLAIM.name, "dw") == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_and_cutoff_match_the_replay(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    own = claims.feed_replay(spark, base).events.filter("NOT _retried")
+    history = claims.claims_change_history(spark, base)
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, own.select(history.columns).collect()))
+    values = [c for c in CLAIM.dw_columns if c != CLAIM.surrogate_key]
+    loaded = claims.claims_incremental_load(spark, base).select(values)
+    replayed = claims.feed_replay(spark, base, since=claims.INCREMENTAL_SINCE).warehouse.select(values)
+    assert loaded.count() == replayed.count()
+    assert loaded.exceptAll(replayed).isEmpty()
+
+
 def test_differences_are_those_of_the_whole_warehouses(spark, data_root):
     base = f"{data_root}/sf0.001"
     replay = claims.feed_replay(spark, base)

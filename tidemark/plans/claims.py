@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import null_safe_hash, row_hash
 from tidemark.functions.times import wall_time
 from tidemark.plans import duckdb_typing as _d
-from tidemark.operators.load import classify, load_conflicts, max_surrogate, merge_scd1, new_rows
+from tidemark.operators.checks import require_not_null, require_unique_after_adding
+from tidemark.operators.load import CHANGED, apply_changes, classify, load_conflicts, max_surrogate, merge_scd1, new_rows, require_loadable
 from tidemark.operators.stage import quarantine, stage
 from tidemark.plans.entities import load_entity
 from tidemark.plans.replay import RUN_ORDER, Replay, runs_from_feed_files
+from tidemark.session import scratch_dir
 from tidemark.sources import tables
+from tidemark.sources.store import SnapshotStore
 from tidemark.spec import CLAIM
 
 SPEC = CLAIM
@@ -37,7 +40,7 @@ FILES_TESTED = 8
 MOST_FILES_TESTED = 1024
 
 
-def feed_replay(spark: SparkSession, base: str, since=None) -> Replay:
+def feed_replay(spark: SparkSession, base: str, **options) -> Replay:
     """Every listed claim file applied in order to the stored warehouse and hold."""
     feed = tables.read_feed(spark, base, SPEC)
     runs = runs_from_feed_files(tables.read_feed_files(spark, base), SPEC.name)
@@ -47,10 +50,16 @@ def feed_replay(spark: SparkSession, base: str, since=None) -> Replay:
         dw0=tables.read_warehouse(spark, base, SPEC),
         hold0=tables.read_hold(spark, base, SPEC),
         spec=SPEC,
-        since=since,
+        **options,
     )
 
 
+def _stored(store: SnapshotStore, df: DataFrame, layer: str, run_id: int) -> DataFrame:
+    """``df`` written as a complete snapshot of a layer, and read from there."""
+    store.write_snapshot(df, SPEC.name, layer, run_id, SPEC.max_records_per_file)
+    return store.read_snapshot(SPEC.name, layer, run_id, df.schema)
+
+
 # ----- full history --------------------------------------------------------
 def claims_feed_load(spark: SparkSession, base: str) -> DataFrame:
     """The claim warehouse after loading every landed file in order, with all layers and the run log stored."""
@@ -73,9 +82,19 @@ def claims_layer_counts_final(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claims_change_history(spark: SparkSession, base: str) -> DataFrame:
-    """Per successful run and key of its own file: held, inserted, updated or unchanged."""
-    e = feed_replay(spark, base).events.filter(~F.col("_retried"))
-    return e.select("file_id", K, SPEC.natural_key, "outcome", "DataChangeCode")
+    """Per successful run and key of its own file: held, inserted, updated or unchanged.
+
+    Read from the staged rows of every run, which stay in the shared folder.
+    """
+    store = SnapshotStore(spark, scratch_dir(spark, "change-history"))
+
+    def keep(layer: str, df: DataFrame) -> DataFrame:
+        return _stored(store, df, layer, 0)
+
+    replay = feed_replay(spark, base, keep=keep)
+    staged = replay.outcomes.filter(~F.col("_retried"))
+    replay.release()
+    return staged.select("file_id", K, SPEC.natural_key, "outcome", "DataChangeCode")
 
 
 def claims_scd2_history(spark: SparkSession, base: str) -> DataFrame:
@@ -99,8 +118,8 @@ def hold_age_final(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claims_incremental_load(spark: SparkSession, base: str, since=INCREMENTAL_SINCE) -> DataFrame:
-    """The warehouse after applying only files landed at or after ``since``."""
-    return feed_replay(spark, base, since=since).warehouse
+    """The warehouse after applying only files landed at or after ``since``, with all layers and the run log stored."""
+    return load_entity(spark, base, SPEC, since=since).warehouse()
 
 
 def claims_replay_noop(spark: SparkSession, base: str) -> DataFrame:
@@ -182,6 +201,24 @@ class NextRun:
             return self.dw0
         return merge_scd1(self.dw0, self.classified, SPEC, self.file_id, self.run_at, max_surrogate(self.dw0, SPEC))
 
+    def store_hold(self, store: SnapshotStore) -> DataFrame:
+        """The new hold as a snapshot of its own; the old one stays as it is."""
+        return self.hold0 if self.file_id is None else _stored(store, self.hold, "hold", self.file_id)
+
+    def store_warehouse(self, store: SnapshotStore) -> DataFrame:
+        """The new warehouse as a snapshot of its own, written once the rows that the run adds or changes pass all checks."""
+        if self.file_id is None:
+            return self.dw0
+        staged = _stored(store, self.classified, "stg", self.file_id)
+        require_loadable(staged, self.dw0, SPEC)
+        added = _stored(store, new_rows(staged, SPEC, self.file_id, self.run_at, max_surrogate(self.dw0, SPEC)), "added", self.file_id)
+        require_not_null(added, SPEC.dw_not_null, "load")
+        changed = staged.filter(F.col("DataChangeCode") == CHANGED)
+        require_not_null(changed, [c for c in SPEC.dw_not_null if c in SPEC.core_columns], "load")
+        require_unique_after_adding(self.dw0, added, SPEC.dw_unique_keys, "load")
+        whole = apply_changes(self.dw0, staged, SPEC, self.file_id, self.run_at).unionByName(added)
+        return _stored(store, whole, "dw", self.file_id)
+
 
 def claims_stage_next_file(spark: SparkSession, base: str) -> DataFrame:
     """Staged rows of the next run: its extracted rows plus retried held rows."""
@@ -190,8 +227,8 @@ def claims_stage_next_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def claims_quarantine_next_file(spark: SparkSession, base: str) -> DataFrame:
-    """The hold after the next run."""
-    return NextRun(spark, base).hold
+    """The hold after the next run, stored as a new snapshot."""
+    return NextRun(spark, base).store_hold(SnapshotStore(spark, scratch_dir(spark, "next-hold")))
 
 
 def claims_change_classify_next_file(spark: SparkSession, base: str) -> DataFrame:
@@ -201,8 +238,10 @@ def claims_change_classify_next_file(spark: SparkSession, base: str) -> DataFram
 
 
 def claims_load_next_file(spark: SparkSession, base: str) -> DataFrame:
-    """The warehouse after the next run."""
-    return NextRun(spark, base).warehouse
+    """The warehouse after the next run, checked and stored as a new snapshot after the hold."""
+    store, run = SnapshotStore(spark, scratch_dir(spark, "next-load")), NextRun(spark, base)
+    run.store_hold(store)
+    return run.store_warehouse(store)
 
 
 def claims_surrogate_keys_next_file(spark: SparkSession, base: str) -> DataFrame:
