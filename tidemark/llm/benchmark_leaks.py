@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from tidemark.llm.texts import map_texts, read_table
+from tidemark.llm.texts import map_texts, read_table, whole_rows
 
 NO_WORD = re.compile(r"[\W_]+")
 # Thai to Burmese, Khmer, kana, and Chinese characters.
@@ -133,6 +135,23 @@ class LeakFinder:
 LEAKS = ArrayType(StructType([StructField(name, LongType()) for name in ("item", "edits", "end_word")]))
 
 
+def _finders(benchmark: DataFrame, item: str, text: str, error_rate: float, least_words: int, free_words: int) -> Iterator[Callable]:
+    """For ``map_texts``, what finds the items in texts: one function per ITEMS_AT_ONCE characters of items, which are sent to the tasks."""
+    items = benchmark.select(benchmark[item].cast("long").alias("item"), benchmark[text].alias("text"))
+    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = characters // ITEMS_AT_ONCE + 1
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("item", "edits", "end_word")]))
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
+        sent = benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+
+        def build(sent=sent):
+            finder = LeakFinder(sent.value, error_rate, least_words, free_words)
+            return lambda texts: [pa.array([finder.find(t) for t in texts], kind)]
+
+        yield build
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -144,26 +163,27 @@ def find_leaks(
     least_words: int = 4,
     free_words: int = 8,
 ) -> DataFrame:
-    """Per document and item found in it: ``key``, ``item``, ``edits`` (changed words) and ``end_word``.
+    """Per document and item found in it: ``key``, ``item``, ``edits`` (changed words) and ``end_word``."""
+    finders = _finders(benchmark, item, item_text, error_rate, least_words, free_words)
+    found = [map_texts(documents, key, text, build, [StructField("leaks", LEAKS)]) for build in finders]
+    return reduce(DataFrame.unionByName, found).select(key, F.inline("leaks"))
 
-    The items are sent to the tasks, ITEMS_AT_ONCE characters at a time.
-    """
-    items = benchmark.select(benchmark[item].cast("long").alias("item"), benchmark[item_text].alias("text"))
-    characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = characters // ITEMS_AT_ONCE + 1
-    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("item", "edits", "end_word")]))
-    found = None
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        sent = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
-
-        def build(sent=sent):
-            finder = LeakFinder(sent.value, error_rate, least_words, free_words)
-            return lambda texts: [pa.array([finder.find(t) for t in texts], kind)]
 
-        leaks = map_texts(documents, key, text, build, [StructField("leaks", LEAKS)])
-        found = leaks if found is None else found.unionByName(leaks)
-    return found.select(key, F.inline("leaks"))
+def without_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item: str = "item_id",
+    item_text: str = "text",
+    error_rate: float = 0.15,
+    least_words: int = 4,
+    free_words: int = 8,
+) -> DataFrame:
+    """The documents in which no item is found, each judged by its own text whatever its key; no shuffle."""
+    for build in _finders(benchmark, item, item_text, error_rate, least_words, free_words):
+        searched = map_texts(whole_rows(documents, text), "row", text, build, [StructField("leaks", LEAKS)])
+        documents = searched.where(F.size("leaks") == 0).select("row.*")
+    return documents
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -280,6 +280,24 @@ def group_near_duplicates(
     )
 
 
+def one_of_each_group(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The documents without all but the first of each group of near duplicates.
+
+    Rows without a key take part too, after all others. Rows equal in key and
+    text are one document, and one of them stays.
+    """
+    # Keys made of the text, above the keys in use.
+    made = F.shiftrightunsigned(F.xxhash64(documents[text]), 2) + F.lit(1 << 62)
+    keyed = documents.withColumn("__document", F.coalesce(documents[key].cast("long"), made))
+    repeated = group_near_duplicates(keyed, "__document", text, shingle_words, percent).where(~F.col("kept")).select("__document")
+    left = keyed.join(repeated, "__document", "left_anti").drop("__document")
+    # Only then do the whole texts need another shuffle.
+    keys_repeat = not documents.groupBy(key).count().where("count > 1").isEmpty()
+    return left.dropDuplicates([key, text]) if keys_repeat else left
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group by shingles of three words and a similarity of 0.85."""
     return group_near_duplicates(read_table(spark, base, "documents", "doc_id", "text"), shingle_words=3, percent=85)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from tidemark.llm.texts import map_texts, read_table
+from tidemark.llm.texts import map_texts, read_table, whole_rows
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -103,6 +103,11 @@ def passes(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def passing_documents(documents: DataFrame, policy: str, text: str = "text") -> DataFrame:
+    """The documents that fail none of a policy's rules, each judged by its own text whatever its key; no shuffle."""
+    return rule_ledger(whole_rows(documents, text), "row", text).where(passes(policy)).select("row.*")
+
+
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of a policy: ``failed`` documents, and those kept ``without`` it though the policy rejects them.
 

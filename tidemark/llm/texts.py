@@ -41,6 +41,11 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def whole_rows(rows: DataFrame, text: str) -> DataFrame:
+    """Each row as one value, ``row``, beside its text: a key for ``map_texts`` that brings all columns back."""
+    return rows.select(F.struct(*[rows[c] for c in rows.columns]).alias("row"), rows[text])
+
+
 def read_table(spark: SparkSession, base: str, table: str, *columns: str) -> DataFrame:
     """Some columns of a Parquet table in the folder ``base``."""
     return spark.read.parquet(f"{base}/{table}.parquet").select(*columns)
