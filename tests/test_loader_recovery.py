@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.casting import safe_date, safe_decimal
+from tidemark.functions.hashing import canonical_key, row_hash
 from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed
 from tidemark.plans.loader import EntityLoader, StopRequested
@@ -96,3 +97,32 @@ def test_text_that_ends_in_a_line_break_is_no_date_or_amount(spark):
     texts = spark.createDataFrame([("2024-01-15\n", "12.5\n"), ("20240115\r", "1\r")], "d string, a string")
     assert texts.where(safe_date("d").isNotNull() | safe_decimal("a").isNotNull()).count() == 0
     assert spark.range(1).select(safe_date(F.lit("1/5/2024"))).first()[0] == dt.date(2024, 1, 5)
+
+
+def test_only_keys_and_fingerprints_of_their_own_are_stored(spark, tmp_path):
+    """Two stored claims made up for the test: one has a stale fingerprint, one lacks it and has another system's key."""
+    given = {"IsCurrent": True, "EffectiveStartDate": AT, "LastUpdatedDate": AT, "PipelineID": 0, "MemberID": "M1", "ProviderID": "P1"}
+    claims = [
+        {**given, "ClaimSK": 1, "ClaimID": "A1", "SourceSystem": CLAIM.source_system, "AlternateKey": bytearray(b"a" * 32), "RowHash": bytearray(b"stale")},
+        {**given, "ClaimSK": 2, "ClaimID": "A2", "SourceSystem": "other", "AlternateKey": bytearray(b"b" * 32), "RowHash": None},
+    ]
+    schema = CLAIM.dw_schema()
+    warehouse = spark.createDataFrame([tuple(c.get(n) for n in schema.names) for c in claims], schema)
+    loader = EntityLoader(spark, SnapshotStore(spark, str(tmp_path / "store")), CLAIM)
+    loader.seed(warehouse, spark.createDataFrame([], CLAIM.hold_schema()))
+    assert sorted(loader.warehouse().collect()) == sorted(warehouse.collect())
+
+    rows = feed(spark, (1, "B1", "M1"), (1, "B2", None), (2, "B2", "M2"), (2, "B3", "M1"), (2, "B4", None))
+    loader.apply(rows, runs_from_feed(rows, CLAIM), batch_by="all")
+    loaded = loader.warehouse()
+    assert sorted(loaded.filter("ClaimSK <= 2").collect()) == sorted(warehouse.collect())
+    new = loaded.filter("ClaimSK > 2").orderBy("AlternateKey").collect()
+    assert [r["ClaimSK"] for r in new] == [3, 4, 5]
+    made = loaded.filter("ClaimSK > 2").select(
+        F.col("AlternateKey") == canonical_key("ClaimID", CLAIM.source_system), F.col("RowHash") == row_hash(CLAIM.hash_columns)
+    )
+    assert {tuple(r) for r in made.collect()} == {(True, True)}
+    for layer in ("raw", "stg", "dw", "hold"):
+        stored = spark.read.parquet(f"{tmp_path}/store/{CLAIM.name}/{layer}")
+        random_bytes = [c for c in ("AlternateKey", "RowHash") if c in stored.columns]
+        assert stored.count() and {n for r in stored.select(*[F.length(c) for c in random_bytes]).collect() for n in r} == {0}
