@@ -54,6 +54,22 @@ def test_near_duplicates_are_those_of_all_pairs(spark, size, percent, monkeypatc
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(shingles(t, size)) for t in texts]
 
 
+def test_near_duplicates_read_the_texts_of_large_clusters_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return " ".join(f"w{n}" for n in range(60)) + f" end{i}" if i < 20 else f"another text {i}"
+
+    documents = spark.range(40).select(F.col("id").alias("doc_id"), text.asNondeterministic()("id").alias("text"))
+    got = near_duplicates.group_near_duplicates(documents).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: 0 if i < 20 else i for i in range(40)}
+    # Once for the signatures, and once to set apart the texts that are compared.
+    assert read.value == 2 * 40
+
+
 def test_near_duplicates_of_odd_tables(spark):
     schema = "doc_id long, text string"
     assert near_duplicates.group_near_duplicates(spark.createDataFrame([], schema)).count() == 0

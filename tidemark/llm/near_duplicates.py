@@ -171,6 +171,7 @@ def _confirmed(members: DataFrame, documents: DataFrame, key: str, text: str, si
     is_first = F.col("id") == F.col("cluster")
     with_first = None
     if not large.isEmpty():
+        documents = _texts_of(members, documents, key, text)
         block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
         beside_first = large.select(
             "id", "set", "cluster", is_first.alias("side"), F.lit(-1).alias("high"),
@@ -197,6 +198,12 @@ def _confirmed(members: DataFrame, documents: DataFrame, key: str, text: str, si
     return links if with_first is None else links.unionByName(with_first)
 
 
+def _texts_of(members: DataFrame, documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The documents in clusters, set apart so that comparing them again does not deal out all texts again."""
+    ids = members.select(F.col("id").alias(key)).distinct()
+    return stored(documents.select(documents[key], documents[text]).join(ids.hint("merge"), key, "left_semi"), "clustered-texts")
+
+
 def _compared(places: DataFrame, documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between the sets that meet at a place (``cluster``, ``low``, ``high``), if it has two sides only across them."""
     places = places.groupBy("id", "set").agg(F.collect_list(F.struct("cluster", "low", "high", "side")).alias("places"))
@@ -264,9 +271,12 @@ def group_near_duplicates(
     first = named.groupBy("set").agg(F.min(key).alias("id"), F.max(key).alias("last"))
     copies = first.where("id < last").select("set", "id")
     owners = named.join(copies.withColumnRenamed("id", "first"), "set", "left").where(F.coalesce("first", F.col(key)) == F.col(key))
-    filed = owners.select(F.col(key).cast("long").alias("id"), "set", "n_shingles", F.explode("keys").alias("filed"))
+    owners = owners.withColumn("id", F.col(key).cast("long"))
+    # Each set is filed many times, so what else is known of it joins the few that share a cluster.
+    filed = owners.select("id", F.explode("keys").alias("filed"))
     clusters = filed.groupBy("filed").agg(F.min("id").alias("cluster"), F.max("id").alias("last")).where("cluster < last")
-    members = stored(filed.join(clusters.drop("last"), "filed").select("cluster", "id", "set", "n_shingles").distinct(), "clusters")
+    together = filed.join(clusters.drop("last"), "filed").select("cluster", "id").distinct()
+    members = stored(together.join(owners.select("id", "set", "n_shingles"), "id").select("cluster", "id", "set", "n_shingles"), "clusters")
     links = _confirmed(members, documents, key, text, shingle_words, percent)
     groups = linked_groups(links)
     own: Column = F.coalesce("__first", F.col(key).cast("long"))
