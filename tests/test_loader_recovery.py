@@ -126,3 +126,17 @@ def test_only_keys_and_fingerprints_of_their_own_are_stored(spark, tmp_path):
         stored = spark.read.parquet(f"{tmp_path}/store/{CLAIM.name}/{layer}")
         random_bytes = [c for c in ("AlternateKey", "RowHash") if c in stored.columns]
         assert stored.count() and {n for r in stored.select(*[F.length(c) for c in random_bytes]).collect() for n in r} == {0}
+
+
+def test_claims_changed_by_several_commits_are_sorted_out_once(spark, tmp_path):
+    loader = new_loader(spark, tmp_path / "store")
+    kept = [(0, f"K{i}", "M0") for i in range(20)]
+    for rows in ([*kept, (0, "A1", "M0"), (0, "A2", None)], [(1, "A1", "M1"), (1, "A2", "M1")], [(2, "A1", "M2"), (2, "B1", "M2")], [(3, "A1", "M3")]):
+        landed = feed(spark, *rows)
+        loader.apply(landed, runs_from_feed(landed, CLAIM), batch_by="all")
+    warehouse = loader.warehouse()
+    changed = {r["ClaimID"]: (r["ClaimSK"], r["MemberID"]) for r in warehouse.collect() if r["MemberID"] != "M0"}
+    assert {c: member for c, (_, member) in changed.items()} == {"A1": "M3", "A2": "M1", "B1": "M2"}
+    assert sorted(r["ClaimSK"] for r in warehouse.collect()) == list(range(1, 24))
+    # The whole table only needs the changed keys, so the newest change of each is looked for in one place.
+    assert warehouse._jdf.queryExecution().optimizedPlan().toString().count("row_number() windowspecdefinition") == 1
