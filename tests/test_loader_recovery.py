@@ -140,3 +140,24 @@ def test_claims_changed_by_several_commits_are_sorted_out_once(spark, tmp_path):
     assert sorted(r["ClaimSK"] for r in warehouse.collect()) == list(range(1, 24))
     # The whole table only needs the changed keys, so the newest change of each is looked for in one place.
     assert warehouse._jdf.queryExecution().optimizedPlan().toString().count("row_number() windowspecdefinition") == 1
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_of_much_of_a_table_are_merged_in_one_shuffle(spark, tmp_path):
+    loader = new_loader(spark, tmp_path / "store")
+    first = [(0, "A1", "M0"), (0, "A2", "M0"), (0, "A3", None), (0, "A4", None), (0, "A5", "M0")]
+    later = [(30, "A1", "M1"), (30, "A3", "M1"), (60, "A1", "M2"), (60, "A4", None), (60, "B1", "M2")]
+    for claims in (first, later):
+        landed = feed(spark, *claims)
+        loader.apply(landed, runs_from_feed(landed, CLAIM), batch_by="day", batches_per_commit=5)
+    commit = loader.state()
+    assert commit["compacted"]
+    unmerged = loader.warehouse({"warehouse": commit["unmerged"]})
+    assert sorted(unmerged.collect()) == sorted(loader.warehouse().collect())
+    assert {r["ClaimID"]: r["MemberID"] for r in unmerged.collect()} == {"A1": "M2", "A2": "M0", "A3": "M1", "A5": "M0", "B1": "M2"}
+    assert ids(loader.hold()) == ["A4"]
+    plan = plan_of(loader.warehouse({"warehouse": commit["unmerged"]}))
+    assert "Join" not in plan and plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
