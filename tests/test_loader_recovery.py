@@ -13,9 +13,10 @@ from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed
 from tidemark.plans.loader import EntityLoader, StopRequested
 from tidemark.plans.replay import runs_from_feed
+from tidemark.sources.landing import land_csv, landing_runs
 from tidemark.sources.store import SnapshotStore
 from tidemark.sources.tables import feed_schema
-from tidemark.spec import CLAIM
+from tidemark.spec import CLAIM, MEMBER
 from tidemark.streaming.claims import start_claim_stream
 from tidemark.streaming.sources import read_table_stream
 
@@ -161,3 +162,12 @@ def test_changes_of_much_of_a_table_are_merged_in_one_shuffle(spark, tmp_path):
     assert ids(loader.hold()) == ["A4"]
     plan = plan_of(loader.warehouse({"warehouse": commit["unmerged"]}))
     assert "Join" not in plan and plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_the_text_of_files_is_not_shuffled_to_find_the_new_ones(spark, tmp_path):
+    loader = EntityLoader(spark, SnapshotStore(spark, str(tmp_path / "store")), MEMBER)
+    loader.seed(spark.createDataFrame([], MEMBER.dw_schema()), spark.createDataFrame([], MEMBER.hold_schema()))
+    files = spark.createDataFrame([(1, AT, "MemberID\n"), (2, AT, None)], "file_id bigint, run_at timestamp_ntz, content string")
+    new = loader._pending(landing_runs(land_csv(files, MEMBER)))
+    assert {r["file_id"] for r in new.collect()} == {1, 2}
+    assert "hashpartitioning" not in plan_of(new)
