@@ -12,7 +12,7 @@ from tidemark.functions.hashing import canonical_key, row_hash
 from tidemark.functions.times import wall_time
 from tidemark.operators.checks import CheckFailed
 from tidemark.plans.loader import EntityLoader, StopRequested
-from tidemark.plans.replay import runs_from_feed
+from tidemark.plans.replay import Replay, runs_from_feed
 from tidemark.sources.landing import land_csv, landing_runs
 from tidemark.sources.store import SnapshotStore
 from tidemark.sources.tables import feed_schema
@@ -171,3 +171,16 @@ def test_the_text_of_files_is_not_shuffled_to_find_the_new_ones(spark, tmp_path)
     new = loader._pending(landing_runs(land_csv(files, MEMBER)))
     assert {r["file_id"] for r in new.collect()} == {1, 2}
     assert "hashpartitioning" not in plan_of(new)
+
+
+def test_landed_rows_are_not_shuffled_to_meet_their_runs(spark):
+    rows = feed(spark, (1, "A1", "M1"), (2, "A1", "M2"), (2, "A2", None))
+    empty = spark.createDataFrame([], CLAIM.dw_schema()), spark.createDataFrame([], CLAIM.hold_schema())
+    replay = Replay(rows, runs_from_feed(rows, CLAIM), *empty)
+    assert {(r["version"], r["MemberID"], r["_last"]) for r in replay.versions_written().collect()} == {(1, "M1", False), (2, "M2", True)}
+    replay.release()
+    replay = Replay(rows, runs_from_feed(rows, CLAIM), *empty)
+    # The only inner join; the others bring small tables of runs together.
+    plan = plan_of(replay.versions.join(replay.succeeded, "file_id"))
+    assert [line.split()[1] for line in plan.splitlines() if ", Inner" in line] == ["BroadcastHashJoin"]
+    replay.release()
